@@ -12,7 +12,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 def strict_id(text: Column) -> Column:
     """A 64-bit id from text; anything that is not an integer in range fails the job."""
     as_text = text.cast("string")
-    parsed = F.when(as_text.rlike(INTEGER_PATTERN), F.try_cast(as_text, "bigint"))
+    parsed = F.when(as_text.rlike(INTEGER_PATTERN), as_text.try_cast("bigint"))
     return F.coalesce(parsed, F.raise_error(F.concat(F.lit("not an integer id: "), F.coalesce(as_text, F.lit("null")))))
 
 
@@ -23,7 +23,8 @@ def parse_user_lines(lines: DataFrame, default_nickname: str = DEFAULT_NICKNAME)
     missing or empty nickname gets the default and a nickname holding a comma keeps its first part.
     """
     fields = F.split(F.col("value"), ",", -1)
-    has_third = F.exists(F.slice(fields, 3, 2147483647), lambda f: f != "")
+    # After the second comma, some character other than a comma: a third field survives trimming.
+    has_third = F.col("value").rlike(r"^[^,]*,[^,]*,.*[^,]")
     return lines.select(
         strict_id(F.get(fields, 0)).alias("id"),
         F.coalesce(F.get(fields, 1), F.lit("")).alias("name"),
