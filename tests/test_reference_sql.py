@@ -1,0 +1,25 @@
+"""Every query with a DuckDB statement returns the same rows as that statement, on clean and odd tables."""
+
+import pytest
+
+from tallyho.plans import bikes, followers, football, jobs, matches
+from tallyho.plans.sql import reference_names, reference_sql
+from tests.compare import assert_same_rows, duckdb_frame
+
+MODULES = [matches, football, bikes, followers, jobs]
+
+
+def _query(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", reference_names())
+def test_query_matches_reference(spark, data_dir, name, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    actual = _query(name)(spark, folder).toPandas()
+    expected = duckdb_frame(folder, reference_sql(name))
+    assert_same_rows(actual, expected)
