@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.hashing import string_hash_id
+from tallyho.functions.geo import haversine_km
+from tallyho.functions.hashing import hash_id_of, string_hash_id
 from tallyho.functions.timecols import (
     epoch_millis,
     utc_day,
@@ -53,7 +54,10 @@ def edges_of(trips: DataFrame) -> DataFrame:
 
 
 def in_period(edges: DataFrame, period: tuple[dt.datetime, dt.datetime] = PERIOD) -> DataFrame:
-    """Edges lying wholly inside ``period``: started at or after its start, ended at or before its end."""
+    """Trips or edges lying wholly inside ``period``: started at or after its start, ended at or before its end.
+
+    Apply it to the trips before ``edges_of`` so the bounds reach the Parquet scan.
+    """
     lower, upper = period
     return edges.filter((F.col("started_at") >= F.lit(lower)) & (F.col("ended_at") <= F.lit(upper)))
 
@@ -66,7 +70,7 @@ def triplets_of(trips: DataFrame) -> DataFrame:
 
 def from_station(triplets: DataFrame, name: str = SOURCE_STATION) -> DataFrame:
     """Triplets leaving the station whose id is that of ``name`` (names sharing the id included)."""
-    return triplets.filter(F.col("src") == string_hash_id(F.lit(name)))
+    return triplets.filter(F.col("src") == F.lit(hash_id_of(name)))
 
 
 def top_in(edges: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -155,7 +159,7 @@ def trip_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_in_period(spark: SparkSession, folder: str) -> DataFrame:
     """Trip edges wholly inside 5 to 25 December 2021 (UTC, both bounds inclusive)."""
-    return in_period(edges_of(load_trips(spark, folder)))
+    return edges_of(in_period(load_trips(spark, folder)))
 
 
 def station_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +214,7 @@ def nearest_station_by_distance(spark: SparkSession, folder: str, name: str = SO
     """The closest station reached by a trip from ``name``."""
     trips = load_trips(spark, folder)
     routes = st.route_distances(edges_of(trips), stations_of(trips))
-    return nearest_by_distance(routes, string_hash_id(F.lit(name)))
+    return nearest_by_distance(routes, F.lit(hash_id_of(name)))
 
 
 def nearest_station_by_duration(spark: SparkSession, folder: str, name: str = SOURCE_STATION) -> DataFrame:
@@ -230,7 +234,7 @@ def nearest_station_all_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_degrees_in_period(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals and departures per station over the 5 to 25 December 2021 slice."""
-    return st.both_degrees(in_period(edges_of(load_trips(spark, folder))))
+    return st.both_degrees(edges_of(in_period(load_trips(spark, folder))))
 
 
 def bike_trips_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,3 +272,83 @@ def approx_station_duration_median(spark: SparkSession, folder: str, accuracy: i
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx(whole_seconds_between("started_at", "ended_at"), 0.5, accuracy).alias("median_seconds"),
     )
+
+
+CELL_DEGREES = 0.01
+MATCH_RADIUS_KM = 0.3
+
+
+def physical_stations(trips: DataFrame) -> DataFrame:
+    """One row per physical station: the trimmed, non-empty name, its hash id and its position.
+
+    The position is the coordinate reported most often by docked (non-electric) ends, since electric bikes
+    report rounded, jittered GPS points; stations only ever seen by electric bikes use their most common
+    point. ``id_collision`` marks stations whose name hashes to the same id as another station's.
+    """
+    ends = st.trip_ends(trips, ["rideable_type"]).filter(
+        F.col("name").isNotNull() & (F.trim("name") != "") & F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    ).select(F.trim("name").alias("station"), "lat", "lng",
+             (F.col("rideable_type") != "electric_bike").alias("docked"))
+    points = ends.groupBy("station", "lat", "lng").agg(
+        F.count(F.lit(1)).alias("n"), F.max("docked").alias("docked"))
+    best = F.max_by(F.struct("lat", "lng"), F.struct("docked", "n", "lat", "lng"))
+    stations = points.groupBy("station").agg(best.alias("_p")).select(
+        "station", string_hash_id("station").alias("station_id"),
+        F.col("_p.lat").alias("station_lat"), F.col("_p.lng").alias("station_lng"))
+    shared = stations.groupBy("station_id").agg((F.count(F.lit(1)) > 1).alias("id_collision"))
+    return stations.join(shared, "station_id")
+
+
+def _cell(col: str):
+    return F.floor(F.col(col) / CELL_DEGREES).cast("bigint")
+
+
+def reconcile_station_names(trips: DataFrame, radius_km: float = MATCH_RADIUS_KM) -> DataFrame:
+    """Map every distinct (name, position) reported by a trip end to a physical station.
+
+    Named ends map by their trimmed name (rule ``exact`` or ``trimmed``). Ends with an empty or missing name
+    but a position map to the nearest station within ``radius_km`` (``nearest_by_position``), found by an
+    equi-join on grid cells (each position probes its own and the eight neighbouring cells), so no pair of
+    positions and stations is ever enumerated; farther ones stay ``unresolved``.
+    """
+    stations = physical_stations(trips)
+    ends = st.trip_ends(trips, []).groupBy(F.col("name").alias("raw_name"), "lat", "lng").agg(
+        F.count(F.lit(1)).alias("ends"))
+    named = ends.filter(F.col("raw_name").isNotNull() & (F.trim("raw_name") != "")).withColumn(
+        "station", F.trim("raw_name"))
+    by_name = named.join(stations, "station", "left").select(
+        "raw_name", "lat", "lng", "ends", "station", "station_id", "station_lat", "station_lng",
+        haversine_km("lat", "lng", "station_lat", "station_lng").alias("distance_km"),
+        F.when(F.col("station_id").isNull(), F.lit("unresolved"))
+        .when(F.col("raw_name") == F.col("station"), F.lit("exact")).otherwise(F.lit("trimmed")).alias("rule"),
+        "id_collision",
+    )
+    nameless = ends.filter((F.col("raw_name").isNull() | (F.trim("raw_name") == ""))
+                           & F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    offsets = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    probes = nameless.select("*", F.inline(offsets)).select(
+        "raw_name", "lat", "lng", "ends",
+        (_cell("lat") + F.col("da")).alias("cell_lat"), (_cell("lng") + F.col("db")).alias("cell_lng"))
+    cells = stations.select("*", _cell("station_lat").alias("cell_lat"), _cell("station_lng").alias("cell_lng"))
+    near = probes.join(cells, ["cell_lat", "cell_lng"]).withColumn(
+        "distance_km", haversine_km("lat", "lng", "station_lat", "station_lng")).filter(
+        F.col("distance_km") <= radius_km)
+    closest = F.min_by(
+        F.struct("station", "station_id", "station_lat", "station_lng", "distance_km", "id_collision"),
+        F.struct("distance_km", "station"))
+    matched = near.groupBy("raw_name", "lat", "lng", "ends").agg(closest.alias("_s")).select(
+        "raw_name", "lat", "lng", "ends", "_s.station", "_s.station_id", "_s.station_lat", "_s.station_lng",
+        "_s.distance_km", F.lit("nearest_by_position").alias("rule"), "_s.id_collision")
+    keys = ["raw_name", "lat", "lng"]
+    unmatched = nameless.join(matched.select(*keys), [nameless[k].eqNullSafe(matched[k]) for k in keys], "left_anti")
+    unresolved = unmatched.select(
+        "raw_name", "lat", "lng", "ends", *[F.lit(None).cast(t).alias(c) for c, t in [
+            ("station", "string"), ("station_id", "bigint"), ("station_lat", "double"), ("station_lng", "double"),
+            ("distance_km", "double")]],
+        F.lit("unresolved").alias("rule"), F.lit(None).cast("boolean").alias("id_collision"))
+    return by_name.unionByName(matched).unionByName(unresolved)
+
+
+def station_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Station name variants and nameless trip ends mapped to physical stations, with the rule used."""
+    return reconcile_station_names(load_trips(spark, folder))

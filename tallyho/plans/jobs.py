@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.hashing import string_hash_id
+from tallyho.functions.hashing import hash_id_of
 from tallyho.operators import stations as st
 from tallyho.operators.aggregates import exact_distinct_count
 from tallyho.operators.ranking import top_k
@@ -92,7 +92,7 @@ def bike_station_graph(spark: SparkSession, lines: DataFrame, output_dir: str,
         output_dir, "edges")
     _publish(bikes.in_period(edges, period), output_dir, "edges_in_period")
     _publish(bikes.top_named(edges, vertices, k), output_dir, "top_stations")
-    source_id = string_hash_id(F.lit(source))
+    source_id = F.lit(hash_id_of(source))
     routes = st.route_distances(edges, vertices)
     _publish(bikes.nearest_by_distance(routes, source_id), output_dir, "nearest_by_distance")
     leaving = st.attach_ends(edges.filter(F.col("src") == source_id), vertices)

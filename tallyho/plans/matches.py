@@ -8,7 +8,7 @@ however many rows it holds, never reaches one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.scoring import MATCH_SCORE_SQL_BODY, match_score
@@ -271,3 +271,46 @@ def match_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Match rows that cannot be ranked, each with the first rule it breaks."""
     _, rejected = split_rankable(load_matches(spark, folder))
     return rejected.select("match_id", "team_id", "player_name", "team_placement", "game_size", "date", "reason")
+
+
+GUEST_NAME = "guest_player"
+GUEST_SLOT_ORDER = ["date", "player_kills", "player_assists", "player_dbno", "player_dmg", "player_dist_ride",
+                    "player_dist_walk", "player_survive_time", "team_placement"]
+
+
+def canonical_name(name: str = "player_name"):
+    """A player's account key: the name lower-cased, trimmed and with inner runs of spaces collapsed."""
+    return F.lower(F.trim(F.regexp_replace(F.col(name), r"\s+", " ")))
+
+
+def resolve_identities(matches_df: DataFrame) -> DataFrame:
+    """Every match row with the account it belongs to and the rule that decided it.
+
+    Names that differ only in case or spacing share one account (rule ``case_space``; ``exact`` when the
+    delivered name already is the account key). The shared guest placeholder is split: within one team of
+    one match, each distinct guest row is its own account ``guest:<match>:<team>:<slot>`` (identical copies
+    share a slot). Rows without a name get no account. Guest slots are numbered inside a (match, team)
+    group, which holds at most a team's rows, so no large group is ever sorted in one task.
+    """
+    key = canonical_name()
+    rows = matches_df.withColumn("_key", key)
+    guests = rows.filter(F.col("_key") == GUEST_NAME)
+    others = rows.filter(F.col("_key").isNull() | (F.col("_key") != GUEST_NAME))
+    slot = F.dense_rank().over(Window.partitionBy("match_id", "team_id").orderBy(*GUEST_SLOT_ORDER))
+    guests = guests.withColumn(
+        "account", F.concat_ws(":", F.lit("guest"), F.col("match_id"), F.col("team_id").cast("string"),
+                               slot.cast("string"))
+    ).withColumn("rule", F.lit("guest_split"))
+    others = others.withColumn("account", F.col("_key")).withColumn(
+        "rule",
+        F.when(F.col("player_name").isNull(), F.lit("no_name"))
+        .when(F.col("player_name") == F.col("_key"), F.lit("exact"))
+        .otherwise(F.lit("case_space")),
+    )
+    cols = ["match_id", "team_id", "player_name", "account", "rule"]
+    return others.select(*cols).unionByName(guests.select(*cols))
+
+
+def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each match row's resolved account: case and spacing variants merged, guest rows split per team slot."""
+    return resolve_identities(load_matches(spark, folder))

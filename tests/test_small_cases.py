@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tallyho.functions.hashing import string_hash_id
+from tallyho.functions.hashing import hash_id_of, string_hash_id
 from tallyho.operators import stations as st
 from tallyho.operators.graph import aggregate_messages, consistent_vertices, walk_depth
 from tallyho.operators.stats import box_stats, flag_outliers, linear_fit
@@ -178,9 +178,9 @@ def test_degrees_and_nearest(spark):
     dist = {(r.src_name, r.dst_name): r.distance_km for r in routes.collect()}
     assert abs(dist[("A", "B")] - 1.111949) < 1e-6 and abs(dist[("A", "C")] - 0.927308) < 1e-6
     assert dist[("A", "A")] == 0.0
-    near = bikes.nearest_by_distance(routes, string_hash_id(F.lit("A"))).collect()
+    near = bikes.nearest_by_distance(routes, F.lit(hash_id_of("A"))).collect()
     assert [(r.src_name, r.dst_name) for r in near] == [("A", "C")]
-    assert bikes.nearest_by_distance(routes, string_hash_id(F.lit("C"))).collect() == []
+    assert bikes.nearest_by_distance(routes, F.lit(hash_id_of("C"))).collect() == []
     leaving = bikes.from_station(st.attach_ends(edges, stations), "A")
     best = bikes.nearest_by_duration(leaving).first()
     assert (best.dst_name, best.duration_min) == ("A", 1)
@@ -225,3 +225,19 @@ def test_edge_only_ids_become_vertices(spark):
     more = follows.unionByName(spark.createDataFrame([(8, 9)], "src long, dst long"))
     vertices = {r.id: r.name for r in consistent_vertices(users, more, ["name", "nickname"]).collect()}
     assert len(vertices) == 8 and vertices[9] is None
+
+
+def test_hash_forms_agree_on_every_station_name(spark, data_dir):
+    from tallyho.functions.hashing import string_hash_id_expression
+    trips = spark.read.parquet(f"{data_dir}/odd/bike_trips.parquet")
+    names = trips.select(F.col("start_station_name").alias("n")).union(trips.select("end_station_name")).union(
+        spark.createDataFrame([("é",), ("Aa",), ("😀 pier",), ("",), (None,)], "n string"))
+    mismatches = names.filter(~string_hash_id("n").eqNullSafe(string_hash_id_expression("n")))
+    assert mismatches.count() == 0
+
+
+def test_driver_side_id_equals_column_id(spark):
+    names = ["Central Ferry Terminal", "Place de la Façade", "", "😀 pier", "Pier 9, North Slip "]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    assert {r.n: r.id for r in df.select("n", string_hash_id("n").alias("id")).collect()} == {
+        n: hash_id_of(n) for n in names}
