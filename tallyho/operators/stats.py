@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.operators.ranking import rank_all
+
 QUARTILES = [0.25, 0.5, 0.75]
+QUARTILE_NAMES = ["q1", "median", "q3"]
 
 
 def linear_fit(df: DataFrame, x: str, y: str, group: Sequence[str] = ()) -> DataFrame:
@@ -32,6 +35,41 @@ def with_fitted(df: DataFrame, x: str, fit: DataFrame, out_col: str = "fitted")
     return df.withColumn(out_col, intercept + slope * F.col(x))
 
 
+def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[float] = QUARTILES,
+                    names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
+    """Linearly interpolated quantiles of ``value`` per ``group`` (position ``(n-1)*p`` in sorted order).
+
+    No task ever holds a whole group: the values are ranked once by a range-partitioned sort, each group's
+    first rank and size come from a mergeable aggregation, and the two ranks around every quantile position
+    are fetched with an equi-join against that small table of wanted ranks.
+    """
+    vals = values.filter(F.col(value).isNotNull()).select(group, value)
+    ranked = rank_all(vals, [F.col(group).asc_nulls_first(), F.col(value).asc()], rank_col="_rank")
+    spans = ranked.groupBy(group).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("n"))
+    wanted = spans.select(group, "n", "_first", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("_q"), ((F.col("n") - 1) * p).alias("_pos")) for name, p in zip(names, probs)
+    ])))
+    wanted = wanted.select(
+        group, "n", "_q", (F.col("_pos") - F.floor("_pos")).alias("_frac"),
+        (F.col("_first") + F.floor("_pos")).cast("int").alias("_lo"),
+        (F.col("_first") + F.ceil("_pos")).cast("int").alias("_hi"),
+    )
+    ends = wanted.select(F.col(group).alias("_g"), "_q", F.inline(F.array(
+        F.struct(F.col("_lo").alias("_want"), F.lit(0).alias("_side")),
+        F.struct(F.col("_hi").alias("_want"), F.lit(1).alias("_side")),
+    )))
+    picked = ends.join(ranked, F.col("_g").eqNullSafe(F.col(group)) & (F.col("_want") == F.col("_rank"))).select(
+        F.col("_g").alias(group), "_q", "_side", F.col(value).alias("_v"))
+    pairs = picked.groupBy(group, "_q").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"),
+    )
+    interpolated = wanted.join(pairs, [group, "_q"]).select(
+        group, "n", "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_x"))
+    return interpolated.groupBy(group, "n").agg(
+        *[F.max(F.when(F.col("_q") == name, F.col("_x"))).alias(name) for name in names])
+
+
 def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
     """Tukey box-plot statistics of ``value`` per ``group``; null values are ignored.
 
@@ -39,13 +77,7 @@ def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
     furthest values inside the 1.5 IQR fences but never inside the box.
     """
     vals = values.filter(F.col(value).isNotNull()).select(group, value)
-    quartiles = vals.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(value, QUARTILES).alias("_q"),
-    ).select(
-        group, "n",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quartiles = exact_quantiles(vals, group, value).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quartiles.select(
         group,
         (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),

@@ -241,3 +241,18 @@ def test_driver_side_id_equals_column_id(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert {r.n: r.id for r in df.select("n", string_hash_id("n").alias("id")).collect()} == {
         n: hash_id_of(n) for n in names}
+
+
+def test_exact_quantiles_match_numpy_on_a_skewed_group(spark):
+    import numpy as np
+
+    from tallyho.operators.stats import exact_quantiles
+    rows = [("hot", float((i * 37) % 1001)) for i in range(3000)] + [("cold", float(i)) for i in range(5)] + [
+        (None, 1.0), (None, 4.0), ("one", 7.0), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: r for r in exact_quantiles(df, "g", "v").collect()}
+    for g in ("hot", "cold", None, "one"):
+        vals = [v for k, v in rows if k == g and v is not None]
+        q1, med, q3 = np.quantile(vals, [0.25, 0.5, 0.75])
+        assert got[g].n == len(vals)
+        assert abs(got[g].q1 - q1) < 1e-9 and abs(got[g].median - med) < 1e-9 and abs(got[g].q3 - q3) < 1e-9
