@@ -54,40 +54,45 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[f
         (F.col("_first") + F.floor("_pos")).cast("int").alias("_lo"),
         (F.col("_first") + F.ceil("_pos")).cast("int").alias("_hi"),
     )
-    ends = wanted.select(F.col(group).alias("_g"), "_q", F.inline(F.array(
+    ends = wanted.select(F.col(group).alias("_g"), "n", "_q", "_frac", F.inline(F.array(
         F.struct(F.col("_lo").alias("_want"), F.lit(0).alias("_side")),
         F.struct(F.col("_hi").alias("_want"), F.lit(1).alias("_side")),
     )))
-    picked = ends.join(ranked, F.col("_g").eqNullSafe(F.col(group)) & (F.col("_want") == F.col("_rank"))).select(
-        F.col("_g").alias(group), "_q", "_side", F.col(value).alias("_v"))
-    pairs = picked.groupBy(group, "_q").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"),
+    picked = ends.join(ranked, F.col("_g").eqNullSafe(F.col(group)) & (F.col("_want") == F.col("_rank")))
+    pairs = picked.groupBy("_g", "n", "_q", "_frac").agg(
+        F.max(F.when(F.col("_side") == 0, F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("_side") == 1, F.col(value))).alias("_vhi"),
     )
-    interpolated = wanted.join(pairs, [group, "_q"]).select(
-        group, "n", "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_x"))
+    interpolated = pairs.select(
+        F.col("_g").alias(group), "n", "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_x"))
     return interpolated.groupBy(group, "n").agg(
         *[F.max(F.when(F.col("_q") == name, F.col("_x"))).alias(name) for name in names])
 
 
+def _with_fences(values: DataFrame, stats: DataFrame, group: str) -> DataFrame:
+    """Each value row beside its group's statistics and 1.5 IQR fences (null groups match each other)."""
+    fences = stats.select(
+        F.col(group).alias("_g"), *[c for c in stats.columns if c != group],
+        (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
+        (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"),
+    )
+    return values.join(fences, values[group].eqNullSafe(fences["_g"])).drop("_g")
+
+
 def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
     """Tukey box-plot statistics of ``value`` per ``group``; null values are ignored.
 
     Quartiles interpolate linearly between sorted values (position ``(n-1)*p``). Whiskers reach the
-    furthest values inside the 1.5 IQR fences but never inside the box.
+    furthest values inside the 1.5 IQR fences but never inside the box; they come from one more pass
+    over the values, joined to the per-group fences and reduced with mergeable min/max.
     """
     vals = values.filter(F.col(value).isNotNull()).select(group, value)
     quartiles = exact_quantiles(vals, group, value).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = quartiles.select(
-        group,
-        (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
-        (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"),
-    )
-    reach = vals.join(fences, group).groupBy(group).agg(
+    reach = _with_fences(vals, quartiles, group).groupBy(group, "n", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col(value) >= F.col("_lo"), F.col(value))).alias("_low"),
         F.max(F.when(F.col(value) <= F.col("_hi"), F.col(value))).alias("_high"),
     )
-    return quartiles.join(reach, group).select(
+    return reach.select(
         group, "n", "q1", "median", "q3", "iqr",
         F.least("q1", "_low").alias("whisker_low"),
         F.greatest("q3", "_high").alias("whisker_high"),
@@ -97,16 +102,10 @@ def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
 def flag_outliers(values: DataFrame, stats: DataFrame, group: str, value: str,
                   out_col: str = "is_outlier") -> DataFrame:
     """Mark each non-null value lying strictly beyond its group's 1.5 IQR fences."""
-    fences = stats.select(
-        group,
-        (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
-        (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"),
-    )
+    fenced = _with_fences(values.filter(F.col(value).isNotNull()), stats.select(group, "q1", "q3", "iqr"), group)
     return (
-        values.filter(F.col(value).isNotNull())
-        .join(fences, group)
-        .withColumn(out_col, (F.col(value) < F.col("_lo")) | (F.col(value) > F.col("_hi")))
-        .drop("_lo", "_hi")
+        fenced.withColumn(out_col, (F.col(value) < F.col("_lo")) | (F.col(value) > F.col("_hi")))
+        .drop("_lo", "_hi", "q1", "q3", "iqr")
     )
 
 

@@ -256,3 +256,12 @@ def test_exact_quantiles_match_numpy_on_a_skewed_group(spark):
         q1, med, q3 = np.quantile(vals, [0.25, 0.5, 0.75])
         assert got[g].n == len(vals)
         assert abs(got[g].q1 - q1) < 1e-9 and abs(got[g].median - med) < 1e-9 and abs(got[g].q3 - q3) < 1e-9
+
+
+def test_box_stats_keep_a_null_group(spark):
+    vals = spark.createDataFrame([(None, float(v)) for v in [1, 2, 3, 4, 5, 6, 7, 100]] + [("g", 1.0)],
+                                 "comp string, v double")
+    box = {r.comp: r for r in box_stats(vals, "comp", "v").collect()}
+    assert (box[None].q1, box[None].whisker_high) == (2.75, 7.0) and box["g"].n == 1
+    flagged = flag_outliers(vals, box_stats(vals, "comp", "v"), "comp", "v")
+    assert flagged.count() == 9 and [r.v for r in flagged.filter("is_outlier").collect()] == [100.0]
