@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyho.session import shared_folder
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered ``1..k`` in ``rank_col``.
@@ -41,8 +43,12 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     The rows are range-partitioned and sorted, each row learns its position inside its
     partition, and a table of per-partition row counts (one row per partition, broadcast)
     turns that into a global position. No task ever holds more than one range partition.
+    The sorted, positioned rows are checkpointed once into the shared checkpoint folder, so the
+    count and the numbering read the same materialised positions (also after a lost executor)
+    instead of sorting twice.
     """
     spark = df.sparkSession
+    shared_folder(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = (
         df.repartitionByRange(n_parts, *order)
@@ -51,7 +57,8 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     # monotonically_increasing_id puts the partition id in the upper 31 bits and the position below.
-    sorted_df = sorted_df.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    sorted_df = sorted_df.withColumn(
+        "_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)).checkpoint(eager=True)
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

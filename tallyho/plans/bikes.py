@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.geo import haversine_km
@@ -352,3 +352,17 @@ def reconcile_station_names(trips: DataFrame, radius_km: float = MATCH_RADIUS_KM
 def station_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Station name variants and nameless trip ends mapped to physical stations, with the rule used."""
     return reconcile_station_names(load_trips(spark, folder))
+
+
+def station_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per start station and UTC hour of day (0-23), each trip once, with the hour's share of the
+    station's departures: when each station is busy, for rebalancing and dock planning.
+
+    Trips are reduced to (station, hour) counts first; the share then divides by the station total over at
+    most 24 rows per station.
+    """
+    trips = unique_trips(load_trips(spark, folder)).filter(F.col("start_station_name").isNotNull())
+    hour = F.floor(F.pmod(F.unix_seconds("started_at"), F.lit(86400)) / 3600).cast("int")
+    counts = trips.groupBy("start_station_name", hour.alias("hour")).agg(F.count(F.lit(1)).alias("departures"))
+    total = F.sum("departures").over(Window.partitionBy("start_station_name"))
+    return counts.withColumn("share", F.col("departures") / total)
