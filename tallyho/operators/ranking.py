@@ -31,9 +31,12 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     the shuffle, so a huge group costs no more than a small one in the final sort.
     """
     w = Window.partitionBy(*group).orderBy(*order)
+    # The filter must sit directly on row_number() for Spark to insert the map-side group limit.
     return (
-        df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-        .filter(F.col(rank_col) <= k)
+        df.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= k)
+        .withColumn(rank_col, F.col("_rn").cast("int"))
+        .drop("_rn")
     )
 
 

@@ -81,3 +81,10 @@ def test_approximate_median_duration_within_rank_bound(spark, data_dir):
         target = -(-n // 2)
         ranks = [i + 1 for i, v in enumerate(vals) if v == got[name].median_seconds]
         assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("module,name", [(matches, "placement_leaderboard_by_mode"), (football, "top_finishers_by_league")])
+def test_per_group_top_lists_limit_before_the_shuffle(spark, data_dir, module, name):
+    df = getattr(module, name)(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    assert "WindowGroupLimit" in _plan(df)
