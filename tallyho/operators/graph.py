@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.session import shared_folder
+
 
 def consistent_vertices(vertices: DataFrame, edges: DataFrame, attrs: Sequence[str]) -> DataFrame:
     """One vertex per id seen in ``vertices`` or on either end of an edge.
@@ -45,6 +47,11 @@ def aggregate_messages(edges: DataFrame, target: str, message: Column, merge, ou
         merge("_m").alias(out_col))
 
 
+def map_vertices(vertices: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Derive vertex attributes (``name -> expression``); the edges are untouched."""
+    return vertices.withColumns(columns)
+
+
 def walk_depth(vertices: DataFrame, edges: DataFrame, rounds: int, out_col: str = "distance",
                checkpoint_every: int = 2) -> DataFrame:
     """For each vertex, the smaller of ``rounds`` and the length of the longest walk ending there.
@@ -59,12 +66,18 @@ def walk_depth(vertices: DataFrame, edges: DataFrame, rounds: int, out_col: str
     """
     if rounds < 0:
         raise ValueError("rounds must be a finite, non-negative number")
-    pairs = edges.select("src", "dst").distinct()
+    if rounds > 2:
+        # Later rounds all read the pairs: make them distinct once, partitioned by the join key, and
+        # materialise them in the shared checkpoint folder.
+        shared_folder(edges.sparkSession)
+        pairs = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
+    else:
+        pairs = edges.select("src", "dst")
     frontier = None
     reached = []
     for r in range(1, rounds + 1):
         if frontier is None:
-            frontier = pairs.select(F.col("dst").alias("id")).distinct()
+            frontier = edges.select(F.col("dst").alias("id")).distinct()
         else:
             frontier = pairs.join(frontier.withColumnRenamed("id", "src"), "src", "left_semi") \
                 .select(F.col("dst").alias("id")).distinct()
@@ -75,7 +88,7 @@ def walk_depth(vertices: DataFrame, edges: DataFrame, rounds: int, out_col: str
         reached.append(frontier.withColumn("_r", F.lit(r)))
     depth_cols = [c for c in vertices.columns]
     if not reached:
-        return vertices.withColumn(out_col, F.lit(0))
+        return map_vertices(vertices, {out_col: F.lit(0)})
     levels = reached[0]
     for part in reached[1:]:
         levels = levels.unionByName(part)

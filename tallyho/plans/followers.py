@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators.graph import aggregate_messages, consistent_vertices, edge_triplets, walk_depth
-from tallyho.sources.graph_lines import DEFAULT_NICKNAME, strict_id
+from tallyho.sources.graph_lines import DEFAULT_NICKNAME, id_column
 from tallyho.sources.tables import read_table
 
 NAMED_ACCOUNTS = ("northwind_radio", "quiet_harbor")
@@ -68,8 +68,8 @@ def display_nickname(name_col: str = "name", nickname_col: str = "nickname") ->
 
 def follower_report(users: DataFrame, follows: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Per account: display name and nickname, number of accounts it follows and walk depth."""
-    users = users.select(strict_id(F.col("id")).alias("id"), "name", "nickname")
-    follows = follows.select(strict_id(F.col("src")).alias("src"), strict_id(F.col("dst")).alias("dst"))
+    users = users.select(id_column(users, "id").alias("id"), "name", "nickname")
+    follows = follows.select(id_column(follows, "src").alias("src"), id_column(follows, "dst").alias("dst"))
     depths = depth_table(users, follows, rounds)
     out_deg = out_degree_messages(follows)
     return depths.join(out_deg, "id", "left").select(

@@ -16,6 +16,13 @@ def strict_id(text: Column) -> Column:
     return F.coalesce(parsed, F.raise_error(F.concat(F.lit("not an integer id: "), F.coalesce(as_text, F.lit("null")))))
 
 
+def id_column(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as a 64-bit id: integral columns are widened, anything else must parse."""
+    if dict(df.dtypes)[name] in ("bigint", "int", "smallint", "tinyint"):
+        return F.col(name).cast("bigint")
+    return strict_id(F.col(name))
+
+
 def parse_user_lines(lines: DataFrame, default_nickname: str = DEFAULT_NICKNAME) -> DataFrame:
     """Accounts from ``value`` lines split at commas, with trailing empty fields dropped.
 

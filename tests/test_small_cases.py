@@ -265,3 +265,16 @@ def test_box_stats_keep_a_null_group(spark):
     assert (box[None].q1, box[None].whisker_high) == (2.75, 7.0) and box["g"].n == 1
     flagged = flag_outliers(vals, box_stats(vals, "comp", "v"), "comp", "v")
     assert flagged.count() == 9 and [r.v for r in flagged.filter("is_outlier").collect()] == [100.0]
+
+
+def test_follower_report_fails_on_text_ids_that_are_not_integers(spark):
+    import pytest
+
+    from tallyho.plans.followers import follower_report
+    users = spark.createDataFrame([("1", "u1", None), ("2", "u2", "")], "id string, name string, nickname string")
+    good = spark.createDataFrame([("1", "2")], "src string, dst string")
+    rows = {r.id: (r.nickname, r.out_degree, r.distance) for r in follower_report(users, good).collect()}
+    assert rows == {1: ("NOT DEFINED", 1, 0), 2: ("NOT DEFINED", 0, 1)}
+    bad = spark.createDataFrame([("1", "2x")], "src string, dst string")
+    with pytest.raises(Exception):
+        follower_report(users, bad).collect()
