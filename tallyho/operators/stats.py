@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.operators.ranking import rank_all
@@ -69,6 +69,30 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[f
         *[F.max(F.when(F.col("_q") == name, F.col("_x"))).alias(name) for name in names])
 
 
+def histogram_quantiles(values: DataFrame, group: Sequence[str], value: str, probs: Sequence[float] = QUARTILES,
+                        names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
+    """Exact interpolated quantiles per group for a measure with few distinct values (counts, scores).
+
+    The values are first reduced to a histogram, (group, value) -> count, with map-side combining; the
+    running counts are then taken over each group's distinct values only, so neither a hot group nor a
+    large table is ever sorted row by row. Same results as ``exact_quantiles``.
+    """
+    hist = values.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    by_group = Window.partitionBy(*group)
+    hist = hist.withColumns({
+        "_cum": F.sum("_c").over(by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
+        "n": F.sum("_c").over(by_group),
+    })
+    aggs = []
+    for name, p in zip(names, probs):
+        pos = (F.col("n") - 1) * p
+        lo = F.min(F.when(F.col("_cum") > F.floor(pos), F.col(value)))
+        hi = F.min(F.when(F.col("_cum") > F.ceil(pos), F.col(value)))
+        frac = F.first(pos - F.floor(pos))
+        aggs.append((lo + (hi - lo) * frac).cast("double").alias(name))
+    return hist.groupBy(*group, "n").agg(*aggs)
+
+
 def _with_fences(values: DataFrame, stats: DataFrame, group: str) -> DataFrame:
     """Each value row beside its group's statistics and 1.5 IQR fences (null groups match each other)."""
     fences = stats.select(

@@ -20,6 +20,7 @@ from tallyho.operators.aggregates import (
     mean_and_count,
 )
 from tallyho.operators.ranking import top_k, top_k_per_group
+from tallyho.operators.stats import histogram_quantiles
 from tallyho.sources.tables import read_table
 
 MATCH_COLUMNS = [
@@ -314,3 +315,18 @@ def resolve_identities(matches_df: DataFrame) -> DataFrame:
 def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Each match row's resolved account: case and spacing variants merged, guest rows split per team slot."""
     return resolve_identities(load_matches(spark, folder))
+
+
+def kill_count_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows whose kill count lies above the upper 1.5 IQR fence of kill counts in their match mode and
+    party size: unusually strong (or suspicious) performances to review.
+
+    Kill counts take few distinct values, so the quartiles come from a per-value histogram; the fences are
+    one row per (mode, party size) and meet the match rows in a join Spark may broadcast by measured size.
+    """
+    rows = load_matches(spark, folder)
+    groups = ["match_mode", "party_size"]
+    quartiles = histogram_quantiles(rows, groups, "player_kills")
+    fences = quartiles.select(*groups, (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
+    return rows.join(fences, groups).filter(F.col("player_kills") > F.col("upper_fence")).select(
+        "match_id", "team_id", "player_name", "match_mode", "party_size", "player_kills", "upper_fence")

@@ -278,3 +278,16 @@ def test_follower_report_fails_on_text_ids_that_are_not_integers(spark):
     bad = spark.createDataFrame([("1", "2x")], "src string, dst string")
     with pytest.raises(Exception):
         follower_report(users, bad).collect()
+
+
+def test_histogram_quantiles_equal_exact_quantiles(spark):
+    from tallyho.operators.stats import exact_quantiles, histogram_quantiles
+    rows = [("a", i % 7) for i in range(500)] + [("b", 3), ("b", 3), ("b", 9)] + [(None, 1), (None, 2)] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    hist = {r.g: r for r in histogram_quantiles(df, ["g"], "v").collect()}
+    exact = {r.g: r for r in exact_quantiles(df, "g", "v").collect()}
+    assert set(hist) == set(exact) == {"a", "b", None}
+    for g in exact:
+        assert hist[g].n == exact[g].n
+        for q in ("q1", "median", "q3"):
+            assert abs(hist[g][q] - exact[g][q]) < 1e-12
