@@ -3,7 +3,7 @@
 import pytest
 
 from tallyho.plans import bikes, followers, football, jobs, matches
-from tallyho.plans.sql import reference_names, reference_sql
+from tallyho.plans.sql import statement_names, duckdb_statement
 from tests.compare import assert_same_rows, duckdb_frame
 
 MODULES = [matches, football, bikes, followers, jobs]
@@ -17,9 +17,9 @@ def _query(name):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", reference_names())
-def test_query_matches_reference(spark, data_dir, name, folder_name):
+@pytest.mark.parametrize("name", statement_names())
+def test_query_matches_statement(spark, data_dir, name, folder_name):
     folder = f"{data_dir}/{folder_name}"
     actual = _query(name)(spark, folder).toPandas()
-    expected = duckdb_frame(folder, reference_sql(name))
+    expected = duckdb_frame(folder, duckdb_statement(name))
     assert_same_rows(actual, expected)

@@ -13,7 +13,7 @@ TOP_LISTS = [
 ALL = [(m, n) for m in (matches, football, bikes, followers) for n in dir(m)
        if not n.startswith("_") and n not in {"load_matches", "load_seasons", "load_trips", "load_trip_lines",
                                                "load_users", "load_follows", "read_table", "top_k",
-                                               "top_k_per_group", "rank_all", "reference_sql"}
+                                               "top_k_per_group", "rank_all", "duckdb_statement"}
        and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
        and getattr(m, n).__code__.co_varnames[:2] == ("spark", "folder")]
 
