@@ -242,9 +242,9 @@ def bike_trips_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return unique_trips(load_trips(spark, folder))
 
 
-def station_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Departures, arrivals and net inflow per station per UTC day, each trip counted once."""
-    trips = unique_trips(load_trips(spark, folder))
+def daily_flows(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and net inflow per station per UTC day, each ride_id once."""
+    trips = unique_trips(trips)
     moves = trips.select(F.inline(F.array(
         F.struct(F.col("start_station_name").alias("station"), utc_day("started_at").alias("day"),
                  F.lit(1).alias("dep"), F.lit(0).alias("arr")),
@@ -256,6 +256,22 @@ def station_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
     return flows.withColumn("net", F.col("arrivals") - F.col("departures"))
 
 
+def station_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures, arrivals and net inflow per station per UTC day, each trip counted once."""
+    return daily_flows(load_trips(spark, folder))
+
+
+def station_rebalancing_need(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and active day, the running bike surplus (positive) or deficit since the first day seen.
+
+    The running sum is taken over each station's daily rows only (one row per active day), after the trips
+    have been reduced to daily flows, so no station's trips are ever sorted together.
+    """
+    flows = daily_flows(load_trips(spark, folder))
+    running = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return flows.select("station", "day", "net", F.sum("net").over(running).cast("bigint").alias("balance"))
+
+
 def route_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean minutes (fractional) per named start-end route, each trip counted once."""
     trips = unique_trips(load_trips(spark, folder)).filter(
