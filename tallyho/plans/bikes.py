@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.geo import haversine_km
@@ -91,7 +91,7 @@ def top_named(edges: DataFrame, stations: DataFrame, k: int = TOP_K) -> DataFram
     return lists.join(stations.select("id", "name"), "id", "left").select("direction", "rank", "id", "name", "degree")
 
 
-def nearest_by_distance(routes: DataFrame, source_id, max_km: float = MAX_DISTANCE_KM) -> DataFrame:
+def nearest_by_distance(routes: DataFrame, source_id: Column, max_km: float = MAX_DISTANCE_KM) -> DataFrame:
     """The closest other station among the routes leaving ``source_id``; no row without a candidate."""
     cands = routes.filter((F.col("src") == source_id) & (F.col("distance_km") > 0) & (F.col("distance_km") < max_km))
     return top_k(cands, [F.col("distance_km").asc(), F.col("dst_name").asc_nulls_last()], 1, rank_col=None) \

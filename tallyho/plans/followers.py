@@ -6,7 +6,7 @@ included with null attributes, and for a renamed account the row whose name sort
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators.graph import aggregate_messages, consistent_vertices, edge_triplets, walk_depth
@@ -37,7 +37,7 @@ def named_triplets(users: DataFrame, follows: DataFrame) -> DataFrame:
     return triplets.select("src", "src_name", "dst", "dst_name")
 
 
-def followers_of(users: DataFrame, follows: DataFrame, names=NAMED_ACCOUNTS) -> DataFrame:
+def followers_of(users: DataFrame, follows: DataFrame, names: tuple[str, ...] = NAMED_ACCOUNTS) -> DataFrame:
     """Edges leaving the accounts called ``names`` (as chosen in the vertex table), as name pairs.
 
     The chosen accounts are filtered first, so only their edges meet the second name lookup.
@@ -59,7 +59,7 @@ def depth_table(users: DataFrame, follows: DataFrame, rounds: int) -> DataFrame:
     return walk_depth(vertices_of(users, follows), follows, rounds)
 
 
-def display_nickname(name_col: str = "name", nickname_col: str = "nickname") -> F.Column:
+def display_nickname(name_col: str = "name", nickname_col: str = "nickname") -> Column:
     """The nickname for display: the default when an account's nickname is null or empty."""
     return F.when(F.col(name_col).isNull(), F.lit(None).cast("string")).when(
         F.coalesce(F.col(nickname_col), F.lit("")) == "", F.lit(DEFAULT_NICKNAME)

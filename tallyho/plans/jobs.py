@@ -107,7 +107,7 @@ def bike_station_graph(spark: SparkSession, lines: DataFrame, output_dir: str,
 
 
 def follower_graph(spark: SparkSession, users: DataFrame, follows: DataFrame, output_dir: str,
-                   rounds: int = followers.ROUNDS, names=followers.NAMED_ACCOUNTS) -> DataFrame:
+                   rounds: int = followers.ROUNDS, names: tuple[str, ...] = followers.NAMED_ACCOUNTS) -> DataFrame:
     """Per-account report (display fields, accounts followed, walk depth) and the named neighbourhoods.
 
     Ids must be integers; any other id fails the job.
