@@ -226,26 +226,45 @@ def placement_leaderboard_by_mode(spark: SparkSession, folder: str, k: int = TOP
 
 
 def player_career_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Career profile per named player over distinct rows: matches, wins, top tens and means."""
-    rows = distinct_rows(load_matches(spark, folder).filter(F.col("player_name").isNotNull()))
+    """Career profile per named player over distinct rows: matches, wins, top tens and means.
+
+    One shuffle by (player, match) serves both the de-duplication and a per-match pre-aggregate (a subset
+    of the grouping keys already satisfies both), and a second, map-side-combined aggregation folds the
+    matches into careers. A busy name such as the guest placeholder is spread over its matches.
+    """
+    named = load_matches(spark, folder).filter(F.col("player_name").isNotNull())
+    rows = distinct_rows(named.repartition("player_name", "match_id"))
     placed = F.col("team_placement")
-    return rows.groupBy("player_name").agg(
-        F.count_distinct("match_id").alias("matches"),
-        F.count_distinct(F.when(placed == 1, F.col("match_id"))).alias("wins"),
-        F.count_distinct(F.when(placed.between(1, 10), F.col("match_id"))).alias("top10"),
-        F.avg("player_kills").alias("avg_kills"),
-        F.avg("player_dmg").alias("avg_damage"),
-        F.avg("player_survive_time").alias("avg_survive_time"),
-    ).select(
+    per_match = rows.groupBy("player_name", "match_id").agg(
+        F.max((placed == 1).cast("int")).alias("won"),
+        F.max(placed.between(1, 10).cast("int")).alias("top"),
+        F.sum("player_kills").alias("kills"), F.count("player_kills").alias("n_kills"),
+        F.sum("player_dmg").alias("dmg"), F.count("player_dmg").alias("n_dmg"),
+        F.sum("player_survive_time").alias("survive"), F.count("player_survive_time").alias("n_survive"),
+    )
+    careers = per_match.groupBy("player_name").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.coalesce(F.sum("won"), F.lit(0)).cast("bigint").alias("wins"),
+        F.coalesce(F.sum("top"), F.lit(0)).cast("bigint").alias("top10"),
+        (F.sum("kills") / F.sum("n_kills")).alias("avg_kills"),
+        (F.sum("dmg") / F.sum("n_dmg")).alias("avg_damage"),
+        (F.sum("survive") / F.sum("n_survive")).alias("avg_survive_time"),
+    )
+    return careers.select(
         "player_name", "matches", "wins", "top10",
         (F.col("wins") / F.col("matches")).alias("win_rate"),
         "avg_kills", "avg_damage", "avg_survive_time",
     )
 
 
+def _rows_by_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct match rows, hash-partitioned by match so per-match and per-team work needs no more shuffles."""
+    return distinct_rows(load_matches(spark, folder).repartition("match_id"))
+
+
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per match over distinct rows: start, players, teams, kills, damage and winning team."""
-    rows = distinct_rows(load_matches(spark, folder))
+    rows = _rows_by_match(spark, folder)
     return rows.groupBy("match_id").agg(
         F.min("date").alias("started"),
         F.count(F.lit(1)).alias("players"),
@@ -259,7 +278,7 @@ def match_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_match_results(spark: SparkSession, folder: str) -> DataFrame:
     """Per team per match over distinct rows: placement, members, kills and damage."""
-    rows = distinct_rows(load_matches(spark, folder))
+    rows = _rows_by_match(spark, folder)
     return rows.groupBy("match_id", "team_id").agg(
         F.min("team_placement").alias("placement"),
         F.count(F.lit(1)).alias("members"),

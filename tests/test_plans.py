@@ -88,3 +88,11 @@ def test_per_group_top_lists_limit_before_the_shuffle(spark, data_dir, module, n
     df = getattr(module, name)(spark, f"{data_dir}/sf0.001")
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+@pytest.mark.parametrize("name,shuffles", [("match_summary", 1), ("team_match_results", 1), ("player_career_stats", 2)])
+def test_match_aggregates_reuse_one_partitioning(spark, data_dir, name, shuffles):
+    import re
+    df = getattr(matches, name)(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    assert len(re.findall(r"Exchange hashpartitioning", _plan(df))) == shuffles
