@@ -95,4 +95,5 @@ def test_match_aggregates_reuse_one_partitioning(spark, data_dir, name, shuffles
     import re
     df = getattr(matches, name)(spark, f"{data_dir}/sf0.001")
     df.collect()
-    assert len(re.findall(r"Exchange hashpartitioning", _plan(df))) == shuffles
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning", final)) == shuffles
