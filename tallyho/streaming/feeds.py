@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,19 +12,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyho.sources.tables import table_path
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jvm_path).isDirectory()
+def _single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one Parquet file rather than a folder of them."""
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("://")[-1])
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder of files, or one file) with the files' own schema."""
+    """Stream the Parquet files at ``path`` (a folder of files, or one file) with the files' own schema.
+
+    A file stream watches a folder, so a single file is streamed through its folder with a name filter.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if not _single_file(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent)
@@ -51,16 +55,16 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], values:
 
 
 def batch_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed ``version=<n>`` partitions under ``path``, ascending."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    """Committed ``version=<n>`` partitions under ``path``, ascending (none when nothing is written yet)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
         return []
-    found = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            found.append(int(name.split("=", 1)[1]))
+    found = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith("version="):
+                found.add(int(part.split("=", 1)[1]))
     return sorted(found)
 
 
