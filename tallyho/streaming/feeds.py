@@ -98,3 +98,15 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk instead of the JVM heap.
+
+    The de-duplicating jobs remember every key they have seen, so on large feeds their state outgrows the
+    heap. The provider is recorded in a query's checkpoint, so call this before a query's first start.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
