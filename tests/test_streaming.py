@@ -146,3 +146,20 @@ def test_station_registry_matches_brute_force(spark, data_dir, scratch):
         assert row.first_seen == entry["first"].replace(tzinfo=None)
         assert row.last_seen == entry["last"].replace(tzinfo=None)
         assert (row.lat, row.lng) == entry["pos"]
+
+
+def test_dedup_landing_with_rocksdb_state(spark, data_dir, scratch):
+    from tallyho.streaming.feeds import use_rocksdb_state
+    key = "spark.sql.streaming.stateStore.providerClass"
+    saved = spark.conf.get(key)
+    use_rocksdb_state(spark)
+    try:
+        feed, extra = _deliver_twice(data_dir, "match_stats", scratch)
+        out, ck = f"{scratch}/out", f"{scratch}/ck"
+        match_streams.start_dedup_landing(parquet_stream(spark, feed, 2), out, ck)
+        _add_files(feed, extra, 10)
+        match_streams.start_dedup_landing(parquet_stream(spark, feed, 2), out, ck)
+    finally:
+        spark.conf.set(key, saved)
+    expected = spark.read.parquet(f"{data_dir}/sf0.001/match_stats.parquet").distinct()
+    assert_same_rows(match_streams.read_landed_rows(spark, out).toPandas(), expected.toPandas())
