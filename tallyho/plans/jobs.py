@@ -6,6 +6,8 @@ what it wrote, so the caller sees exactly what was published and no lineage reac
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tallyho.sources.trip_lines import parse_trip_lines
 
 MATCH_REPORT_COLUMNS = ["player_name", "team_placement", "player_kills", "player_assists", "player_dmg"]
 LINE_ORDER = ["source_file", "line_no"]
+PUBLISH_THREADS = 4
 LINE_ENDS = {
     "start": ("start_station", "start_lat", "start_lng"),
     "end": ("end_station", "end_lat", "end_lng"),
@@ -35,6 +38,14 @@ def _publish(df: DataFrame, output_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _publish_all(outputs: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    """Write independent outputs as concurrent Spark jobs; small reports then share the executors
+    instead of waiting for each other. Any failed write fails the whole job."""
+    with ThreadPoolExecutor(max_workers=max(1, min(PUBLISH_THREADS, len(outputs)))) as pool:
+        futures = {name: pool.submit(_publish, df, output_dir, name) for name, df in outputs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def match_player_report(spark: SparkSession, match_files: str, output_dir: str,
                         storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
     """Leaderboards and the distinct player count from delivered match CSV files, reading them once.
@@ -45,13 +56,13 @@ def match_player_report(spark: SparkSession, match_files: str, output_dir: str,
     """
     rows = read_csv_declared(spark, match_files, MATCH_SCHEMA).select(*MATCH_REPORT_COLUMNS).persist(storage_level)
     try:
-        distinct = exact_distinct_count(rows, "player_name", "distinct_players")
-        _publish(distinct, output_dir, "distinct_players")
-        _publish(matches.placement_board(rows, named_only=False), output_dir, "placement_leaderboard_raw")
-        _publish(matches.kills_board(rows), output_dir, "kills_leaderboard")
-        _publish(matches.score_board(rows), output_dir, "score_leaderboard")
-        board = matches.placement_board(rows).withColumn(
-            "distinct_players", spark.read.parquet(f"{output_dir}/distinct_players").scalar())
+        published = _publish_all({
+            "distinct_players": exact_distinct_count(rows, "player_name", "distinct_players"),
+            "placement_leaderboard_raw": matches.placement_board(rows, named_only=False),
+            "kills_leaderboard": matches.kills_board(rows),
+            "score_leaderboard": matches.score_board(rows),
+        }, output_dir)
+        board = matches.placement_board(rows).withColumn("distinct_players", published["distinct_players"].scalar())
         return _publish(board, output_dir, "placement_leaderboard")
     finally:
         rows.unpersist()
@@ -64,17 +75,21 @@ def football_forward_report(spark: SparkSession, season_file: str, output_dir: s
     """
     players = _publish(read_season_file(spark, season_file), output_dir, "season_rows")
     scorers = top_k(players, [F.col("goals").desc_nulls_last(), F.col("rk").asc()], football.TOP_K)
-    _publish(scorers.select("rank", "player", "goals", "squad", "pos", "nation"), output_dir, "top_scorers")
     points = football.trend_points(players)
-    fit = _publish(linear_fit(points, "player_age", "performance"), output_dir, "age_trend")
-    _publish(with_fitted(points, "player_age", fit).select("rk", "player", "player_age", "performance", "fitted"),
-             output_dir, "age_trend_points")
-    box = _publish(box_stats(points, "comp", "performance"), output_dir, "league_box")
-    _publish(flag_outliers(points, box, "comp", "performance").select("comp", "rk", "player", "performance",
-                                                                      "is_outlier"),
-             output_dir, "league_outliers")
-    best = football.best_forwards(players).select("rank", "rk", "player", "squad", "pos", "nation", "performance")
-    return _publish(best, output_dir, "top_forwards")
+    first = _publish_all({
+        "top_scorers": scorers.select("rank", "player", "goals", "squad", "pos", "nation"),
+        "age_trend": linear_fit(points, "player_age", "performance"),
+        "league_box": box_stats(points, "comp", "performance"),
+        "top_forwards": football.best_forwards(players).select(
+            "rank", "rk", "player", "squad", "pos", "nation", "performance"),
+    }, output_dir)
+    _publish_all({
+        "age_trend_points": with_fitted(points, "player_age", first["age_trend"]).select(
+            "rk", "player", "player_age", "performance", "fitted"),
+        "league_outliers": flag_outliers(points, first["league_box"], "comp", "performance").select(
+            "comp", "rk", "player", "performance", "is_outlier"),
+    }, output_dir)
+    return first["top_forwards"]
 
 
 def bike_station_graph(spark: SparkSession, lines: DataFrame, output_dir: str,
@@ -85,25 +100,28 @@ def bike_station_graph(spark: SparkSession, lines: DataFrame, output_dir: str,
     Vertices take name and position from the first occurrence of their id in file order.
     """
     trips = _publish(parse_trip_lines(lines), output_dir, "trips")
-    vertices = _publish(st.first_occurrence_stations(trips, LINE_ORDER, LINE_ENDS), output_dir, "vertices")
-    edges = _publish(
-        st.station_edges(trips, "start_station", "end_station",
-                         carry=("source_file", "line_no", "ride_id", "started_at", "ended_at")),
-        output_dir, "edges")
-    _publish(bikes.in_period(edges, period), output_dir, "edges_in_period")
-    _publish(bikes.top_named(edges, vertices, k), output_dir, "top_stations")
+    graph = _publish_all({
+        "vertices": st.first_occurrence_stations(trips, LINE_ORDER, LINE_ENDS),
+        "edges": st.station_edges(trips, "start_station", "end_station",
+                                  carry=("source_file", "line_no", "ride_id", "started_at", "ended_at")),
+    }, output_dir)
+    vertices, edges = graph["vertices"], graph["edges"]
     source_id = F.lit(hash_id_of(source))
     routes = st.route_distances(edges, vertices)
-    _publish(bikes.nearest_by_distance(routes, source_id), output_dir, "nearest_by_distance")
     leaving = st.attach_ends(edges.filter(F.col("src") == source_id), vertices)
-    _publish(bikes.nearest_by_duration(leaving), output_dir, "nearest_by_duration")
     degrees = st.both_degrees(edges)
-    graph = vertices.join(degrees, "id", "left").select(
+    station_degrees = vertices.join(degrees, "id", "left").select(
         "id", "name", "lat", "lng",
         F.coalesce("in_degree", F.lit(0).cast("bigint")).alias("in_degree"),
         F.coalesce("out_degree", F.lit(0).cast("bigint")).alias("out_degree"),
     )
-    return _publish(graph, output_dir, "station_degrees")
+    return _publish_all({
+        "edges_in_period": bikes.in_period(edges, period),
+        "top_stations": bikes.top_named(edges, vertices, k),
+        "nearest_by_distance": bikes.nearest_by_distance(routes, source_id),
+        "nearest_by_duration": bikes.nearest_by_duration(leaving),
+        "station_degrees": station_degrees,
+    }, output_dir)["station_degrees"]
 
 
 def follower_graph(spark: SparkSession, users: DataFrame, follows: DataFrame, output_dir: str,
