@@ -67,10 +67,12 @@ def attach_ends(edges: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def in_degrees(edges: DataFrame) -> DataFrame:
+    """Edges arriving at each id; ids with none are absent."""
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
+    """Edges leaving each id; ids with none are absent."""
     return edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
 

@@ -35,10 +35,12 @@ TRIP_ORDER = ["started_at", "ride_id"]
 
 
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed trip table."""
     return read_table(spark, folder, "bike_trips")
 
 
 def load_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw trip lines: source_file, line_no and the line text."""
     return read_table(spark, folder, "trip_lines")
 
 
@@ -50,6 +52,7 @@ def stations_of(trips: DataFrame) -> DataFrame:
 
 
 def edges_of(trips: DataFrame) -> DataFrame:
+    """One directed station edge per trip with both station names."""
     return st.station_edges(trips)
 
 
@@ -63,6 +66,7 @@ def in_period(edges: DataFrame, period: tuple[dt.datetime, dt.datetime] = PERIOD
 
 
 def triplets_of(trips: DataFrame) -> DataFrame:
+    """Every trip edge with name and position of both stations (null for unknown stations)."""
     cols = ["src", "src_name", "src_lat", "src_lng", "ride_id", "started_at", "ended_at", "duration_min",
             "dst", "dst_name", "dst_lat", "dst_lng"]
     return st.attach_ends(edges_of(trips), stations_of(trips)).select(*cols)
@@ -74,11 +78,13 @@ def from_station(triplets: DataFrame, name: str = SOURCE_STATION) -> DataFrame:
 
 
 def top_in(edges: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` stations with the most arrivals, ties by id."""
     return top_k(st.in_degrees(edges), [F.col("in_degree").desc(), F.col("id").asc()], k).select(
         "rank", "id", "in_degree")
 
 
 def top_out(edges: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` stations with the most departures, ties by id."""
     return top_k(st.out_degrees(edges), [F.col("out_degree").desc(), F.col("id").asc()], k).select(
         "rank", "id", "out_degree")
 
@@ -163,10 +169,12 @@ def trips_in_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving trips per station id; stations with none are absent."""
     return st.in_degrees(edges_of(load_trips(spark, folder)))
 
 
 def station_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Departing trips per station id; stations with none are absent."""
     return st.out_degrees(edges_of(load_trips(spark, folder)))
 
 

@@ -19,20 +19,24 @@ MORE_ROUNDS = 6
 
 
 def load_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The account table: id, handle and display name."""
     return read_table(spark, folder, "social_users")
 
 
 def load_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """The follow table: one edge src -> dst per row."""
     return read_table(spark, folder, "social_follows")
 
 
 # ---------------------------------------------------------------- DataFrame-level building blocks
 
 def vertices_of(users: DataFrame, follows: DataFrame) -> DataFrame:
+    """One vertex per id in the accounts or on a follow, with its chosen name and nickname."""
     return consistent_vertices(users, follows, ["name", "nickname"])
 
 
 def named_triplets(users: DataFrame, follows: DataFrame) -> DataFrame:
+    """Every follow with the chosen names of both accounts (null for ids with no account)."""
     triplets = edge_triplets(follows.select("src", "dst"), vertices_of(users, follows).select("id", "name"), ["name"])
     return triplets.select("src", "src_name", "dst", "dst_name")
 
@@ -56,6 +60,7 @@ def out_degree_messages(follows: DataFrame) -> DataFrame:
 
 
 def depth_table(users: DataFrame, follows: DataFrame, rounds: int) -> DataFrame:
+    """Every vertex with its walk depth after ``rounds`` rounds."""
     return walk_depth(vertices_of(users, follows), follows, rounds)
 
 

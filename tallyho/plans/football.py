@@ -25,6 +25,7 @@ TOP_K = 10
 
 
 def load_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The season table: one row per player per squad."""
     return read_table(spark, folder, "player_season_stats")
 
 
@@ -55,11 +56,13 @@ def performance_order():
 
 
 def best_forwards(players: DataFrame, k: int = TOP_K, minimum_minutes: int = TOP_MINUTES) -> DataFrame:
+    """Best performance first, null last, ties by rk."""
     """The ``k`` forwards over ``minimum_minutes`` with the highest performance, numbered by ``rank``."""
     return top_k(with_performance(forwards(players, minimum_minutes)), performance_order(), k)
 
 
 def league_box(players: DataFrame) -> DataFrame:
+    """Box-plot statistics of forward performance per league."""
     return box_stats(with_performance(forwards(players)), "comp", "performance")
 
 

@@ -33,6 +33,7 @@ TOP_K = 10
 
 
 def load_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The match table: one row per player per match."""
     return read_table(spark, folder, "match_stats")
 
 

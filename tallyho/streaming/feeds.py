@@ -87,6 +87,7 @@ def merge_into_versions(batch: DataFrame, path: str, batch_id: int, empty: DataF
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a versioned table."""
     versions = batch_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no committed version under {path}")

@@ -73,6 +73,7 @@ def start_dedup_landing(matches: DataFrame, output_dir: str, checkpoint_dir: str
 
 
 def read_landed_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The distinct match rows landed so far."""
     return spark.read.parquet(f"{output_dir}/rows").select(*MATCH_COLUMNS)
 
 
@@ -126,6 +127,7 @@ def start_career_upsert(matches: DataFrame, output_dir: str, checkpoint_dir: str
 
 
 def read_careers(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest version of the career table."""
     return read_latest_version(spark, f"{output_dir}/careers").select(*CAREER_COLUMNS)
 
 

@@ -48,10 +48,12 @@ def start_trip_line_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: st
 
 
 def read_ingested_trips(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The trips landed so far."""
     return spark.read.parquet(f"{output_dir}/trips").select(*TRIP_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines set aside so far, with the rule each broke."""
     return spark.read.parquet(f"{output_dir}/quarantine").select("source_file", "line_no", "value", "reason")
 
 
@@ -75,6 +77,7 @@ def hourly_departures(trips: DataFrame) -> DataFrame:
 
 def start_hourly_departures(trips: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None
                             ) -> StreamingQuery:
+    """Keep ``output_dir/changes`` current: each micro-batch appends the (station, hour) counts it changed."""
     writer = (
         hourly_departures(trips).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -84,6 +87,7 @@ def start_hourly_departures(trips: DataFrame, output_dir: str, checkpoint_dir: s
 
 
 def read_hourly_departures(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current counts: every (station, hour)'s most recent record."""
     return latest_per_key(spark, f"{output_dir}/changes", ["start_station_name", "window_start"],
                           ["window_end", "departures"]).select(
         "start_station_name", "window_start", "window_end", "departures")
@@ -137,6 +141,7 @@ def start_station_registry(trips: DataFrame, output_dir: str, checkpoint_dir: st
 
 
 def read_station_registry(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest version of the station table."""
     return read_latest_version(spark, f"{output_dir}/stations").select(
         "name", "first_seen", "last_seen", F.col("position.lat").alias("lat"), F.col("position.lng").alias("lng"))
 
