@@ -1,7 +1,8 @@
 """End-to-end jobs that read delivered files once and publish every result as a Parquet table.
 
-Each job writes its side outputs under ``output_dir`` and returns its main result read back from
-what it wrote, so the caller sees exactly what was published and no lineage reaches the input.
+Each job writes its side outputs under ``output_dir`` (which must not hold them yet: nothing is ever
+overwritten) and returns its main result read back from what it wrote, so the caller sees exactly what
+was published and no lineage reaches the input.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ LINE_ENDS = {
 
 
 def _publish(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write one output as ``output_dir/name``; an existing output is never replaced, the job fails instead."""
     path = f"{output_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -38,13 +38,26 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return parquet_stream(spark, table_path(folder, name), max_files_per_trigger)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a partition folder written by an earlier attempt is already in place."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows as partition ``batch_id=<id>``; a replay replaces only that partition."""
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path)
-    )
+    """Append a micro-batch's rows as partition ``batch_id=<id>``, once.
+
+    A batch replayed after a stop finds its partition already committed and writes nothing, so every batch
+    lands exactly once and nothing is ever deleted. Spark moves a partition into place only when its write
+    job commits, so a partition that exists is complete.
+    """
+    if _committed(batch.sparkSession, f"{path}/batch_id={batch_id}"):
+        return
+    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id") \
+        .parquet(path)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -72,18 +85,17 @@ def merge_into_versions(batch: DataFrame, path: str, batch_id: int, empty: DataF
                         combine: Callable[[DataFrame], DataFrame]) -> None:
     """Fold a micro-batch into a versioned table: version ``batch_id`` = combine(previous version + batch).
 
-    The previous version is the newest one below ``batch_id``, so a replayed batch recomputes the same
-    version from the same inputs and replaces it.
+    The previous version is the newest one below ``batch_id``. A batch replayed after a stop finds its
+    version already committed and leaves it as it is; older versions are kept, never rewritten.
     """
     spark = batch.sparkSession
+    if _committed(spark, f"{path}/version={batch_id}"):
+        return
     earlier = [v for v in batch_versions(spark, path) if v < batch_id]
     previous = (spark.read.parquet(f"{path}/version={earlier[-1]}") if earlier else empty)
     merged = combine(previous.unionByName(batch))
-    (
-        merged.withColumn("version", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version").parquet(path)
-    )
+    merged.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("version") \
+        .parquet(path)
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
