@@ -163,3 +163,22 @@ def test_dedup_landing_with_rocksdb_state(spark, data_dir, scratch):
         spark.conf.set(key, saved)
     expected = spark.read.parquet(f"{data_dir}/sf0.001/match_stats.parquet").distinct()
     assert_same_rows(match_streams.read_landed_rows(spark, out).toPandas(), expected.toPandas())
+
+
+def test_replayed_batches_land_once_and_nothing_is_replaced(spark, scratch):
+    import pytest
+
+    from tallyho.plans.jobs import _publish
+    from tallyho.streaming.feeds import merge_into_versions, read_latest_version, write_batch_partition
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_batch_partition(rows, f"{scratch}/log", 0)
+    write_batch_partition(rows.limit(1), f"{scratch}/log", 0)
+    assert spark.read.parquet(f"{scratch}/log").count() == 2
+    empty = spark.createDataFrame([], "k int, v string")
+    merge_into_versions(rows, f"{scratch}/table", 0, empty, lambda df: df.distinct())
+    merge_into_versions(rows.limit(1), f"{scratch}/table", 0, empty, lambda df: df.distinct())
+    merge_into_versions(rows, f"{scratch}/table", 1, empty, lambda df: df.distinct())
+    assert read_latest_version(spark, f"{scratch}/table").count() == 2
+    _publish(rows, scratch, "out")
+    with pytest.raises(Exception):
+        _publish(rows, scratch, "out")
