@@ -137,8 +137,28 @@ def follower_graph(spark: SparkSession, users: DataFrame, follows: DataFrame, ou
     return _publish(report, output_dir, "accounts")
 
 
+def quarantine_matches(spark: SparkSession, rows: DataFrame, output_dir: str) -> DataFrame:
+    """Split match rows into ``rankable`` (unchanged) and ``quarantine`` (with the first rule broken).
+
+    Both tables are written; the quarantined rows are returned as published.
+    """
+    clean, rejected = matches.split_rankable(rows)
+    published = _publish_all({
+        "rankable": clean,
+        "quarantine": rejected.select("match_id", "team_id", "player_name", "team_placement", "game_size", "date",
+                                      "reason"),
+    }, output_dir)
+    return published["quarantine"]
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
+
+def match_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside the match rows that cannot be ranked, with the reason, and pass the others on unchanged."""
+    return quarantine_matches(spark, matches.load_matches(spark, folder), run_folder(spark, "match-quarantine"))
+
+
 def bike_station_graph_job(spark: SparkSession, folder: str) -> DataFrame:
     """The station graph job over the raw trip lines table; outputs go to a new run folder."""
     return bike_station_graph(spark, read_table(spark, folder, "trip_lines"), run_folder(spark, "station-graph"))

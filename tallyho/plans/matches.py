@@ -288,12 +288,6 @@ def team_match_results(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def match_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Match rows that cannot be ranked, each with the first rule it breaks."""
-    _, rejected = split_rankable(load_matches(spark, folder))
-    return rejected.select("match_id", "team_id", "player_name", "team_placement", "game_size", "date", "reason")
-
-
 GUEST_NAME = "guest_player"
 GUEST_SLOT_ORDER = ["date", "player_kills", "player_assists", "player_dbno", "player_dmg", "player_dist_ride",
                     "player_dist_walk", "player_survive_time", "team_placement"]

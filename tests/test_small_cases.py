@@ -291,3 +291,13 @@ def test_histogram_quantiles_equal_exact_quantiles(spark):
         assert hist[g].n == exact[g].n
         for q in ("q1", "median", "q3"):
             assert abs(hist[g][q] - exact[g][q]) < 1e-12
+
+
+def test_quarantine_publishes_both_sides(spark, data_dir, scratch):
+    from tallyho.plans.jobs import quarantine_matches
+    rows = spark.read.parquet(f"{data_dir}/odd/match_stats.parquet")
+    rejected = quarantine_matches(spark, rows, scratch)
+    clean = spark.read.parquet(f"{scratch}/rankable")
+    assert clean.count() + rejected.count() == rows.count()
+    assert clean.columns == rows.columns
+    assert clean.filter(F.col("player_name").isNull() | F.col("team_placement").isNull()).count() == 0
