@@ -301,3 +301,29 @@ def test_quarantine_publishes_both_sides(spark, data_dir, scratch):
     assert clean.count() + rejected.count() == rows.count()
     assert clean.columns == rows.columns
     assert clean.filter(F.col("player_name").isNull() | F.col("team_placement").isNull()).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from tallyho.sources.trip_lines import parse_trip_lines
+
+    folder = f"{data_dir}/sf0.001"
+
+    def snapshot():
+        flow = sorted((r.station, r.day, r.departures, r.arrivals) for r in bikes.station_daily_flow(spark, folder)
+                      .collect())
+        period = bikes.trips_in_period(spark, folder).count()
+        parsed = parse_trip_lines(bikes.load_trip_lines(spark, folder)).agg(
+            F.sum(F.unix_micros("started_at")).alias("s"), F.sum("duration_min").alias("d")).first()
+        hours = sorted(r[0] for r in bikes.load_trips(spark, folder).select(
+            F.unix_seconds(F.window("started_at", "1 hour").start)).distinct().collect())
+        return flow, period, tuple(parsed), hours
+
+    key = "spark.sql.session.timeZone"
+    saved = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "UTC")
+        utc = snapshot()
+        spark.conf.set(key, "America/New_York")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set(key, saved)
