@@ -148,8 +148,7 @@ def trip_durations(spark: SparkSession, folder: str) -> DataFrame:
 def station_name_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct station name with its hash id."""
     trips = load_trips(spark, folder)
-    names = trips.select(F.col("start_station_name").alias("name")) \
-        .unionByName(trips.select(F.col("end_station_name").alias("name")))
+    names = trips.select(F.explode(F.array("start_station_name", "end_station_name")).alias("name"))
     return names.filter(F.col("name").isNotNull()).distinct().select("name", string_hash_id("name").alias("id"))
 
 

@@ -97,3 +97,16 @@ def test_match_aggregates_reuse_one_partitioning(spark, data_dir, name, shuffles
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert len(re.findall(r"Exchange hashpartitioning", final)) == shuffles
+
+
+def test_flagship_reads_two_columns_and_pushes_the_name_filter(spark, data_dir):
+    plan = _plan(matches.placement_leaderboard(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<player_name:string,team_placement:int>" in plan
+    assert "PushedFilters: [IsNotNull(player_name)]" in plan
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_station_names_come_from_one_scan(spark, data_dir):
+    df = bikes.station_name_ids(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    assert _plan(df).split("== Initial Plan ==")[0].count("Scan parquet") == 1
