@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-_ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+AT_ONCE = 16_000_000  # bytes of text
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
@@ -16,11 +20,6 @@ _BYTE_CODES = np.frombuffer(
     b"".join(hashlib.blake2b(bytes([b]), digest_size=8).digest() for b in range(256)), "<u8")
 
 
-def lower_ascii(text: str) -> str:
-    """Lower-cases A to Z only, so other letters keep their length and identity."""
-    return text.translate(_ASCII_LOWER)
-
-
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Order-sensitive mix of two equally long arrays of fingerprints."""
     mixed = left * _ODD
@@ -54,34 +53,34 @@ def byte_runs(data: bytes, length: int) -> np.ndarray:
     return codes
 
 
-class WordCodes(dict):
-    """Fingerprint of each word, remembered for the words seen so far; emptied when it holds ``limit``."""
-
-    def __init__(self, limit: int = 400_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: str) -> int:
-        code = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = code
-        return code
-
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-def shingle_set(text: str, width: int, codes: WordCodes) -> np.ndarray:
-    """Sorted distinct fingerprints of the ``width``-word shingles; a shorter text is one shingle, none is empty."""
-    words = WORDS.findall(lower_ascii(text))
-    if not words:
-        return np.empty(0, np.uint64)
-    runs = codes.of(words)
-    have = 1
-    wanted = min(width, len(words))
-    while have < wanted:
-        want = min(2 * have, wanted)
-        runs = widen(runs, have, want)
-        have = want
-    return np.unique(runs)
+def text_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of each text, A to Z lower-cased, as fingerprints: for some texts at a time, the distinct
+    fingerprints, the index among these of every word in order, and each text's number of words."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    at = 0
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + AT_ONCE, "right")))
+        some, at = pc.ascii_lower(texts.slice(at, stop - at)), stop
+        for blank in "\t\n\v\f\r":
+            some = pc.replace_substring(some, blank, " ")
+        split = pc.split_pattern(some, " ")
+        words = split.flatten()
+        filled = pc.binary_length(words).to_numpy() > 0
+        upto = np.concatenate([[0], np.cumsum(filled)])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        words = words.filter(pa.array(filled)).dictionary_encode()
+        codes = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+        yield codes, words.indices.to_numpy(), np.diff(upto, prepend=0)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Sorted distinct fingerprints of each text's ``width``-word shingles.
+
+    A text with fewer words is one shingle; one without words has none.
+    """
+    for codes, at, sizes in text_words(texts):
+        for words in np.split(codes[at], np.cumsum(sizes)[:-1]):
+            have, wanted = 1, min(width, len(words))
+            while have < wanted:
+                want = min(2 * have, wanted)
+                words, have = widen(words, have, want), want
+            yield np.unique(words)

@@ -7,17 +7,17 @@ a word's share of it follows from its exact count in the training corpus, which
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.llm.fingerprints import WORDS, WordCodes, lower_ascii
+from tallyho.llm.fingerprints import text_words
 from tallyho.llm.scratch import row_key, stored, text_or_empty
 
-END = ""  # stands for the end of a text; no word is empty
+END = np.uint64(0xE0D)  # stands for the end of a text among the words' fingerprints
 SEGMENT, AT_ONCE = 128, 2048
 FREQUENT, STATES = 2**17, 8
 START_TEXTS, START_ROUNDS, ROUNDS = 2000, 10, 2
@@ -32,18 +32,18 @@ class Model:
     start: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
-    codes: WordCodes = field(default_factory=WordCodes)
 
-    def symbols(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and fingerprint of every word of a text and of its end."""
-        codes = self.codes.of([*WORDS.findall(lower_ascii(text)), END])
-        if not len(self.words):
-            return np.zeros(len(codes), np.int64), codes
-        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        return np.where(self.words[at] == codes, at, len(self.words)), codes
-
-    def __reduce__(self):
-        return Model, (self.words, self.counts, self.start, self.moves, self.emits)
+    def symbols(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Symbol and fingerprint of every word of each text and of its end."""
+        for codes, at, sizes in text_words(texts):
+            codes = np.append(codes, END)
+            known = np.full(len(codes), len(self.words))
+            if len(self.words):
+                spot = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+                known = np.where(self.words[spot] == codes, spot, known)
+            at = np.insert(at, np.cumsum(sizes), len(codes) - 1)
+            upto = np.cumsum(sizes + 1)[:-1]
+            yield from zip(np.split(known[at], upto), np.split(codes[at], upto))
 
 
 def expected_counts(model: Model, segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,24 +54,24 @@ def expected_counts(model: Model, segments: list[np.ndarray]) -> tuple[np.ndarra
     for i, segment in enumerate(segments):
         symbols[:len(segment), i] = segment
     table = np.vstack([model.emits, np.ones(states)]).astype(np.float32)
-    moves = model.moves.astype(np.float32)
+    moves, one = model.moves.astype(np.float32), np.ones((states, 1), np.float32)
     ahead = np.empty((length, width, states), np.float32)
     scale = np.empty((length, width, 1), np.float32)
-    now = np.broadcast_to(model.start.astype(np.float32), (width, states))
+    now = np.tile(model.start.astype(np.float32), (width, 1))
     for t in range(length):
-        now = (now if t == 0 else now @ moves) * table[symbols[t]]
-        scale[t] = now.sum(axis=1, keepdims=True) + 1e-35
-        now = now / scale[t]
+        now = (now if t == 0 else now @ moves) * table.take(symbols[t], 0)
+        scale[t] = 1 / (now @ one + 1e-35)
+        now *= scale[t]
         ahead[t] = now
     back = np.ones((width, states), np.float32)
     moved = np.zeros((states, states))
+    padded = (symbols == len(model.emits)).any(axis=1)
     for t in range(length - 1, 0, -1):
-        after = table[symbols[t]] * back / scale[t]
-        real = symbols[t] < len(model.emits)
-        moved += (ahead[t - 1][real].T @ after[real]) * moves
+        after = table.take(symbols[t], 0) * back * scale[t]
+        moved += (ahead[t - 1].T @ (after * (symbols[t] < len(model.emits))[:, None] if padded[t] else after)) * moves
         back = after @ moves.T
         ahead[t - 1] *= back
-    ahead /= ahead.sum(axis=2, keepdims=True) + 1e-35
+    ahead /= ahead @ one + 1e-35
     flat = symbols.ravel()
     emitted = np.stack([np.bincount(flat, ahead[:, :, k].ravel(), len(model.emits) + 1)[:-1] for k in range(states)], 1)
     return ahead[0].sum(axis=0), moved, emitted
@@ -88,8 +88,7 @@ def _expect(model: Model):
                 part += found
 
         for batch in batches:
-            for text in batch.column("text"):
-                symbols, _ = model.symbols(text.as_py())
+            for symbols, _ in model.symbols(batch.column("text")):
                 waiting += [symbols[at:at + SEGMENT] for at in range(0, len(symbols), SEGMENT)]
                 while len(waiting) >= AT_ONCE:
                     add(waiting[:AT_ONCE])
@@ -125,12 +124,12 @@ def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     symbols = np.concatenate([texts[i] for i in order])
     first = np.cumsum(sizes[order]) - sizes[order]
     running = np.searchsorted(-sizes[order], -np.arange(sizes.max()), "left")
-    total = np.zeros(len(texts))
+    total, one = np.zeros(len(texts)), np.ones(len(model.start))
     now = np.broadcast_to(model.start, (len(texts), len(model.start)))
     for t, count in enumerate(running):
         now = now[:count] if t == 0 else now[:count] @ model.moves
-        now = now * model.emits[symbols[first[:count] + t]]
-        scale = now.sum(axis=1)
+        now = now * model.emits.take(symbols[first[:count] + t], 0)
+        scale = now @ one
         total[:count] += np.log10(scale)
         now /= scale[:, None]
     result = np.empty(len(texts))
@@ -139,21 +138,11 @@ def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, parts, held = WordCodes(), [], 0
-
-    def counted() -> pa.RecordBatch:
-        words, times = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "n"])
-
     for batch in batches:
-        for text in batch.column("text"):
-            parts.append(codes.of([*WORDS.findall(lower_ascii(text.as_py())), END]))
-            held += len(parts[-1])
-            if held > 5_000_000:
-                yield counted()
-                parts, held = [], 0
-    if parts:
-        yield counted()
+        for codes, at, sizes in text_words(batch.column("text")):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(codes, END).view(np.int64)), pa.array(np.append(np.bincount(at, minlength=len(codes)), len(sizes)))],
+                names=["word", "n"])
 
 
 def _score(model: Model):
@@ -162,7 +151,7 @@ def _score(model: Model):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            pairs = [model.symbols(text.as_py()) for text in batch.column("text")]
+            pairs = list(model.symbols(batch.column("text")))
             sequences = [symbols for symbols, _ in pairs]
             other = [codes[symbols == len(model.words)].view(np.int64) for symbols, codes in pairs]
             yield pa.RecordBatch.from_arrays(

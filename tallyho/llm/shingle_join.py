@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import connected_components
-from tallyho.llm.fingerprints import WordCodes, combine, shingle_set
+from tallyho.llm.fingerprints import combine, shingle_sets
 from tallyho.llm.scratch import row_key, stored, text_or_empty
 
 BANDS, LANES_PER_BAND = 40, 4
@@ -39,11 +39,9 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
         for batch in batches:
             rows = defaultdict(list)
-            for text in batch.column("text"):
-                shingles = shingle_set(text.as_py(), width, codes)
+            for shingles in shingle_sets(batch.column("text"), width):
                 rows["n_shingles"].append(len(shingles))
                 mixed = combine(shingles, shingles[::-1]) if len(shingles) else shingles
                 rows["set_a"].append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
@@ -122,13 +120,13 @@ def link_texts(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _links(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, families = WordCodes(), defaultdict(lambda: ([], []))
+        families = defaultdict(lambda: ([], []))
         for batch in batches:
-            for doc_id, text, *family in zip(*(batch.column(c).to_pylist() for c in (
-                    "doc_id", "text", "family", "part", "other_part"))):
+            places = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "family", "part", "other_part")))
+            for (doc_id, *family), shingles in zip(places, shingle_sets(batch.column("text"), width)):
                 ids, sets = families[tuple(family)]
                 ids.append(doc_id)
-                sets.append(shingle_set(text, width, codes))
+                sets.append(shingles)
         pairs = []
         for ids, sets in families.values():
             pairs += [(ids[i], ids[j]) for i, j in enumerate(link_texts(sets, percent)) if i != j]

@@ -1,16 +1,16 @@
 import random
+import re
 
 import numpy as np
 
 from tallyho.llm.components import connected_components
-from tallyho.llm.fingerprints import WORDS, lower_ascii
 from tallyho.llm.shingle_join import link_texts, similar_groups
 
 
 def _by_hand(rows: list[tuple[int, str | None]], percent: int = 80) -> list[tuple[int, int, int]]:
     sets = []
     for _, text in rows:
-        words = WORDS.findall(lower_ascii(text or ""))
+        words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
