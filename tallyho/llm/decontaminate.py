@@ -14,11 +14,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.llm.scratch import row_key, stored
+from tallyho.llm.scratch import for_join, row_key, stored
 
 RADIUS = 23
 _FLIPS = [sum(bits) for size in range(3) for bits in combinations([1 << b for b in range(8)], size)]
-_BROADCAST_ROWS = 500_000
 
 
 def words_of(text: Column) -> Column:
@@ -57,9 +56,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 5, least:
         "n_words", F.size("words")).where(F.col("n_words") >= width).distinct()
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")), "items")
     parts = stored(items.select("item", "n_words", F.posexplode(shingles_of(F.col("words"), width)).alias("at", "shingle")), "parts")
-    seeds = parts.select("shingle", "n_words", "at").distinct()
-    if seeds.count() <= _BROADCAST_ROWS:
-        seeds = F.broadcast(seeds)
+    seeds = for_join(parts.select("shingle", "n_words", "at").distinct())
 
     texts = docs.select("doc_id", row_key(docs).alias("row"), "text")
     found = texts.select("row", F.posexplode(shingles_of(words_of(F.col("text")), width)).alias("pos", "shingle")).join(
@@ -68,7 +65,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 5, least:
     cut = F.transform(F.array(words_of(F.col("text"))), lambda held: F.transform("places", lambda p: F.struct(
         p["start_word"].alias("start_word"), p["n_words"].alias("n_words"),
         F.slice(held, p["start_word"] + 1, p["n_words"]).alias("words"))))[0]
-    windows = texts.join(places, "row").dropDuplicates(["row"]).select("doc_id", "row", F.explode(cut).alias("w")).select(
+    windows = texts.join(for_join(places), "row").dropDuplicates(["row"]).select("doc_id", "row", F.explode(cut).alias("w")).select(
         "doc_id", "row", "w.*")
     windows = stored(windows, "windows")
 

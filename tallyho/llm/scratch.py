@@ -22,3 +22,8 @@ def text_or_empty(docs: DataFrame, text: str = "text") -> Column:
 def row_key(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Column:
     """A 64-bit key of a row's id and text: rows with a repeated id stay apart, exact repeats of a row share it."""
     return F.xxhash64(docs[doc_id], docs[text])
+
+
+def for_join(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A stored table of narrow rows as one side of a join: broadcast if it has at most ``most`` rows, else shuffled."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyho.llm.components import connected_components
 from tallyho.llm.fingerprints import combine, shingle_sets
-from tallyho.llm.scratch import row_key, stored, text_or_empty
+from tallyho.llm.scratch import for_join, row_key, stored, text_or_empty
 
 BANDS, LANES_PER_BAND = 40, 4
 _LANES = BANDS * LANES_PER_BAND
@@ -172,9 +172,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, part_size
     placed = placed.select("doc_id", "family", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
     placed = placed.select("doc_id", "family", F.least("own", "with").alias("part"),
                            F.greatest("own", "with").alias("other_part"))
-    searched = texts.join(heads.select("doc_id", "row"), ["doc_id", "row"], "left_semi").join(placed, "doc_id")
-    links = searched.select("doc_id", "text", "family", "part", "other_part").repartition(
-        "family", "part", "other_part").mapInArrow(_links(width, percent), "doc_id long, linked long")
+    wanted = stored(placed.join(heads.select("doc_id", "row"), "doc_id"), "families").drop("doc_id")
+    place = ["family", "part", "other_part"]
+    links = texts.join(for_join(wanted), "row").select("doc_id", "text", *place).repartition(*place).mapInArrow(_links(width, percent), "doc_id long, linked long")
     copies = linkable.join(heads.select(*sets, F.col("doc_id").alias("linked")), sets).select("doc_id", "linked")
     groups = connected_components(links.union(copies), "doc_id", "linked")
     return rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
