@@ -140,7 +140,8 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 204
         islands = max(1, -(-left // island_size))
         last = epoch == 2 or islands == 1
         home = F.xxhash64("doc_id", "piece") if epoch == 0 else F.xxhash64("sequence_id")
-        evolved = stored(open_pieces.withColumn("island", F.pmod(home, F.lit(islands))).groupBy("island").applyInPandas(
+        dealt = open_pieces.withColumn("island", F.pmod(home, F.lit(islands))).repartition(islands, "island")
+        evolved = stored(dealt.groupBy("island").applyInPandas(
             _island(capacity, epoch, last), f"{PIECE}, sequence_id long, offset long, migrates boolean"), "packed")
         kept = evolved.where("not migrates").drop("migrates")
         done = kept if done is None else done.union(kept)

@@ -174,7 +174,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, part_size
                            F.greatest("own", "with").alias("other_part"))
     wanted = stored(placed.join(heads.select("doc_id", "row"), "doc_id"), "families").drop("doc_id")
     place = ["family", "part", "other_part"]
-    links = texts.join(for_join(wanted), "row").select("doc_id", "text", *place).repartition(*place).mapInArrow(_links(width, percent), "doc_id long, linked long")
+    links = texts.join(for_join(wanted), "row").select("doc_id", "text", *place).repartition(*place).mapInArrow(
+        _links(width, percent), "doc_id long, linked long")
     copies = linkable.join(heads.select(*sets, F.col("doc_id").alias("linked")), sets).select("doc_id", "linked")
     groups = connected_components(links.union(copies), "doc_id", "linked")
     return rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -119,6 +119,6 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     before = files.select("file", F.coalesce(F.sum("n_ids").over(
         Window.orderBy(F.asc_nulls_first("least"), "file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     placed = index.join(before, "file").withColumn("start", F.col("before") + F.col("start_in_file"))
-    return placed.repartition("file").sortWithinPartitions("file", "offset").select(
+    return placed.repartitionByRange(max(1, files.count()), "file").sortWithinPartitions("file", "offset").select(
         "doc_id", "start", "file", "offset", "n_bytes", "id_bytes").mapInArrow(
         _read(f"{folder}/records"), "doc_id long, start long, ids binary")
