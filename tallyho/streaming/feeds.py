@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,72 +39,44 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return parquet_stream(spark, table_path(folder, name), max_files_per_trigger)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a partition folder written by an earlier attempt is already in place."""
+COMMITS = "batch_id bigint, attempt string"
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    """The attempts that count, one row per finished batch."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.schema(COMMITS).parquet(f"{path}/commits")
+    except AnalysisException:  # nothing finished yet
+        return spark.createDataFrame([], COMMITS)
 
 
-def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows as partition ``batch_id=<id>``, once.
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to the table at ``path``, once.
 
-    A batch replayed after a stop finds its partition already committed and writes nothing, so every batch
-    lands exactly once and nothing is ever deleted. Spark moves a partition into place only when its write
-    job commits, so a partition that exists is complete.
+    Every attempt writes to a partition of its own and counts only from the moment its one-row commit file is in
+    place. A stop at any earlier point leaves rows that no reader takes, and the replayed batch writes all of
+    its rows again; a batch that has its commit is skipped. So nothing is lost, doubled, replaced or deleted.
     """
-    if _committed(batch.sparkSession, f"{path}/batch_id={batch_id}"):
+    spark = batch.sparkSession
+    if not _commits(spark, path).filter(F.col("batch_id") == batch_id).isEmpty():
         return
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id") \
-        .parquet(path)
+    attempt = uuid.uuid4().hex
+    batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)}).write.mode(
+        "append").partitionBy("batch_id", "attempt").parquet(f"{path}/rows")
+    spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """From a change log written by ``write_batch_partition``, each key's record of the latest batch."""
-    log = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{v}") for v in values])
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all finished batches with their ``batch_id``. ``schema`` names the columns, so no rows are needed."""
+    rows = spark.read.schema(f"{schema}, {COMMITS}").parquet(f"{path}/rows")
+    return rows.join(_commits(spark, path), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def batch_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed ``version=<n>`` partitions under ``path``, ascending (none when nothing is written yet)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    found = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("version="):
-                found.add(int(part.split("=", 1)[1]))
-    return sorted(found)
-
-
-def merge_into_versions(batch: DataFrame, path: str, batch_id: int, empty: DataFrame,
-                        combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold a micro-batch into a versioned table: version ``batch_id`` = combine(previous version + batch).
-
-    The previous version is the newest one below ``batch_id``. A batch replayed after a stop finds its
-    version already committed and leaves it as it is; older versions are kept, never rewritten.
-    """
-    spark = batch.sparkSession
-    if _committed(spark, f"{path}/version={batch_id}"):
-        return
-    earlier = [v for v in batch_versions(spark, path) if v < batch_id]
-    previous = (spark.read.parquet(f"{path}/version={earlier[-1]}") if earlier else empty)
-    merged = combine(previous.unionByName(batch))
-    merged.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("version") \
-        .parquet(path)
-
-
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    versions = batch_versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a change log read by ``read_batches``, each key's record of the latest batch."""
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    latest = F.max_by(F.struct(*values), "batch_id")
+    return changes.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{v}") for v in values])
 
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:

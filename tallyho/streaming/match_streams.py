@@ -10,15 +10,18 @@ from tallyho.plans.matches import MATCH_COLUMNS
 from tallyho.session import run_folder
 from tallyho.streaming.feeds import (
     latest_per_key,
-    merge_into_versions,
-    read_latest_version,
+    read_batches,
     run_available,
     table_stream,
-    write_batch_partition,
+    use_rocksdb_state,
+    write_batch,
 )
 
-LIVE_VALUES = ["number_of_games", "average_position", "total_kills"]
-CAREER_COLUMNS = ["player_name", "games", "wins", "kills", "damage", "first_played", "last_played"]
+LIVE_STATS = "player_name string, number_of_games bigint, average_position double, total_kills bigint"
+CAREERS = (
+    "player_name string, games bigint, wins bigint, kills bigint, damage bigint, first_played timestamp,"
+    "last_played timestamp"
+)
 
 
 # ---------------------------------------------------------------- live per-player statistics
@@ -42,7 +45,7 @@ def start_live_stats(matches: DataFrame, output_dir: str, checkpoint_dir: str, t
     writer = (
         live_stats(matches).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch_partition(batch, f"{output_dir}/changes", batch_id))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/changes", batch_id))
     )
     if trigger is None:
         return run_available(writer)
@@ -51,7 +54,7 @@ def start_live_stats(matches: DataFrame, output_dir: str, checkpoint_dir: str, t
 
 def read_live_stats(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current statistics: every player's most recent record."""
-    return latest_per_key(spark, f"{output_dir}/changes", ["player_name"], LIVE_VALUES)
+    return latest_per_key(read_batches(spark, f"{output_dir}/changes", LIVE_STATS), ["player_name"])
 
 
 # ---------------------------------------------------------------- de-duplicated landing
@@ -63,6 +66,7 @@ def start_dedup_landing(matches: DataFrame, output_dir: str, checkpoint_dir: str
     Rows already seen are remembered in the state store (all columns are the key, nulls equal); the
     file sink commits each batch's files in its log, so a replayed batch never lands twice.
     """
+    use_rocksdb_state(matches.sparkSession)
     writer = (
         matches.dropDuplicates().writeStream.outputMode("append").format("parquet")
         .option("path", f"{output_dir}/rows").option("checkpointLocation", checkpoint_dir)
@@ -79,8 +83,8 @@ def read_landed_rows(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- career table merges
 
-def career_delta(rows: DataFrame) -> DataFrame:
-    """Career contributions of distinct, named match rows, per player."""
+def careers(rows: DataFrame) -> DataFrame:
+    """Career totals of distinct, named match rows, per player."""
     return rows.filter(F.col("player_name").isNotNull()).groupBy("player_name").agg(
         F.count(F.lit(1)).alias("games"),
         F.count(F.when(F.col("team_placement") == 1, True)).alias("wins"),
@@ -91,35 +95,18 @@ def career_delta(rows: DataFrame) -> DataFrame:
     )
 
 
-def combine_careers(parts: DataFrame) -> DataFrame:
-    """Merge career rows of one player into one: counts and sums add, first and last widen."""
-    return parts.groupBy("player_name").agg(
-        F.sum("games").cast("bigint").alias("games"),
-        F.sum("wins").cast("bigint").alias("wins"),
-        F.sum("kills").cast("bigint").alias("kills"),
-        F.sum("damage").cast("bigint").alias("damage"),
-        F.min("first_played").alias("first_played"),
-        F.max("last_played").alias("last_played"),
-    )
-
-
 def start_career_upsert(matches: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None
                         ) -> StreamingQuery:
-    """Merge each batch of match rows into the career table ``output_dir/careers``.
+    """Merge the match rows into the career table: each batch appends the careers it changed to ``output_dir/careers``.
 
-    Exact repeats, in one batch or across batches and restarts, are dropped by the stream's
-    de-duplication state before they reach the merge; each batch then writes a new version of the
-    table from the previous version and its own contributions.
+    Exact repeats, in one batch or across batches and restarts, are dropped by the stream's de-duplication state
+    before they reach the totals, which are kept in the state store too. So a batch costs what it holds.
     """
-    spark = matches.sparkSession
-    empty = spark.createDataFrame([], career_delta(matches.sparkSession.createDataFrame([], matches.schema)).schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_versions(career_delta(batch), f"{output_dir}/careers", batch_id, empty, combine_careers)
-
+    use_rocksdb_state(matches.sparkSession)
     writer = (
-        matches.dropDuplicates().writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+        careers(matches.dropDuplicates()).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/careers", batch_id))
     )
     if trigger is None:
         return run_available(writer)
@@ -127,8 +114,8 @@ def start_career_upsert(matches: DataFrame, output_dir: str, checkpoint_dir: str
 
 
 def read_careers(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest version of the career table."""
-    return read_latest_version(spark, f"{output_dir}/careers").select(*CAREER_COLUMNS)
+    """The current career table: every player's most recent record."""
+    return latest_per_key(read_batches(spark, f"{output_dir}/careers", CAREERS), ["player_name"])
 
 
 # ---------------------------------------------------------------- runs over a table folder

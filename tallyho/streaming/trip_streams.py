@@ -10,15 +10,24 @@ from tallyho.session import run_folder
 from tallyho.sources.trip_lines import TRIP_COLUMNS, with_fields
 from tallyho.streaming.feeds import (
     latest_per_key,
-    merge_into_versions,
-    read_latest_version,
+    read_batches,
     run_available,
     table_stream,
-    write_batch_partition,
+    use_rocksdb_state,
+    write_batch,
 )
 
 HOUR = "1 hour"
-REGISTRY_COLUMNS = ["name", "first_seen", "last_seen", "lat", "lng"]
+LANDED_TRIPS = (
+    "source_file string, line_no bigint, ride_id string, start_station string, end_station string, started_at timestamp,"
+    "ended_at timestamp, start_lat double, start_lng double, end_lat double, end_lng double, duration_min bigint"
+)
+QUARANTINE = "source_file string, line_no bigint, value string, reason string"
+HOURLY = "start_station_name string, window_start timestamp, window_end timestamp, departures bigint"
+SIGHTINGS = (
+    "name string, first_seen timestamp, last_seen timestamp,"
+    "position struct<seen:timestamp,ride_id:string,side:int,lat:double,lng:double>"
+)
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -32,14 +41,14 @@ def start_trip_line_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: st
     """Parse streamed trip lines into ``output_dir/trips`` and set failing lines aside in ``quarantine``.
 
     Each micro-batch is parsed once (cached for its two writes) and written under its batch id, so a
-    batch replayed after a stop replaces its own output and every line lands exactly once.
+    batch replayed after a stop lands exactly once.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         parsed = with_fields(batch).persist()
         try:
-            write_batch_partition(parsed.filter(F.col("reason").isNull()).select(*TRIP_COLUMNS),
-                                  f"{output_dir}/trips", batch_id)
-            write_batch_partition(parsed.filter(F.col("reason").isNotNull()).select(
+            write_batch(parsed.filter(F.col("reason").isNull()).select(*TRIP_COLUMNS),
+                        f"{output_dir}/trips", batch_id)
+            write_batch(parsed.filter(F.col("reason").isNotNull()).select(
                 "source_file", "line_no", "value", "reason"), f"{output_dir}/quarantine", batch_id)
         finally:
             parsed.unpersist()
@@ -49,12 +58,12 @@ def start_trip_line_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: st
 
 def read_ingested_trips(spark: SparkSession, output_dir: str) -> DataFrame:
     """The trips landed so far."""
-    return spark.read.parquet(f"{output_dir}/trips").select(*TRIP_COLUMNS)
+    return read_batches(spark, f"{output_dir}/trips", LANDED_TRIPS).drop("batch_id")
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines set aside so far, with the rule each broke."""
-    return spark.read.parquet(f"{output_dir}/quarantine").select("source_file", "line_no", "value", "reason")
+    return read_batches(spark, f"{output_dir}/quarantine", QUARANTINE).drop("batch_id")
 
 
 # ---------------------------------------------------------------- hourly departures
@@ -78,19 +87,18 @@ def hourly_departures(trips: DataFrame) -> DataFrame:
 def start_hourly_departures(trips: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None
                             ) -> StreamingQuery:
     """Keep ``output_dir/changes`` current: each micro-batch appends the (station, hour) counts it changed."""
+    use_rocksdb_state(trips.sparkSession)
     writer = (
         hourly_departures(trips).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch_partition(batch, f"{output_dir}/changes", batch_id))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/changes", batch_id))
     )
     return _start(writer, trigger)
 
 
 def read_hourly_departures(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current counts: every (station, hour)'s most recent record."""
-    return latest_per_key(spark, f"{output_dir}/changes", ["start_station_name", "window_start"],
-                          ["window_end", "departures"]).select(
-        "start_station_name", "window_start", "window_end", "departures")
+    return latest_per_key(read_batches(spark, f"{output_dir}/changes", HOURLY), ["start_station_name", "window_start"])
 
 
 # ---------------------------------------------------------------- station registry merges
@@ -129,20 +137,21 @@ def combine_sightings(parts: DataFrame) -> DataFrame:
 
 def start_station_registry(trips: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None
                            ) -> StreamingQuery:
-    """Merge each batch of trips into the station table ``output_dir/stations``, one version per batch."""
-    spark = trips.sparkSession
-    empty = spark.createDataFrame([], station_sightings(spark.createDataFrame([], trips.schema)).schema)
+    """Merge the trips into the station table: each batch appends the stations it changed to ``output_dir/stations``.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_versions(combine_sightings(station_sightings(batch)), f"{output_dir}/stations", batch_id,
-                            empty, combine_sightings)
-
-    return _start(trips.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge), trigger)
+    What is known of each station is kept in the stream's state store, so a batch costs what it holds.
+    """
+    writer = (
+        combine_sightings(station_sightings(trips)).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/stations", batch_id))
+    )
+    return _start(writer, trigger)
 
 
 def read_station_registry(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest version of the station table."""
-    return read_latest_version(spark, f"{output_dir}/stations").select(
+    """The current station table: every station's most recent record."""
+    return latest_per_key(read_batches(spark, f"{output_dir}/stations", SIGHTINGS), ["name"]).select(
         "name", "first_seen", "last_seen", F.col("position.lat").alias("lat"), F.col("position.lng").alias("lng"))
 
 

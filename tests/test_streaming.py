@@ -71,7 +71,7 @@ def test_career_upsert_ignores_redelivered_rows(spark, data_dir, scratch):
     _add_files(feed, extra, 10)
     match_streams.start_career_upsert(parquet_stream(spark, feed, 1), out, ck)
     rows = spark.read.parquet(f"{data_dir}/sf0.001/match_stats.parquet")
-    expected = match_streams.career_delta(matches.distinct_rows(rows)).select(*match_streams.CAREER_COLUMNS)
+    expected = match_streams.careers(matches.distinct_rows(rows))
     assert_same_rows(match_streams.read_careers(spark, out).toPandas(), expected.toPandas())
 
 
@@ -165,20 +165,33 @@ def test_dedup_landing_with_rocksdb_state(spark, data_dir, scratch):
     assert_same_rows(match_streams.read_landed_rows(spark, out).toPandas(), expected.toPandas())
 
 
-def test_replayed_batches_land_once_and_nothing_is_replaced(spark, scratch):
+def test_an_attempt_cut_off_midway_neither_loses_nor_doubles_rows(spark, scratch):
+    from tallyho.streaming.feeds import read_batches, write_batch
+    rows = spark.createDataFrame([(i, "a") for i in range(10)], "k int, v string")
+    write_batch(rows, f"{scratch}/log", 0)
+    # What a stop leaves behind: some rows of batch 1 in place, and no commit.
+    rows.limit(3).withColumns({"batch_id": F.lit(1), "attempt": F.lit("cut-off")}).write.mode("append").partitionBy(
+        "batch_id", "attempt").parquet(f"{scratch}/log/rows")
+    write_batch(rows, f"{scratch}/log", 1)
+    write_batch(rows.limit(1), f"{scratch}/log", 1)
+    got = sorted((r.batch_id, r.k) for r in read_batches(spark, f"{scratch}/log", "k int, v string").collect())
+    assert got == [(b, k) for b in (0, 1) for k in range(10)]
+
+
+def test_reading_when_no_batch_had_rows(spark, scratch):
+    lines = spark.createDataFrame([("f", 1, "r,x,2021-12-01 00:00:00,2021-12-01 00:10:00,A,i,B,j,1.0,2.0,3.0,4.0,member")],
+                                  "source_file string, line_no bigint, value string")
+    lines.write.parquet(f"{scratch}/feed")
+    trip_streams.start_trip_line_ingest(parquet_stream(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/ck")
+    assert trip_streams.read_quarantine(spark, f"{scratch}/out").count() == 0
+    assert trip_streams.read_ingested_trips(spark, f"{scratch}/out").first().duration_min == 10
+
+
+def test_published_tables_are_never_replaced(spark, scratch):
     import pytest
 
     from tallyho.plans.jobs import _publish
-    from tallyho.streaming.feeds import merge_into_versions, read_latest_version, write_batch_partition
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    write_batch_partition(rows, f"{scratch}/log", 0)
-    write_batch_partition(rows.limit(1), f"{scratch}/log", 0)
-    assert spark.read.parquet(f"{scratch}/log").count() == 2
-    empty = spark.createDataFrame([], "k int, v string")
-    merge_into_versions(rows, f"{scratch}/table", 0, empty, lambda df: df.distinct())
-    merge_into_versions(rows.limit(1), f"{scratch}/table", 0, empty, lambda df: df.distinct())
-    merge_into_versions(rows, f"{scratch}/table", 1, empty, lambda df: df.distinct())
-    assert read_latest_version(spark, f"{scratch}/table").count() == 2
     _publish(rows, scratch, "out")
     with pytest.raises(Exception):
         _publish(rows, scratch, "out")
