@@ -67,10 +67,9 @@ def walk_depth(vertices: DataFrame, edges: DataFrame, rounds: int, out_col: str
     if rounds < 0:
         raise ValueError("rounds must be a finite, non-negative number")
     if rounds > 2:
-        # Later rounds all read the pairs: make them distinct once, partitioned by the join key, and
-        # materialise them in the shared checkpoint folder.
+        # Later rounds all read the pairs: make them distinct once and keep them in the shared checkpoint folder.
         shared_folder(edges.sparkSession)
-        pairs = edges.select("src", "dst").distinct().repartition("src").checkpoint(eager=True)
+        pairs = edges.select("src", "dst").distinct().checkpoint(eager=True)
     else:
         pairs = edges.select("src", "dst")
     frontier = None

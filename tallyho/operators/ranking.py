@@ -72,3 +72,20 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
         .withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], weight: str, out_col: str) -> DataFrame:
+    """Add the sum of ``weight`` over all rows up to each one in ``order``, without a single-task window.
+
+    Rows are sorted by range into partitions, added up inside each, and shifted by the totals of the partitions
+    before. ``order`` must break every tie. The sorted rows are checkpointed, so both steps read the same partitions.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = placed.groupBy("_part").agg(F.sum(weight).alias("_sum")).select("_part", F.coalesce(F.sum("_sum").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    inside = F.sum(weight).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return placed.withColumn("_inside", inside).join(F.broadcast(before), "_part").withColumn(
+        out_col, F.col("_before") + F.col("_inside")).drop("_part", "_inside", "_before")

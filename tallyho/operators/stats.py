@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyho.operators.ranking import rank_all
+from tallyho.operators.ranking import running_totals
 
 QUARTILES = [0.25, 0.5, 0.75]
 QUARTILE_NAMES = ["q1", "median", "q3"]
@@ -39,34 +39,22 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[f
                     names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``group`` (position ``(n-1)*p`` in sorted order).
 
-    No task ever holds a whole group: the values are ranked once by a range-partitioned sort, each group's
-    first rank and size come from a mergeable aggregation, and the two ranks around every quantile position
-    are fetched with an equi-join against that small table of wanted ranks.
+    Equal values are counted first, so a value that most rows share is one row. The distinct values are then put in
+    order by a range-partitioned sort with running totals, and no task ever holds a whole group.
     """
-    vals = values.filter(F.col(value).isNotNull()).select(group, value)
-    ranked = rank_all(vals, [F.col(group).asc_nulls_first(), F.col(value).asc()], rank_col="_rank")
-    spans = ranked.groupBy(group).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("n"))
-    wanted = spans.select(group, "n", "_first", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("_q"), ((F.col("n") - 1) * p).alias("_pos")) for name, p in zip(names, probs)
-    ])))
-    wanted = wanted.select(
-        group, "n", "_q", (F.col("_pos") - F.floor("_pos")).alias("_frac"),
-        (F.col("_first") + F.floor("_pos")).cast("int").alias("_lo"),
-        (F.col("_first") + F.ceil("_pos")).cast("int").alias("_hi"),
-    )
-    ends = wanted.select(F.col(group).alias("_g"), "n", "_q", "_frac", F.inline(F.array(
-        F.struct(F.col("_lo").alias("_want"), F.lit(0).alias("_side")),
-        F.struct(F.col("_hi").alias("_want"), F.lit(1).alias("_side")),
-    )))
-    picked = ends.join(ranked, F.col("_g").eqNullSafe(F.col(group)) & (F.col("_want") == F.col("_rank")))
-    pairs = picked.groupBy("_g", "n", "_q", "_frac").agg(
-        F.max(F.when(F.col("_side") == 0, F.col(value))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col(value))).alias("_vhi"),
-    )
-    interpolated = pairs.select(
-        F.col("_g").alias(group), "n", "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_x"))
-    return interpolated.groupBy(group, "n").agg(
-        *[F.max(F.when(F.col("_q") == name, F.col("_x"))).alias(name) for name in names])
+    counted = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_totals(counted, [F.col(group).asc_nulls_first(), F.col(value).asc()], "_c", "_upto")
+    spans = ranked.groupBy(F.col(group).alias("_g")).agg(
+        F.min(F.col("_upto") - F.col("_c")).alias("_before"), F.sum("_c").alias("n"))
+    placed = ranked.join(spans, F.col("_g").eqNullSafe(F.col(group)))
+    upto = F.col("_upto") - F.col("_before")
+    found = []
+    for name, p in zip(names, probs):
+        pos = (F.col("n") - 1) * p
+        low = F.min(F.when(upto > F.floor(pos), F.col(value)))
+        high = F.min(F.when(upto > F.ceil(pos), F.col(value)))
+        found.append((low + (high - low) * F.first(pos - F.floor(pos))).alias(name))
+    return placed.groupBy(group, "n").agg(*found)
 
 
 def histogram_quantiles(values: DataFrame, group: Sequence[str], value: str, probs: Sequence[float] = QUARTILES,

@@ -297,7 +297,7 @@ def approx_station_duration_median(spark: SparkSession, folder: str, accuracy: i
     )
 
 
-CELL_DEGREES = 0.01
+KM_PER_DEGREE = 111.0  # slightly less than a degree of latitude, so cells are never too small
 MATCH_RADIUS_KM = 0.3
 
 
@@ -322,8 +322,8 @@ def physical_stations(trips: DataFrame) -> DataFrame:
     return stations.join(shared, "station_id")
 
 
-def _cell(col: str):
-    return F.floor(F.col(col) / CELL_DEGREES).cast("bigint")
+def _cell(col: str, radius_km: float):
+    return F.floor(F.col(col) * (KM_PER_DEGREE / radius_km)).cast("bigint")
 
 
 def reconcile_station_names(trips: DataFrame, radius_km: float = MATCH_RADIUS_KM) -> DataFrame:
@@ -331,8 +331,9 @@ def reconcile_station_names(trips: DataFrame, radius_km: float = MATCH_RADIUS_KM
 
     Named ends map by their trimmed name (rule ``exact`` or ``trimmed``). Ends with an empty or missing name
     but a position map to the nearest station within ``radius_km`` (``nearest_by_position``), found by an
-    equi-join on grid cells (each position probes its own and the eight neighbouring cells), so no pair of
-    positions and stations is ever enumerated; farther ones stay ``unresolved``.
+    equi-join on grid cells as wide as the radius (each position probes the neighbouring cells too, more of them
+    to the east and west the nearer it is to a pole), so no pair of positions and stations is ever enumerated.
+    Farther ones, and ends with neither name nor position, stay ``unresolved``.
     """
     stations = physical_stations(trips)
     ends = st.trip_ends(trips, []).groupBy(F.col("name").alias("raw_name"), "lat", "lng").agg(
@@ -346,13 +347,14 @@ def reconcile_station_names(trips: DataFrame, radius_km: float = MATCH_RADIUS_KM
         .when(F.col("raw_name") == F.col("station"), F.lit("exact")).otherwise(F.lit("trimmed")).alias("rule"),
         "id_collision",
     )
-    nameless = ends.filter((F.col("raw_name").isNull() | (F.trim("raw_name") == ""))
-                           & F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    offsets = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    probes = nameless.select("*", F.inline(offsets)).select(
-        "raw_name", "lat", "lng", "ends",
-        (_cell("lat") + F.col("da")).alias("cell_lat"), (_cell("lng") + F.col("db")).alias("cell_lng"))
-    cells = stations.select("*", _cell("station_lat").alias("cell_lat"), _cell("station_lng").alias("cell_lng"))
+    nameless = ends.filter(F.col("raw_name").isNull() | (F.trim("raw_name") == ""))
+    lat_cell, lng_cell = _cell("lat", radius_km), _cell("lng", radius_km)
+    sideways = F.ceil(1 / F.greatest(F.cos(F.radians(F.abs("lat") + radius_km / KM_PER_DEGREE)), F.lit(0.01)))
+    probes = nameless.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
+        "*", F.explode(F.sequence(lat_cell - 1, lat_cell + 1)).alias("cell_lat")).select(
+        "*", F.explode(F.sequence(lng_cell - sideways, lng_cell + sideways)).alias("cell_lng"))
+    cells = stations.select("*", _cell("station_lat", radius_km).alias("cell_lat"),
+                            _cell("station_lng", radius_km).alias("cell_lng"))
     near = probes.join(cells, ["cell_lat", "cell_lng"]).withColumn(
         "distance_km", haversine_km("lat", "lng", "station_lat", "station_lng")).filter(
         F.col("distance_km") <= radius_km)

@@ -24,7 +24,6 @@ from tallyho.sources.delimited import MATCH_SCHEMA, read_csv_declared, read_seas
 from tallyho.sources.tables import read_table
 from tallyho.sources.trip_lines import parse_trip_lines
 
-MATCH_REPORT_COLUMNS = ["player_name", "team_placement", "player_kills", "player_assists", "player_dmg"]
 LINE_ORDER = ["source_file", "line_no"]
 PUBLISH_THREADS = 4
 LINE_ENDS = {
@@ -52,12 +51,12 @@ def match_player_report(spark: SparkSession, match_files: str, output_dir: str,
                         storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
     """Leaderboards and the distinct player count from delivered match CSV files, reading them once.
 
-    The files are read against the declared match schema (a wrong header or value fails the job),
-    only the five columns the reports use are kept, and that projection is persisted at
-    ``storage_level`` for the four leaderboards and the count, then released.
+    The files are read against the declared match schema, and a wrong header or value in any column fails
+    the job. One pass fills the cache at ``storage_level`` before the leaderboards and the count share it.
     """
-    rows = read_csv_declared(spark, match_files, MATCH_SCHEMA).select(*MATCH_REPORT_COLUMNS).persist(storage_level)
+    rows = read_csv_declared(spark, match_files, MATCH_SCHEMA).persist(storage_level)
     try:
+        rows.count()
         published = _publish_all({
             "distinct_players": exact_distinct_count(rows, "player_name", "distinct_players"),
             "placement_leaderboard_raw": matches.placement_board(rows, named_only=False),
@@ -140,15 +139,15 @@ def follower_graph(spark: SparkSession, users: DataFrame, follows: DataFrame, ou
 def quarantine_matches(spark: SparkSession, rows: DataFrame, output_dir: str) -> DataFrame:
     """Split match rows into ``rankable`` (unchanged) and ``quarantine`` (with the first rule broken).
 
-    Both tables are written; the quarantined rows are returned as published.
+    Both tables are written with all columns; the quarantined rows are returned with those that identify them.
     """
     clean, rejected = matches.split_rankable(rows)
     published = _publish_all({
         "rankable": clean,
-        "quarantine": rejected.select("match_id", "team_id", "player_name", "team_placement", "game_size", "date",
-                                      "reason"),
+        "quarantine": rejected,
     }, output_dir)
-    return published["quarantine"]
+    return published["quarantine"].select(
+        "match_id", "team_id", "player_name", "team_placement", "game_size", "date", "reason")
 
 
 # ---------------------------------------------------------------- jobs over a table folder

@@ -348,11 +348,11 @@ def kill_count_outliers(spark: SparkSession, folder: str) -> DataFrame:
     party size: unusually strong (or suspicious) performances to review.
 
     Kill counts take few distinct values, so the quartiles come from a per-value histogram; the fences are
-    one row per (mode, party size) and meet the match rows in a join Spark may broadcast by measured size.
+    one row per (mode, party size), two modes by three sizes, and are broadcast to the match rows.
     """
     rows = load_matches(spark, folder)
     groups = ["match_mode", "party_size"]
     quartiles = histogram_quantiles(rows, groups, "player_kills")
     fences = quartiles.select(*groups, (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
-    return rows.join(fences, groups).filter(F.col("player_kills") > F.col("upper_fence")).select(
+    return rows.join(F.broadcast(fences), groups).filter(F.col("player_kills") > F.col("upper_fence")).select(
         "match_id", "team_id", "player_name", "match_mode", "party_size", "player_kills", "upper_fence")

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tallyho.functions.timecols import whole_minutes_between
 
 MIN_FIELDS = 12
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # One CSV field followed by its comma: either a quoted field (doubled quotes inside) or bare text.
-CSV_FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# The possessive quantifiers keep a field of any length from exhausting the stack.
+CSV_FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 
+COORDINATES = ["start_lat", "start_lng", "end_lat", "end_lng"]
 TRIP_COLUMNS = [
     "source_file", "line_no", "ride_id", "start_station", "end_station", "started_at", "ended_at",
     "start_lat", "start_lng", "end_lat", "end_lng", "duration_min",
@@ -34,12 +36,13 @@ def split_quoted(value: Column) -> Column:
 
     A field wrapped in double quotes may hold commas; two double quotes inside stand for one.
     """
-    line = F.regexp_replace(value, "\r$", "")
+    line = F.regexp_replace(value, r"\r\z", "")
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike('^".*"$'), F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')
+            f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(f),
     )
 
@@ -57,34 +60,23 @@ def _decimal(text: Column) -> Column:
 
 def with_fields(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Lines plus their typed candidate fields and ``reason``: null when the line is a trip."""
-    f = F.col("_f")
-
-    def get(i: int) -> Column:
-        return F.get(f, i)
-
-    df = lines.withColumn("_f", split_quoted(F.col("value")) if quoted else split_plain(F.col("value")))
-    df = df.withColumns({
-        "started_at": _utc_instant(get(2)),
-        "ended_at": _utc_instant(get(3)),
-        "start_lat": _decimal(get(8)),
-        "start_lng": _decimal(get(9)),
-        "end_lat": _decimal(get(10)),
-        "end_lng": _decimal(get(11)),
-    })
-    coords_ok = F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull() \
-        & F.col("end_lat").isNotNull() & F.col("end_lng").isNotNull()
+    def typed(f: Column) -> Column:
+        return F.struct(
+            F.size(f).alias("n_fields"), F.get(f, 0).alias("ride_id"),
+            F.get(f, 4).alias("start_station"), F.get(f, 6).alias("end_station"),
+            _utc_instant(F.get(f, 2)).alias("started_at"), _utc_instant(F.get(f, 3)).alias("ended_at"),
+            *[_decimal(F.get(f, i)).alias(name) for i, name in enumerate(COORDINATES, 8)],
+        )
+
+    # The generator splits and types a line once; a filter on plain columns would be copied below the parsing.
+    fields = split_quoted(F.col("value")) if quoted else split_plain(F.col("value"))
+    df = lines.select("*", F.inline(F.transform(F.array(fields), typed)))
     reason = (
-        F.when(F.size(f) < MIN_FIELDS, "too_few_fields")
+        F.when(F.col("n_fields") < MIN_FIELDS, "too_few_fields")
         .when(F.col("started_at").isNull() | F.col("ended_at").isNull(), "bad_timestamp")
-        .when(~coords_ok, "bad_coordinate")
+        .when(F.greatest(*[F.col(c).isNull() for c in COORDINATES]), "bad_coordinate")
     )
-    return df.withColumns({
-        "reason": reason,
-        "ride_id": get(0),
-        "start_station": get(4),
-        "end_station": get(6),
-        "duration_min": whole_minutes_between("started_at", "ended_at"),
-    })
+    return df.withColumns({"reason": reason, "duration_min": whole_minutes_between("started_at", "ended_at")})
 
 
 def parse_trip_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:

@@ -92,3 +92,18 @@ def test_user_lines_fail_on_bad_id(spark):
     lines = spark.createDataFrame([("1,ann",), ("x1,bob",)], "value string")
     with pytest.raises((PySparkException, CapturedException)):
         parse_user_lines(lines).collect()
+
+
+def test_line_ends_and_long_quoted_names(spark):
+    from pyspark.sql import functions as F
+    from tallyho.sources.trip_lines import parse_trip_lines
+    start = "r1,classic_bike,2021-12-01 00:00:00,2021-12-01 00:10:00,"
+    long_name = "x, " * 40_000
+    rows = [(1, start + "A,a,B,b,1.0,2.0,3.0,4.0\r"), (2, start + "A,a,B,b,1.0,2.0,3.0,4.0,member\r"),
+            (3, start + f'"{long_name}""q""",a,B,b,1.0,2.0,3.0,4.0,member\r'), (4, start + "A,a,B,b,1.0,2.0,3.0,4.0\r\r")]
+    lines = spark.createDataFrame(rows, "line_no long, value string").withColumn("source_file", F.lit("f"))
+    assert [r.line_no for r in parse_trip_lines(lines).collect()] == [2]
+    quoted = {r.line_no: r.start_station for r in parse_trip_lines(lines, quoted=True).collect()}
+    assert quoted == {1: "A", 2: "A", 3: long_name + '"q"'}
+    plan = parse_trip_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1

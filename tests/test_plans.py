@@ -34,8 +34,12 @@ def test_top_lists_are_bounded_merges(spark, data_dir, module, name):
 
 
 def test_period_filter_reaches_the_scan(spark, data_dir):
-    plan = _plan(bikes.trips_in_period(spark, f"{data_dir}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(started_at), IsNotNull(ended_at)" in plan or "GreaterThanOrEqual(started_at" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(bikes.trips_in_period(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(started_at" in plan and "LessThanOrEqual(ended_at" in plan
 
 
 def test_projection_reaches_the_scan(spark, data_dir):

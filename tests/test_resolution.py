@@ -59,4 +59,20 @@ def test_station_variants_map_to_physical_stations(spark):
     assert got[(None, 41.90, -72.10)].rule == "unresolved"
     assert got[("Aa", 41.50, -72.70)].id_collision and got[("BB", 41.60, -72.60)].id_collision
     assert not got[("Dock B", *b)].id_collision
-    assert len(got) == 7
+    assert got[(None, None, None)].rule == "unresolved"
+    assert len(got) == 8
+
+
+def test_every_trip_end_is_accounted_for_at_any_radius(spark, data_dir):
+    trips = spark.read.parquet(f"{data_dir}/odd/bike_trips.parquet")
+    assert bikes.reconcile_station_names(trips).agg({"ends": "sum"}).first()[0] == 2 * trips.count()
+
+
+def test_a_wide_radius_finds_distant_stations(spark, data_dir):
+    trips = spark.read.parquet(f"{data_dir}/odd/bike_trips.parquet").limit(1)
+    from pyspark.sql import functions as F
+    named = trips.withColumns({"start_station_name": F.lit("Pier"), "start_lat": F.lit(60.0), "start_lng": F.lit(10.0),
+                               "end_station_name": F.lit(None).cast("string"), "end_lat": F.lit(60.0), "end_lng": F.lit(10.05)})
+    near = [r for r in bikes.reconcile_station_names(named, radius_km=5.0).collect() if r.raw_name is None]
+    assert [(r.station, round(r.distance_km, 1)) for r in near] == [("Pier", 2.8)]
+    assert [r.rule for r in bikes.reconcile_station_names(named, radius_km=2.0).collect() if r.raw_name is None] == ["unresolved"]

@@ -186,29 +186,33 @@ def test_degrees_and_nearest(spark):
     assert (best.dst_name, best.duration_min) == ("A", 1)
 
 
-def test_earliest_trip_per_pair(spark):
-    from pyspark.sql import functions as G
-    edges = bikes.edges_of(_trips(spark))
-    first = edges.groupBy("src", "dst").agg(G.min_by("ride_id", G.struct("started_at", "ride_id")).alias("r"))
-    ab = first.filter(G.col("src") == string_hash_id(G.lit("A"))).filter(
-        G.col("dst") == string_hash_id(G.lit("B"))).first()
-    assert ab.r == "r2"
+def test_earliest_trip_per_pair(spark, scratch):
+    _trips(spark).write.parquet(f"{scratch}/bike_trips.parquet")
+    first = {(r.src, r.dst): r.ride_id for r in bikes.earliest_trip_per_pair(spark, scratch).collect()}
+    assert first[hash_id_of("A"), hash_id_of("B")] == "r2"
+
+
+def test_quartiles_with_one_value_in_most_rows(spark):
+    from tallyho.operators.stats import exact_quantiles
+    rows = [("x", 5.0)] * 900 + [("x", float(v)) for v in range(100, 200)] + [("y", 1.0), ("y", 2.0), (None, 3.0), ("y", None)]
+    got = {r.g: (r.n, r.q1, r.median, r.q3) for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v").collect()}
+    assert got == {"x": (1000, 5.0, 5.0, 5.0), "y": (2, 1.25, 1.5, 1.75), None: (1, 3.0, 3.0, 3.0)}
 
 
 def _toy_graph(spark):
     users = spark.createDataFrame(
-        [(i, f"u{i}", f"nick{i}" if i != 8 else None) for i in (1, 2, 3, 4, 6, 7, 8)], "id long, name string, nickname string")
-    follows = spark.createDataFrame([(2, 1), (4, 1), (1, 2), (6, 3), (7, 3), (7, 6), (6, 7), (3, 7)], "src long, dst long")
+        [(i, f"u{i}", f"nick{i}" if i != 90 else None) for i in (10, 20, 30, 40, 50, 90)], "id long, name string, nickname string")
+    follows = spark.createDataFrame([(10, 20), (20, 30), (30, 40), (50, 50), (50, 30)], "src long, dst long")
     return users, follows
 
 
 def test_toy_graph_degrees_and_depth(spark):
     users, follows = _toy_graph(spark)
     outs = {r.id: r.out_degree for r in aggregate_messages(follows, "src", F.lit(1), F.sum, "out_degree").collect()}
-    assert outs == {1: 1, 2: 1, 3: 1, 4: 1, 6: 2, 7: 2}
+    assert outs == {10: 1, 20: 1, 30: 1, 50: 2}
     vertices = consistent_vertices(users, follows, ["name", "nickname"])
     depth = {r.id: r.distance for r in walk_depth(vertices, follows, 2).collect()}
-    assert depth == {1: 2, 2: 2, 3: 2, 4: 0, 6: 2, 7: 2, 8: 0}
+    assert depth == {10: 0, 20: 1, 30: 2, 40: 2, 50: 2, 90: 0}
 
 
 def test_chain_depth_is_capped_by_rounds(spark):
