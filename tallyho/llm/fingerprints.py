@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-AT_ONCE = 16_000_000  # bytes of text
+AT_ONCE = 4_000_000  # bytes of text
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
