@@ -94,3 +94,73 @@ def walk_depth(vertices: DataFrame, edges: DataFrame, rounds: int, out_col: str
     depth = levels.groupBy("id").agg(F.max("_r").alias(out_col))
     return vertices.join(depth, "id", "left").select(
         *depth_cols, F.coalesce(F.col(out_col), F.lit(0)).cast("int").alias(out_col))
+
+
+def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """``id`` and ``influence`` of every vertex: the share of time a random walk along the edges spends there.
+
+    The walk follows one of a vertex's distinct links, or jumps to any vertex with probability ``1 - damping`` and
+    wherever no link leaves. Parallel edges count once and self-loops not at all. Jumps land evenly, so they only scale
+    the result: rounds of "one plus what arrives" run until no value grows by more than ``tolerance`` of
+    itself, and the values are then divided by their sum. ``vertices`` must hold both ends of every edge.
+    """
+    shared_folder(edges.sparkSession)
+    links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    share = links.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
+    links = links.join(share, "src").checkpoint()
+    now = vertices.select("id", F.lit(1.0).alias("value"), F.lit(0.0).alias("before")).checkpoint()
+    while True:
+        growth, total = now.agg(F.max(1 - F.col("before") / F.col("value")), F.sum("value")).first()
+        if growth is None or growth <= tolerance:
+            return now.select("id", (F.col("value") / F.lit(total)).alias("influence"))
+        arriving = links.join(now.select(F.col("id").alias("src"), "value"), "src").select(
+            F.col("dst").alias("id"), (F.col("value") * F.col("share")).alias("value"), F.lit(0.0).alias("before"))
+        kept = now.select("id", F.lit(1.0).alias("value"), F.col("value").alias("before"))
+        now = kept.unionByName(arriving).groupBy("id").agg(
+            F.sum("value").alias("value"), F.sum("before").alias("before")).checkpoint()
+
+
+def contact_triangles(edges: DataFrame) -> DataFrame:
+    """``id``, ``contacts`` and ``triangles`` of every vertex joined to another one by an edge in either direction.
+
+    ``triangles`` counts the pairs of a vertex's contacts that are contacts of each other. Every pair is listed
+    once, at its end with fewer contacts. No such list exceeds the square root of twice the number of pairs, however
+    popular a vertex is, and each triangle shows up once, where the lists of a pair's two ends overlap.
+    """
+    shared_folder(edges.sparkSession)
+    pairs = edges.filter(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    contacts = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("contacts"))
+    ends = [contacts.select(F.col("id").alias(end), F.struct("contacts", "id").alias(f"end_{end}")) for end in ("a", "b")]
+    lists = pairs.join(ends[0], "a").join(ends[1], "b").groupBy(F.least("end_a", "end_b")["id"].alias("id")).agg(
+        F.collect_list(F.greatest("end_a", "end_b")["id"]).alias("listed")).checkpoint()
+    overlaps = lists.select("id", "listed", F.explode("listed").alias("other")).join(
+        lists.select(F.col("id").alias("other"), F.col("listed").alias("others")), "other").select(
+        "id", "other", F.array_intersect("listed", "others").alias("common")).filter(F.size("common") > 0)
+    count = lambda vertex, n: F.struct(vertex.alias("id"), n.cast("bigint").alias("n"))
+    corners = overlaps.select(F.inline(F.concat(
+        F.array(count(F.col("id"), F.size("common")), count(F.col("other"), F.size("common"))),
+        F.transform("common", lambda third: count(third, F.lit(1))))))
+    triangles = corners.groupBy("id").agg(F.sum("n").alias("triangles"))
+    return contacts.join(triangles, "id", "left").select(
+        "id", "contacts", F.coalesce("triangles", F.lit(0).cast("bigint")).alias("triangles"))
+
+
+def quickest_paths(links: DataFrame, source: Column) -> DataFrame:
+    """``id``, ``time`` and ``rides`` of every vertex that chains of ``links(src, dst, time)`` reach from ``source``.
+
+    ``time`` is the least total of any chain and ``rides`` the fewest links among the chains with that total. Times are
+    positive whole numbers. Each round only follows the links that leave vertices improved by the last one.
+    """
+    shared_folder(links.sparkSession)
+    links = links.filter(F.col("dst") != source).checkpoint()
+    cost = lambda time, rides: F.struct(time.alias("time"), rides.alias("rides"))
+    best = links.filter(F.col("src") == source).groupBy(F.col("dst").alias("id")).agg(
+        F.min(cost(F.col("time"), F.lit(1))).alias("cost")).withColumn("improved", F.lit(True)).checkpoint()
+    while not (fresh := best.filter("improved")).isEmpty():
+        longer = links.join(fresh.select(F.col("id").alias("src"), "cost"), "src").select(
+            F.col("dst").alias("id"), cost(F.col("time") + F.col("cost.time"), F.col("cost.rides") + 1).alias("cost"))
+        found = best.select("id", "cost", F.col("cost").alias("had")).unionByName(longer, allowMissingColumns=True)
+        best = found.groupBy("id").agg(F.min("cost").alias("cost"), F.max("had").alias("had")).select(
+            "id", "cost", (~F.col("cost").eqNullSafe(F.col("had"))).alias("improved")).checkpoint()
+    return best.select("id", "cost.time", "cost.rides")

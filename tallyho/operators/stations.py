@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ def trip_ends(trips: DataFrame, order: Sequence[str], names: dict[str, tuple[str
 
 
 def first_occurrence_stations(trips: DataFrame, order: Sequence[str],
-                              names: dict[str, tuple[str, str, str]] = START_END) -> DataFrame:
+                              names: dict[str, tuple[str, str, str]] = START_END,
+                              station_id: Callable[[Column], Column] = string_hash_id) -> DataFrame:
     """One row per station id: name, lat and lng of the id's first trip end in ``order`` (start before end).
 
     Ends lacking a name or a coordinate are skipped. Names sharing an id form one station. The choice
@@ -40,18 +41,19 @@ def first_occurrence_stations(trips: DataFrame, order: Sequence[str],
     )
     first = F.min_by(F.struct("name", "lat", "lng"), F.struct(*order, "side"))
     return (
-        ends.withColumn("id", string_hash_id("name"))
+        ends.withColumn("id", station_id(F.col("name")))
         .groupBy("id").agg(first.alias("_s"))
         .select("id", "_s.name", "_s.lat", "_s.lng")
     )
 
 
 def station_edges(trips: DataFrame, start_name: str = "start_station_name", end_name: str = "end_station_name",
-                  carry: Sequence[str] = ("ride_id", "started_at", "ended_at")) -> DataFrame:
+                  carry: Sequence[str] = ("ride_id", "started_at", "ended_at"),
+                  station_id: Callable[[Column], Column] = string_hash_id) -> DataFrame:
     """One directed edge per trip with both station names: ``src``/``dst`` ids, the carried columns and minutes."""
     return trips.filter(F.col(start_name).isNotNull() & F.col(end_name).isNotNull()).select(
-        string_hash_id(start_name).alias("src"),
-        string_hash_id(end_name).alias("dst"),
+        station_id(F.col(start_name)).alias("src"),
+        station_id(F.col(end_name)).alias("dst"),
         *carry,
         whole_minutes_between("started_at", "ended_at").alias("duration_min"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.operators.ranking import running_totals
@@ -35,6 +35,45 @@ def with_fitted(df: DataFrame, x: str, fit: DataFrame, out_col: str = "fitted")
     return df.withColumn(out_col, intercept + slope * F.col(x))
 
 
+def additive_fit(df: DataFrame, x: str, y: str, group: str) -> DataFrame:
+    """Ordinary least squares of ``y`` on ``x`` and a 0/1 indicator per group, the first group being the baseline.
+
+    One row per coefficient: ``term`` (``intercept``, ``x`` by its name, or ``<group>: <value>``), ``estimate``,
+    ``std_error``, ``t_value``, ``n`` and ``r_squared``. The indicators take out each group's means, so the
+    slope follows from sums within groups, and only one row per group meets in the last step. No rows if there
+    are no more points than coefficients, all ``y`` are equal, or ``x`` is constant within every group.
+    """
+    means = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(F.col(group).alias("g")).agg(
+        F.regr_count(y, x).alias("m"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_sxy(y, x).alias("sxy"), F.regr_syy(y, x).alias("syy"), F.min(y).alias("low"), F.max(y).alias("high"))
+    groups = Window.partitionBy(F.lit(0))
+    total = lambda c: F.sum(c).over(groups)
+    sums = means.select(
+        "g", "m", "mx", "my", F.min_by(F.struct("g", "m", "mx", "my"), "g").over(groups).alias("base"),
+        total("m").alias("n"), total(F.lit(1)).alias("groups"), total("sxx").alias("sxx"), total("sxy").alias("sxy"),
+        total("syy").alias("syy"), (total(F.col("m") * F.col("my")) / total("m")).alias("mean"),
+        F.min("low").over(groups).alias("low"), F.max("high").over(groups).alias("high"),
+    ).withColumn("between", total(F.col("m") * (F.col("my") - F.col("mean")) ** 2)).filter(
+        (F.col("n") > F.col("groups") + 1) & (F.col("low") < F.col("high")) & (F.col("sxx") > 0))
+    slope = F.try_divide("sxy", "sxx")
+    fit = sums.withColumns({"slope": slope, "rest": F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0))})
+
+    def term(name: Column, estimate: Column, spread: Column) -> Column:
+        return F.struct(name.alias("term"), estimate.alias("estimate"), spread.alias("spread"))
+
+    base, apart = F.col("base"), F.col("mx") - F.col("base.mx")
+    terms = F.when(F.col("g") == base["g"], F.array(
+        term(F.lit("intercept"), base["my"] - F.col("slope") * base["mx"], 1 / base["m"] + F.try_divide(base["mx"] ** 2, "sxx")),
+        term(F.lit(x), F.col("slope"), F.try_divide(F.lit(1.0), "sxx")),
+    )).otherwise(F.array(term(
+        F.concat(F.lit(f"{group}: "), "g"), F.col("my") - base["my"] - F.col("slope") * apart,
+        1 / F.col("m") + 1 / base["m"] + F.try_divide(apart ** 2, "sxx"))))
+    error = F.sqrt(F.col("rest") / (F.col("n") - F.col("groups") - 1) * F.col("spread"))
+    return fit.select("n", "groups", "rest", "syy", "between", F.inline(terms)).select(
+        "term", "estimate", error.alias("std_error"), F.try_divide("estimate", error).alias("t_value"), "n",
+        (1 - F.try_divide("rest", F.col("syy") + F.col("between"))).alias("r_squared"))
+
+
 def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[float] = QUARTILES,
                     names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``group`` (position ``(n-1)*p`` in sorted order).

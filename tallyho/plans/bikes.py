@@ -104,9 +104,14 @@ def nearest_by_distance(routes: DataFrame, source_id: Column, max_km: float = MA
         .select("src_name", "dst_name", "distance_km")
 
 
-def nearest_by_duration(leaving: DataFrame, max_minutes: int = MAX_DURATION_MIN) -> DataFrame:
-    """The destination of the shortest trip in ``leaving`` lasting 1 to ``max_minutes - 1`` whole minutes."""
+def nearest_by_duration(leaving: DataFrame, max_minutes: int = MAX_DURATION_MIN, exclude_self: bool = False) -> DataFrame:
+    """The destination of the shortest trip in ``leaving`` lasting 1 to ``max_minutes - 1`` whole minutes.
+
+    A round trip counts as well, unless ``exclude_self``.
+    """
     cands = leaving.filter((F.col("duration_min") > 0) & (F.col("duration_min") < max_minutes))
+    if exclude_self:
+        cands = cands.filter(F.col("src") != F.col("dst"))
     order = [F.col("duration_min").asc(), F.col("dst_name").asc_nulls_last(), F.col("ride_id").asc()]
     return top_k(cands, order, 1, rank_col=None).select("src_name", "dst_name", "duration_min")
 

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators.graph import aggregate_messages, consistent_vertices, edge_triplets, walk_depth
+from tallyho.operators.graph import (
+    aggregate_messages,
+    consistent_vertices,
+    contact_triangles,
+    edge_triplets,
+    influence,
+    walk_depth,
+)
 from tallyho.sources.graph_lines import DEFAULT_NICKNAME, id_column
 from tallyho.sources.tables import read_table
 
@@ -119,3 +126,24 @@ def follower_walk_depth(spark: SparkSession, folder: str) -> DataFrame:
 def follower_walk_depth_rounds(spark: SparkSession, folder: str, rounds: int = MORE_ROUNDS) -> DataFrame:
     """The same propagation for a caller-chosen number of rounds (six by default)."""
     return depth_table(load_users(spark, folder), load_follows(spark, folder), rounds)
+
+
+def follower_influence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence of every account, where a link from an influential account counts for more."""
+    follows = load_follows(spark, folder)
+    vertices = vertices_of(load_users(spark, folder), follows).select("id", "name")
+    links = follows.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    followers = aggregate_messages(links, "dst", F.lit(1).cast("bigint"), F.sum, "followers")
+    return vertices.join(influence(vertices, follows), "id").join(followers, "id", "left").select(
+        "id", "name", F.coalesce("followers", F.lit(0).cast("bigint")).alias("followers"), "influence")
+
+
+def follower_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each account's contacts know each other: close-knit circles against broadcast accounts."""
+    follows = load_follows(spark, folder)
+    vertices = vertices_of(load_users(spark, folder), follows).select("id", "name")
+    none = F.lit(0).cast("bigint")
+    counted = vertices.join(contact_triangles(follows), "id", "left").select(
+        "id", "name", F.coalesce("contacts", none).alias("contacts"), F.coalesce("triangles", none).alias("triangles"))
+    pairs = F.col("contacts") * (F.col("contacts") - 1) / 2
+    return counted.withColumn("clustering", F.when(F.col("contacts") > 1, F.try_divide("triangles", pairs)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.scoring import weighted_terms
 from tallyho.operators.ranking import rank_all, top_k, top_k_per_group
-from tallyho.operators.stats import approx_quartiles, box_stats, flag_outliers, linear_fit, with_fitted
+from tallyho.operators.stats import additive_fit, approx_quartiles, box_stats, flag_outliers, linear_fit, with_fitted
 from tallyho.sources.tables import read_table
 
 FORWARD_ROLE = "FW"
@@ -132,6 +132,12 @@ def performance_trend_by_league(spark: SparkSession, folder: str) -> DataFrame:
     return fits.select("comp", "slope", "intercept", "n")
 
 
+def forward_performance_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether age and league affect a forward's performance, each with the other held constant."""
+    points = trend_points(load_seasons(spark, folder)).withColumn("age", F.col("player_age"))
+    return additive_fit(points, "age", "performance", "comp")
+
+
 def player_season_merged(spark: SparkSession, folder: str) -> DataFrame:
     """One season line per (player, born), adding up the rows of players who changed squads."""
     rows = load_seasons(spark, folder)

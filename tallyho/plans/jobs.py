@@ -7,25 +7,28 @@ was published and no lineage reaches the input.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.hashing import hash_id_of
 from tallyho.operators import stations as st
 from tallyho.operators.aggregates import exact_distinct_count
+from tallyho.operators.graph import quickest_paths
 from tallyho.operators.ranking import top_k
-from tallyho.operators.stats import box_stats, flag_outliers, linear_fit, with_fitted
+from tallyho.operators.stats import box_stats, flag_outliers, histogram_quantiles, linear_fit, with_fitted
 from tallyho.plans import bikes, followers, football, matches
 from tallyho.session import run_folder
 from tallyho.sources.delimited import MATCH_SCHEMA, read_csv_declared, read_season_file
 from tallyho.sources.tables import read_table
-from tallyho.sources.trip_lines import parse_trip_lines
+from tallyho.sources.trip_lines import TRIP_COLUMNS, parse_trip_lines, with_fields
 
 LINE_ORDER = ["source_file", "line_no"]
 PUBLISH_THREADS = 4
+ARCHIVE_TIMESTAMPS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss.SSS")
 LINE_ENDS = {
     "start": ("start_station", "start_lat", "start_lng"),
     "end": ("end_station", "end_lat", "end_lng"),
@@ -150,6 +153,65 @@ def quarantine_matches(spark: SparkSession, rows: DataFrame, output_dir: str) ->
         "match_id", "team_id", "player_name", "team_placement", "game_size", "date", "reason")
 
 
+def load_trip_archive(spark: SparkSession, lines: DataFrame, output_dir: str,
+                      timestamps: Sequence[str] = ARCHIVE_TIMESTAMPS) -> DataFrame:
+    """A whole archive of trip files as one table with every trip once, and an account of every other line.
+
+    Lines are read as standard CSV, with timestamps in any of the given patterns. A trip that several lines deliver
+    is taken from the first of them by file name and line number, so neither order nor repetition of the files matters.
+    Writes ``trips``, ``rejects`` (with the reason) and ``files`` (lines loaded, repeated and rejected per file).
+    """
+    unnamed = F.when(F.col("ride_id") == "", F.lit("no_ride_id"))
+    parsed = _publish(with_fields(lines, quoted=True, timestamps=timestamps).select(
+        *TRIP_COLUMNS, "value", F.coalesce("reason", unnamed).alias("reason")), output_dir, "parsed_lines")
+    kept = parsed.filter("reason is null")
+    others = [c for c in TRIP_COLUMNS if c != "ride_id"]
+    trips = kept.groupBy("ride_id").agg(F.min(F.struct(*others)).alias("first")).select("ride_id", "first.*")
+    published = _publish_all({
+        "trips": trips,
+        "rejects": parsed.filter("reason is not null").select(*LINE_ORDER, "value", "reason"),
+    }, output_dir)
+    lines_of = parsed.select("source_file", "reason", F.lit(0).alias("loaded")).unionByName(
+        published["trips"].select("source_file", F.lit(None).cast("string").alias("reason"), F.lit(1).alias("loaded")))
+    loaded, rejected = F.sum("loaded"), F.count("reason")
+    _publish(lines_of.groupBy("source_file").agg(
+        loaded.alias("loaded"), (F.count(F.lit(1)) - 2 * loaded - rejected).alias("repeated"), rejected.alias("rejected"),
+    ), output_dir, "files")
+    return published["trips"]
+
+
+def station_travel_times(spark: SparkSession, trips: DataFrame, output_dir: str, source: str = bikes.SOURCE_STATION,
+                         station_id: Callable[[Column], Column] = lambda name: name) -> DataFrame:
+    """The quickest way from ``source`` to every other station over one or more rides, round trips left out.
+
+    A ride between two stations takes the median of their trips, each trip once. ``station_id`` tells stations apart:
+    by name unless given; the 32-bit name hash merges names that collide. Also writes the median ``links``,
+    the ``stations`` and, as ``nearest_by_duration``, the source's nearest station by a single trip.
+    """
+    trips = bikes.unique_trips(trips)
+    rides = st.station_edges(trips, station_id=station_id)
+    names = st.trip_ends(trips, []).filter("name is not null").select("name").distinct()
+    micros = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    moving = rides.filter((F.col("ended_at") > F.col("started_at")) & (F.col("src") != F.col("dst")))
+    medians = histogram_quantiles(moving.withColumn("micros", micros), ["src", "dst"], "micros", [0.5], ["median"])
+    published = _publish_all({
+        "links": medians.select("src", "dst", "n", (F.col("median") / 1_000_000).alias("seconds")),
+        "stations": names.groupBy(station_id(F.col("name")).alias("id")).agg(F.min("name").alias("name")),
+    }, output_dir)
+    links, stations = published["links"], published["stations"]
+    start = station_id(F.lit(source))
+    ends = [stations.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name")) for end in ("src", "dst")]
+    _publish(bikes.nearest_by_duration(
+        rides.filter(F.col("src") == start).join(ends[0], "src").join(ends[1], "dst"), exclude_self=True),
+        output_dir, "nearest_by_duration")
+    halves = F.round(F.col("seconds") * 2_000_000).cast("bigint")  # a median may end in half a microsecond
+    paths = quickest_paths(links.select("src", "dst", halves.alias("time")), start)
+    direct = links.filter(F.col("src") == start).select(F.col("dst").alias("id"), F.col("seconds").alias("direct_seconds"))
+    return _publish(paths.join(stations, "id").join(direct, "id", "left").select(
+        F.col("name").alias("station"), (F.col("time") / 2_000_000).alias("seconds"), "rides", "direct_seconds"),
+        output_dir, "travel_times")
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -167,3 +229,13 @@ def follower_graph_job(spark: SparkSession, folder: str) -> DataFrame:
     """The follower graph job over the account and follow tables; outputs go to a new run folder."""
     return follower_graph(spark, followers.load_users(spark, folder), followers.load_follows(spark, folder),
                           run_folder(spark, "follower-graph"))
+
+
+def trip_archive_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive of raw trip lines as one clean trip table; outputs go to a new run folder."""
+    return load_trip_archive(spark, read_table(spark, folder, "trip_lines"), run_folder(spark, "trip-archive"))
+
+
+def station_travel_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quickest ways from the busiest terminal to every other station; outputs go to a new run folder."""
+    return station_travel_times(spark, bikes.load_trips(spark, folder), run_folder(spark, "travel-times"))

@@ -301,6 +301,39 @@ def team_match_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GUEST_NAME = "guest_player"
+
+
+def teammate_pairs(rows: DataFrame, unnamed: str = GUEST_NAME) -> DataFrame:
+    """Every pair of players who shared a team, per team size: how often, and how they place together and apart.
+
+    A team is small (one match, one party), so its members are paired inside its own row. The mean of the teams with only
+    one of the two follows from each player's totals minus twice the pair's, without listing those teams.
+    """
+    teams = rows.groupBy("match_id", "party_size", "team_id").agg(
+        F.min("team_placement").alias("position"),
+        F.array_sort(F.collect_set(F.when(F.col("player_name") != unnamed, F.col("player_name")))).alias("members"))
+    totals = [F.sum("position").alias("total"), F.count("position").alias("placed")]
+    players = teams.select("party_size", "position", F.explode("members").alias("player")).groupBy(
+        "party_size", "player").agg(*totals)
+    pairs = teams.select("party_size", "position", "members", F.posexplode("members").alias("at", "player_a")).select(
+        "party_size", "position", "player_a", F.explode(F.slice("members", F.col("at") + 2, F.size("members"))).alias("player_b"))
+    together = pairs.groupBy("party_size", "player_a", "player_b").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("position") == 1).alias("wins"), *totals)
+    for player in ("player_a", "player_b"):
+        own = players.select("party_size", F.col("player").alias(player), F.struct("total", "placed").alias(f"all_{player}"))
+        together = together.join(own, ["party_size", player])
+    apart = lambda c: F.coalesce(f"all_player_a.{c}", F.lit(0)) + F.coalesce(f"all_player_b.{c}", F.lit(0)) \
+        - 2 * F.coalesce(c, F.lit(0))
+    return together.select(
+        "player_a", "player_b", "party_size", "games", "wins", F.try_divide("total", "placed").alias("average_position"),
+        F.try_divide(apart("total"), apart("placed")).alias("average_apart"))
+
+
+def teammate_synergy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether players who have shared a team place better together than apart."""
+    return teammate_pairs(load_matches(spark, folder))
+
+
 GUEST_SLOT_ORDER = ["date", "player_kills", "player_assists", "player_dbno", "player_dmg", "player_dist_ride",
                     "player_dist_walk", "player_survive_time", "team_placement"]
 

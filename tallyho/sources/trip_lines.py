@@ -1,19 +1,22 @@
 """Raw trip lines (``source_file``, ``line_no``, ``value``) into typed trips, with the rejects kept apart.
 
 A line carries 13 comma-separated fields in trip column order. It becomes a trip when it has at least
-12 fields, fields 2 and 3 are strict ``yyyy-MM-dd HH:mm:ss`` UTC instants and fields 8 to 11 are plain
-decimal numbers. Everything runs as column expressions, so parsing is a map-only stage.
+12 fields, fields 2 and 3 are UTC instants written strictly in one of the caller's patterns (``yyyy-MM-dd HH:mm:ss``
+if none is given) and fields 8 to 11 are plain decimal numbers. Everything runs as column expressions, so parsing is a map-only stage.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.timecols import whole_minutes_between
 
 MIN_FIELDS = 12
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIMESTAMPS = ("yyyy-MM-dd HH:mm:ss",)
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # One CSV field followed by its comma: either a quoted field (doubled quotes inside) or bare text.
 # The possessive quantifiers keep a field of any length from exhausting the stack.
@@ -47,24 +50,28 @@ def split_quoted(value: Column) -> Column:
     )
 
 
-def _utc_instant(text: Column) -> Column:
-    return F.when(
-        text.rlike(TIMESTAMP_PATTERN),
-        F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
-    )
+def _shape(pattern: str) -> str:
+    """A regular expression for a pattern of digits: one digit for each letter, quoted parts as they are."""
+    parts = [re.escape(p) for p in pattern.split("'")]
+    return "^" + "".join(p if i % 2 else re.sub("[A-Za-z]", "[0-9]", p) for i, p in enumerate(parts)) + r"\z"
+
+
+def _utc_instant(text: Column, patterns: Sequence[str]) -> Column:
+    return F.coalesce(*[F.when(
+        text.rlike(_shape(p)), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{p}X"))) for p in patterns])
 
 
 def _decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
 
 
-def with_fields(lines: DataFrame, quoted: bool = False) -> DataFrame:
+def with_fields(lines: DataFrame, quoted: bool = False, timestamps: Sequence[str] = TIMESTAMPS) -> DataFrame:
     """Lines plus their typed candidate fields and ``reason``: null when the line is a trip."""
     def typed(f: Column) -> Column:
         return F.struct(
             F.size(f).alias("n_fields"), F.get(f, 0).alias("ride_id"),
             F.get(f, 4).alias("start_station"), F.get(f, 6).alias("end_station"),
-            _utc_instant(F.get(f, 2)).alias("started_at"), _utc_instant(F.get(f, 3)).alias("ended_at"),
+            _utc_instant(F.get(f, 2), timestamps).alias("started_at"), _utc_instant(F.get(f, 3), timestamps).alias("ended_at"),
             *[_decimal(F.get(f, i)).alias(name) for i, name in enumerate(COORDINATES, 8)],
         )
 
