@@ -1,11 +1,12 @@
 """Similarity join of texts on word shingles: which documents are linked by a Jaccard similarity threshold.
 
 1. Equal shingle sets are collapsed to one representative, so copies cost nothing further.
-2. Banded min-hashes propose neighbours, and only a star per band value is built, never its pairs. A pair at the
-   threshold shares no band once in 10^9; a looser estimate then cuts stars whose ends merely share a passage.
-3. Inside each family of neighbours an inverted index answers a T-occurrence search per text: the rarest lists are
-   merged, the long ones are only probed for the candidates found, and the exact similarity decides.
-4. Links are contracted to components, and every copy gets its representative's component.
+2. In any one order of all shingles, two linked texts share one of the first few of each. The order starts with the
+   rarest shingles, so a passage that many texts hold proposes only texts that consist of little else.
+3. Texts that share such a shingle and are of similar size form a family, built from a star per shingle, never its pairs.
+4. Inside each family an inverted index answers a T-occurrence search per text: the rarest lists are merged, the long
+   ones are only probed for the candidates found, and the exact similarity decides.
+5. Links are contracted to components, and every copy gets its representative's component.
 """
 
 from __future__ import annotations
@@ -22,22 +23,11 @@ from tallyho.llm.components import connected_components
 from tallyho.llm.fingerprints import combine, shingle_sets
 from tallyho.llm.scratch import for_join, row_key, stored, text_or_empty
 
-BANDS, LANES_PER_BAND = 40, 4
-_LANES = BANDS * LANES_PER_BAND
-_STEPS = np.random.default_rng(20177).integers(1, 2**31, _LANES, np.uint32) * np.uint32(2) + np.uint32(1)
-_BAND_CODES = np.random.default_rng(20178).integers(1, 2**63, BANDS, np.uint64)
+BUCKETS_LOG2, PART = 21, 2**14
+_BUCKET = np.uint64(64 - BUCKETS_LOG2)
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of the min-hash lanes over a set of shingle fingerprints."""
-    low = np.full(_LANES, 2**32 - 1, np.uint32)
-    short = (shingles >> np.uint64(32)).astype(np.uint32) ^ shingles.astype(np.uint32)
-    for at in range(0, len(short), 2048):
-        np.minimum(low, (_STEPS[:, None] * short[None, at:at + 2048]).min(axis=1), out=low)
-    return low
-
-
-def _sketches(width: int):
+def _set_keys(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = defaultdict(list)
@@ -46,29 +36,66 @@ def _sketches(width: int):
                 mixed = combine(shingles, shingles[::-1]) if len(shingles) else shingles
                 rows["set_a"].append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
                 rows["set_b"].append(int(mixed.sum(dtype=np.uint64).view(np.int64)))
-                low = min_hashes(shingles) if len(shingles) else np.zeros(_LANES, np.uint32)
-                bands = _BAND_CODES.copy()
-                for lane in low.reshape(BANDS, LANES_PER_BAND).T:
-                    bands = combine(bands, lane.astype(np.uint64))
-                rows["bands"].append(bands.view(np.int64))
-                rows["sketch"].append(low.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), pa.array(rows["n_shingles"], pa.int64()),
-                 pa.array(rows["set_a"], pa.int64()), pa.array(rows["set_b"], pa.int64()),
-                 pa.array(rows["bands"], pa.list_(pa.int64())), pa.array(rows["sketch"], pa.binary())],
-                names=["doc_id", "row", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+                [batch.column("doc_id"), batch.column("row"), *(pa.array(rows[c], pa.int64()) for c in ("n_shingles", "set_a", "set_b"))],
+                names=["doc_id", "row", "n_shingles", "set_a", "set_b"])
     return run
 
 
-def _resembling(least: float):
+def _count_buckets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2**BUCKETS_LOG2, np.int32)
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, _LANES)
-                           for c in ("sketch", "other_sketch"))
-            keep = (left == right).mean(axis=1) >= least
-            yield batch.select(["doc_id", "pivot"]).filter(pa.array(keep))
+            for shingles in shingle_sets(batch.column("text"), width):
+                counts[shingles >> _BUCKET] += 1
+        parts = [(i, part.tobytes()) for i, part in enumerate(counts.reshape(-1, PART)) if part.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()), pa.array([c for _, c in parts], pa.binary())],
+                                         names=["part", "counts"])
+    return run
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = defaultdict(lambda: np.zeros(PART, np.int32))
+    for batch in batches:
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+            total[part] += np.frombuffer(counts, np.int32)
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
+                                     names=["part", "counts"])
+
+
+def bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How many texts hold a shingle of each bucket of fingerprints: a table of fixed size, whatever the corpus."""
+    schema = "part int, counts binary"
+    total = np.zeros((2**BUCKETS_LOG2 // PART, PART), np.int32)
+    for part, counts in texts.select("text").mapInArrow(_count_buckets(width), schema).repartition("part").mapInArrow(
+            _add_up, schema).collect():
+        total[part] = np.frombuffer(counts, np.int32)
+    return total.ravel()
+
+
+def first_shingles(shingles: np.ndarray, percent: int, counts: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Keys of a set, by size class: two linked sets have a key in common in at least one class.
+
+    Linked sets share at least ``percent`` of the larger one, so each has a shared shingle among its first
+    ``size - need + 1`` in any order that is the same for all sets; ``counts`` only makes this order start with rare ones.
+    Their classes differ by one at most. A set is also entered in the class above its own, where it need only meet sets
+    that are larger, and with these it shares more of itself.
+    """
+    size = len(shingles)
+    order = shingles[np.argsort(counts[shingles >> _BUCKET], kind="stable")]
+    own = int(np.log(size) / (np.log(100 / percent) + 1e-9))
+    needs = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
+    return [(at, combine(order[:size - need + 1], np.uint64(at))) for at, need in zip((own, own + 1), needs)]
+
+
+def _first_shingles(width: int, percent: int, counts: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, *entry) for row, shingles in zip(batch.column("row").to_pylist(), shingle_sets(batch.column("text"), width))
+                     if len(shingles) for entry in first_shingles(shingles, percent, counts)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64()),
+                 pa.array([f[2].view(np.int64) for f in found], pa.list_(pa.int64()))], names=["row", "size_class", "keys"])
     return run
 
 
@@ -146,33 +173,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, part_size
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), row_key(docs).alias("row"),
                         text_or_empty(docs).alias("text"))
-    rows = stored(texts.mapInArrow(_sketches(width), "doc_id long, row long, n_shingles long, set_a long, set_b long,"
-                                                     "bands array<long>, sketch binary"), "sketches")
+    rows = stored(texts.mapInArrow(_set_keys(width), "doc_id long, row long, n_shingles long, set_a long, set_b long"), "sets")
     linkable = rows.where("n_shingles > 0 and doc_id is not null")
     sets = ["n_shingles", "set_a", "set_b"]
     heads = linkable.groupBy(*sets).agg(F.min(F.struct("doc_id", "row")).alias("head"))
     heads = stored(heads.select(*sets, "head.doc_id", "head.row"), "heads")
-    distinct = linkable.join(heads.select("doc_id", "row"), ["doc_id", "row"], "left_semi").dropDuplicates(["doc_id", "row"])
-
-    values = distinct.select("doc_id", F.explode("bands").alias("band"))
-    pivots = values.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("most"))
-    stars = values.join(pivots.where("pivot < most").drop("most"), "band").where("doc_id <> pivot").select(
-        "doc_id", "pivot").distinct()
-    sketch = distinct.select("doc_id", "sketch")
-    compared = stars.join(sketch, "doc_id").join(
-        sketch.select(F.col("doc_id").alias("pivot"), F.col("sketch").alias("other_sketch")), "pivot")
-    families = connected_components(
-        compared.select("doc_id", "pivot", "sketch", "other_sketch").mapInArrow(
-            _resembling(0.65 * percent / 100), "doc_id long, pivot long"), "doc_id", "pivot")
+
+    entries = stored(texts.select("row", "text").mapInArrow(
+        _first_shingles(width, percent, bucket_counts(texts, width)), "row long, size_class long, keys array<long>").join(
+        heads.select("row"), "row", "left_semi").withColumn("entry", F.xxhash64("row", "size_class")), "entries")
+    values = entries.select("entry", F.explode("keys").alias("key"))
+    pivots = values.groupBy("key").agg(F.min("entry").alias("pivot"), F.max("entry").alias("most"))
+    stars = values.join(pivots.where("pivot < most").drop("most"), "key").where("entry <> pivot")
+    families = connected_components(stars, "entry", "pivot")
 
     parts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"))
     placed = families.join(parts, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"), "parts",
+        F.col("node").alias("entry"), F.col("component").alias("family"), "parts",
         F.expr("cast(pmod(xxhash64(node), parts) as int)").alias("own"))
-    placed = placed.select("doc_id", "family", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
-    placed = placed.select("doc_id", "family", F.least("own", "with").alias("part"),
+    placed = placed.select("entry", "family", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
+    placed = placed.select("entry", "family", F.least("own", "with").alias("part"),
                            F.greatest("own", "with").alias("other_part"))
-    wanted = stored(placed.join(heads.select("doc_id", "row"), "doc_id"), "families").drop("doc_id")
+    wanted = stored(placed.join(entries.select("entry", "row").distinct(), "entry"), "families").drop("entry")
     place = ["family", "part", "other_part"]
     links = texts.join(for_join(wanted), "row").select("doc_id", "text", *place).repartition(*place).mapInArrow(
         _links(width, percent), "doc_id long, linked long")

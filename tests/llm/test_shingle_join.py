@@ -55,6 +55,16 @@ def test_odd_rows(spark):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_short_near_copies_among_many_longer_texts_with_their_passage(spark):
+    rng = random.Random(0)
+    prose = lambda n: " ".join(f"word{rng.randrange(10**6)}" for _ in range(n))
+    passage = prose(100)
+    texts = [f"{prose(55)} {passage} {prose(55)}" for _ in range(3000)] + [f"{passage} {prose(12)}" for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
+    assert got == {i: min(i, 3000) for i in range(len(texts))}
+
+
 def test_search_links_what_the_threshold_admits():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 40, 30).astype(np.uint64)) for _ in range(60)]
