@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tallyho.llm.scratch import row_key, stored, text_or_empty
 END = np.uint64(0xE0D)  # stands for the end of a text among the words' fingerprints
 SEGMENT, AT_ONCE = 128, 2048
 FREQUENT, STATES = 2**17, 8
-START_TEXTS, START_ROUNDS, ROUNDS = 2000, 10, 2
+LEAST_ROUNDS, SETTLED = 12, 0.01  # training ends once a round gains less than this log-likelihood a word
 
 
 @dataclass
@@ -46,8 +47,8 @@ class Model:
             yield from zip(np.split(known[at], upto), np.split(codes[at], upto))
 
 
-def expected_counts(model: Model, segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts by state, moves between states, and emissions by symbol and state (forward-backward)."""
+def forward_backward(model: Model, segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts by state, moves between states, emissions by symbol and state, and the log-likelihood."""
     states = len(model.start)
     length, width = max(map(len, segments)), len(segments)
     symbols = np.full((length, width), len(model.emits), np.int64)  # one past the last symbol: padding
@@ -74,21 +75,42 @@ def expected_counts(model: Model, segments: list[np.ndarray]) -> tuple[np.ndarra
     ahead /= ahead @ one + 1e-35
     flat = symbols.ravel()
     emitted = np.stack([np.bincount(flat, ahead[:, :, k].ravel(), len(model.emits) + 1)[:-1] for k in range(states)], 1)
-    return ahead[0].sum(axis=0), moved, emitted
+    return ahead[0].sum(axis=0), moved, emitted, -float(np.log(scale).sum(dtype=np.float64))
+
+
+def expected_counts(model: Model, segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts by state, moves between states, and emissions by symbol and state."""
+    return forward_backward(model, segments)[:3]
+
+
+def _encode(model: Model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                texts = [symbols for symbols, _ in model.symbols(batch.column("text"))]
+                ends = np.cumsum([0, *map(len, texts)])
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(np.concatenate(texts), pa.int32()))], names=["symbols"])
+    return run
 
 
 def _expect(model: Model):
+    model = Model(model.words[:0], model.counts[:0], model.start, model.moves, model.emits.astype(np.float32))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = len(model.start)
-        total = np.zeros((len(model.emits) + states + 1, states))
+        total = np.zeros((len(model.emits) + states + 2, states))
         waiting: list[np.ndarray] = []
 
         def add(segments: list[np.ndarray]) -> None:
-            for part, found in zip((total[-1:], total[-1 - states:-1], total[:-1 - states]), expected_counts(model, segments)):
+            for part, found in zip(
+                    (total[-2:-1], total[-2 - states:-2], total[:-2 - states], total[-1:, :1]), forward_backward(model, segments)):
                 part += found
 
         for batch in batches:
-            for symbols, _ in model.symbols(batch.column("text")):
+            texts = batch.column("symbols")
+            upto = np.cumsum(pc.list_value_length(texts).to_numpy())[:-1]
+            for symbols in np.split(texts.flatten().to_numpy(), upto):
                 waiting += [symbols[at:at + SEGMENT] for at in range(0, len(symbols), SEGMENT)]
                 while len(waiting) >= AT_ONCE:
                     add(waiting[:AT_ONCE])
@@ -101,20 +123,20 @@ def _expect(model: Model):
     return run
 
 
-def baum_welch(texts: DataFrame, model: Model) -> Model:
-    """One round over all of ``texts``. Counts are summed over the cluster, so the driver gets one row per symbol at most."""
+def baum_welch(texts: DataFrame, model: Model) -> tuple[Model, float]:
+    """One round over all of ``texts``, and the log-likelihood it began with. Counts are summed over the cluster, so the driver gets one row per symbol at most."""
     states = len(model.start)
     names = [f"s{k}" for k in range(states)]
-    rows = texts.select("text").mapInArrow(_expect(model), "line long, " + ", ".join(f"{n} double" for n in names)).groupBy(
-        "line").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
-    total = np.zeros((len(model.emits) + states + 1, states))
-    total[rows["line"].to_numpy(np.int64)] = rows[names].to_numpy()
-    emitted, moved, start = total[:-1 - states], total[-1 - states:-1], total[-1]
+    rows = texts.select("symbols").mapInArrow(_expect(model), "line long, " + ", ".join(f"{n} double" for n in names)).groupBy(
+        "line").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
+    total = np.zeros((len(model.emits) + states + 2, states))
+    total[rows["line"].to_numpy()] = np.column_stack([rows[n].to_numpy() for n in names])
+    emitted, moved, start = total[:-2 - states], total[-2 - states:-2], total[-2]
     overall = emitted.sum(axis=1, keepdims=True) + 0.5
     emitted = emitted + 100 * overall / overall.sum()
     moved, start = moved + 0.1, start + 0.1
     return Model(model.words, model.counts, start / start.sum(), moved / moved.sum(axis=1, keepdims=True),
-                 emitted / emitted.sum(axis=0))
+                 emitted / emitted.sum(axis=0)), float(total[-1, 0])
 
 
 def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
@@ -176,8 +198,8 @@ def text_scores(docs: DataFrame, training: Column, frequent: int = FREQUENT, sta
     """Log10 probabilities of every whole text under the model and under single-word counts.
 
     Words are runs of characters other than ASCII white space, A to Z lower-cased, and each text ends with an end token.
-    Both models learn from all rows where ``training`` holds. Baum-Welch starts on about ``START_TEXTS`` texts picked by
-    a hash and ends with ``ROUNDS`` rounds over all. Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens
+    Both models learn from all rows where ``training`` holds. Every Baum-Welch round goes over all of them, at least
+    ``LEAST_ROUNDS`` times and until the likelihood settles. Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (add-one smoothed counts) and ``score``. ``docs`` needs
     ``doc_id`` (integer) and ``text``; other columns are ignored. A null text counts as empty, that is, an end only.
     Rows that repeat are scored alike, and an empty table gives an empty result.
@@ -194,10 +216,12 @@ def text_scores(docs: DataFrame, training: Column, frequent: int = FREQUENT, sta
     moves = np.full((states, states), 0.3 / states) + 0.7 * np.eye(states)
     model = Model(words, times, np.full(states, 1 / states), moves, emits / emits.sum(axis=0))
     if n_tokens:
-        n_texts = known.count()
-        some = stored(known.where(F.pmod(F.xxhash64("row"), F.lit(max(1, n_texts // START_TEXTS))) == 0).select("text"), "start")
-        for table in [some] * START_ROUNDS + [known] * ROUNDS:
-            model = baum_welch(table, model)
+        encoded = stored(known.select("text").mapInArrow(_encode(model), "symbols array<int>"), "symbols")
+        rounds, before, now = 0, -np.inf, -np.inf
+        while rounds < LEAST_ROUNDS or now - before >= SETTLED * n_tokens:
+            before = now
+            model, now = baum_welch(encoded, model)
+            rounds += 1
 
     scored = stored(texts.mapInArrow(
         _score(model), "doc_id long, row long, training boolean, n_tokens long, gain double, likelihood double,"

@@ -7,6 +7,7 @@ from math import log10
 import numpy as np
 from pyspark.sql import functions as F
 
+from tallyho.llm import hidden_markov
 from tallyho.llm.decontaminate import benchmark_hits
 from tallyho.llm.hidden_markov import Model, expected_counts, log_likelihoods, text_scores
 from tallyho.llm.language import predict_languages
@@ -108,6 +109,14 @@ def test_scores_of_texts(spark):
     assert text_scores(docs.limit(0), F.col("known")).count() == 0
 
 
+def test_every_training_round_sees_all_texts(spark, monkeypatch):
+    seen, learn = [], hidden_markov.baum_welch
+    monkeypatch.setattr(hidden_markov, "baum_welch", lambda texts, model: seen.append(texts.count()) or learn(texts, model))
+    docs = spark.range(4100).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.col("id") % 7, F.col("id") % 5).alias("text"))
+    text_scores(docs, F.lit(True), states=2)
+    assert len(seen) >= 12 and set(seen) == {4100}
+
+
 def test_benchmark_items_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(7)
     items = [_prose(rng, "aa", n).split() for n in (15, 30, 45, 60)]
