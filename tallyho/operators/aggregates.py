@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from tallyho.operators.joins import broadcast_if_small
 
 
 def mean_and_count(df: DataFrame, keys: Sequence[str], measure: str, mean_col: str,
@@ -22,14 +25,48 @@ def at_least(df: DataFrame, count_col: str, minimum: int) -> DataFrame:
     return df.filter(F.col(count_col) >= minimum)
 
 
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = (),
+               latest: bool = False) -> DataFrame:
+    """The first row of every key in ``order`` (ascending, nulls first), or the last one if ``latest``.
+
+    Returns ``keys``, ``order`` and ``values``. Rows equal in ``order`` are told apart by ``values``, the least first.
+    Null keys form groups like any other.
+
+    An aggregate over whole rows has to sort them. So a hash aggregation first finds how early each key starts, up to
+    the first column of ``order`` that has a fixed width, such as a time, and only the few rows that tie there are
+    compared whole. If there are too many keys to send those starts to every task, most keys have few rows,
+    and one aggregation over all of them is cheaper than a join.
+    """
+    best = F.max if latest else F.min
+    columns = [*order, *[c for c in values if c not in order]]
+
+    def pick(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(best(F.struct(*columns)).alias("_row")).select(*keys, "_row.*")
+
+    sized = (ArrayType, BinaryType, MapType, StringType, StructType)
+    lead = next((i for i, c in enumerate(order) if not isinstance(df.schema[c].dataType, sized)), None)
+    if lead is None:
+        return pick(df)
+    leading = [*keys, *order[:lead + 1]]
+    edge = best(order[lead])
+    if not latest:  # a null comes before every value, but min skips it
+        edge = F.when(F.count(order[lead]) == F.count(F.lit(1)), edge)
+    starts = df.groupBy(*leading[:-1]).agg(edge.alias(order[lead]))
+    if lead:
+        starts = starts.groupBy(*keys).agg(best(F.struct(*order[:lead + 1])).alias("_s")).select(*keys, "_s.*")
+    starts, small = broadcast_if_small(starts.toDF(*[f"_start_{i}" for i in range(len(leading))]))
+    if not small:
+        return pick(df)
+    same = [F.col(c).eqNullSafe(F.col(f"_start_{i}")) for i, c in enumerate(leading)]
+    return pick(df.join(starts, same, "left_semi"))
+
+
 def last_value_per_key(df: DataFrame, key: str, value: str, order: Sequence[str], out_col: str) -> DataFrame:
     """The ``value`` of the last row of every key in ``order`` (ascending, nulls first), even when null.
 
-    Structs compare field by field with null lowest, so the maximum of ``struct(order..., value)`` is the
-    last row; equal order columns with differing values resolve to the greatest value.
+    Rows with equal order columns but differing values resolve to the greatest value.
     """
-    last = F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-    return df.groupBy(key).agg(last.getField("_v").alias(out_col))
+    return first_rows(df, [key], order, [value], latest=True).select(key, F.col(value).alias(out_col))
 
 
 def exact_distinct_count(df: DataFrame, col: str, out_col: str) -> DataFrame:

@@ -18,16 +18,13 @@ def consistent_vertices(vertices: DataFrame, edges: DataFrame, attrs: Sequence[s
     """One vertex per id seen in ``vertices`` or on either end of an edge.
 
     Duplicate ids keep the attributes of the row whose attribute tuple is least (nulls first); ids found
-    only on edges get null attributes. Everything is one union and one mergeable aggregation.
+    only on edges get null attributes. Repeated accounts and the many mentions of an id on edges are made distinct
+    by hashing, so only distinct rows are ever sorted.
     """
     attr_struct = F.struct(*[F.col(a) for a in attrs])
-    null_struct = F.lit(None).cast(vertices.select(attr_struct.alias("s")).schema["s"].dataType)
-    ids = vertices.select("id", attr_struct.alias("_a")).unionByName(
-        edges.select(F.inline(F.array(
-            F.struct(F.col("src").alias("id"), null_struct.alias("_a")),
-            F.struct(F.col("dst").alias("id"), null_struct.alias("_a")),
-        )))
-    )
+    accounts = vertices.select("id", *attrs).distinct().select("id", attr_struct.alias("_a"))
+    seen = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    ids = accounts.unionByName(seen, allowMissingColumns=True)
     return ids.groupBy("id").agg(F.min("_a").alias("_a")).select("id", *[F.col(f"_a.{a}") for a in attrs])
 
 

@@ -40,6 +40,18 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     )
 
 
+def top_k_lists(df: DataFrame, lists: dict[str, tuple[Column, Column]], ties: Sequence[Column], k: int,
+                list_col: str = "list", key_col: str = "sort_key") -> DataFrame:
+    """Several top lists of one table in one pass: ``{list: (condition to take part, key)}``, least keys first.
+
+    Each row appears once for each list that it is on, with the list's name, its ``rank`` there and its key; keys are of
+    one type, nulls come last, and ``ties`` must break every tie. Each list is cut to ``k`` rows before the shuffle.
+    """
+    entries = F.array_compact(F.array(*[
+        F.when(part, F.struct(F.lit(name).alias(list_col), key.alias(key_col))) for name, (part, key) in lists.items()]))
+    return top_k_per_group(df.select("*", F.inline(entries)), [list_col], [F.col(key_col).asc_nulls_last(), *ties], k)
+
+
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row ``1..n`` in ``order`` (which must break all ties), with no limit.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyho.functions.geo import haversine_km
 from tallyho.functions.hashing import string_hash_id
 from tallyho.functions.timecols import whole_minutes_between
+from tallyho.operators.aggregates import first_rows
 
 START_END = {
     "start": ("start_station_name", "start_lat", "start_lng"),
@@ -33,20 +34,35 @@ def first_occurrence_stations(trips: DataFrame, order: Sequence[str],
                               station_id: Callable[[Column], Column] = string_hash_id) -> DataFrame:
     """One row per station id: name, lat and lng of the id's first trip end in ``order`` (start before end).
 
-    Ends lacking a name or a coordinate are skipped. Names sharing an id form one station. The choice
-    is a mergeable ``min_by``, so a busy station is reduced on the map side.
+    Ends lacking a name or a coordinate are skipped. Names sharing an id form one station. The first end is
+    found per name, so ids are computed for distinct names only and few rows are left to choose between.
     """
-    ends = trip_ends(trips, order, names).filter(
-        F.col("name").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
-    )
-    first = F.min_by(F.struct("name", "lat", "lng"), F.struct(*order, "side"))
+    order = [*order, "side"]
+    named = first_rows(_located_ends(trips, order[:-1], names), ["name"], order, ["lat", "lng"])
     return (
-        ends.withColumn("id", station_id(F.col("name")))
-        .groupBy("id").agg(first.alias("_s"))
+        named.withColumn("id", station_id(F.col("name")))
+        .groupBy("id").agg(F.min(F.struct(*order, "name", "lat", "lng")).alias("_s"))
         .select("id", "_s.name", "_s.lat", "_s.lng")
     )
 
 
+def _located_ends(trips: DataFrame, order: Sequence[str], names: dict[str, tuple[str, str, str]]) -> DataFrame:
+    return trip_ends(trips, order, names).filter(
+        F.col("name").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
+
+
+def names_of_few(ids: DataFrame, trips: DataFrame, order: Sequence[str],
+                 names: dict[str, tuple[str, str, str]] = START_END,
+                 station_id: Callable[[Column], Column] = string_hash_id) -> DataFrame:
+    """``id`` and ``name`` of a short list of stations, as ``first_occurrence_stations`` names them, in one scan.
+
+    ``ids`` must be bounded, such as a top list: it is sent to every task, and only the ends of these stations are compared.
+    """
+    ends = _located_ends(trips, order, names).withColumn("id", station_id(F.col("name")))
+    ours = ends.join(F.broadcast(ids.select("id").distinct()), "id", "left_semi")
+    return ours.groupBy("id").agg(F.min(F.struct(*order, "side", "name")).alias("_s")).select("id", "_s.name")
+
+
 def station_edges(trips: DataFrame, start_name: str = "start_station_name", end_name: str = "end_station_name",
                   carry: Sequence[str] = ("ride_id", "started_at", "ended_at"),
                   station_id: Callable[[Column], Column] = string_hash_id) -> DataFrame:

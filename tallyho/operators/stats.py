@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyho.operators.joins import broadcast_if_small
 from tallyho.operators.ranking import running_totals
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -74,26 +75,34 @@ def additive_fit(df: DataFrame, x: str, y: str, group: str) -> DataFrame:
         (1 - F.try_divide("rest", F.col("syy") + F.col("between"))).alias("r_squared"))
 
 
-def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[float] = QUARTILES,
-                    names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` per ``group`` (position ``(n-1)*p`` in sorted order).
+def _ranked_values(values: DataFrame, group: str, value: str) -> DataFrame:
+    """The distinct non-null values of each group with ``_upto``, how many rows of the group go up to them, and the group's ``n``.
 
     Equal values are counted first, so a value that most rows share is one row. The distinct values are then put in
     order by a range-partitioned sort with running totals, and no task ever holds a whole group.
     """
     counted = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_totals(counted, [F.col(group).asc_nulls_first(), F.col(value).asc()], "_c", "_upto")
-    spans = ranked.groupBy(F.col(group).alias("_g")).agg(
-        F.min(F.col("_upto") - F.col("_c")).alias("_before"), F.sum("_c").alias("n"))
-    placed = ranked.join(spans, F.col("_g").eqNullSafe(F.col(group)))
-    upto = F.col("_upto") - F.col("_before")
+    spans, _ = broadcast_if_small(ranked.groupBy(F.col(group).alias("_g")).agg(
+        F.min(F.col("_upto") - F.col("_c")).alias("_before"), F.sum("_c").alias("n")))
+    return ranked.join(spans, F.col("_g").eqNullSafe(F.col(group))).select(
+        group, value, (F.col("_upto") - F.col("_before")).alias("_upto"), "n")
+
+
+def _quantiles(ranked: DataFrame, group: str, value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     found = []
     for name, p in zip(names, probs):
         pos = (F.col("n") - 1) * p
-        low = F.min(F.when(upto > F.floor(pos), F.col(value)))
-        high = F.min(F.when(upto > F.ceil(pos), F.col(value)))
+        low = F.min(F.when(F.col("_upto") > F.floor(pos), F.col(value)))
+        high = F.min(F.when(F.col("_upto") > F.ceil(pos), F.col(value)))
         found.append((low + (high - low) * F.first(pos - F.floor(pos))).alias(name))
-    return placed.groupBy(group, "n").agg(*found)
+    return ranked.groupBy(group, "n").agg(*found)
+
+
+def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[float] = QUARTILES,
+                    names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
+    """Linearly interpolated quantiles of ``value`` per ``group`` (position ``(n-1)*p`` in sorted order)."""
+    return _quantiles(_ranked_values(values, group, value), group, value, probs, names)
 
 
 def histogram_quantiles(values: DataFrame, group: Sequence[str], value: str, probs: Sequence[float] = QUARTILES,
@@ -121,25 +130,29 @@ def histogram_quantiles(values: DataFrame, group: Sequence[str], value: str, pro
 
 
 def _with_fences(values: DataFrame, stats: DataFrame, group: str) -> DataFrame:
-    """Each value row beside its group's statistics and 1.5 IQR fences (null groups match each other)."""
+    """Each value row beside its group's statistics and 1.5 IQR fences (null groups match each other).
+
+    There is one row of statistics per group, so as a rule they go to every task and the values stay where they are.
+    """
     fences = stats.select(
         F.col(group).alias("_g"), *[c for c in stats.columns if c != group],
         (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
         (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"),
     )
-    return values.join(fences, values[group].eqNullSafe(fences["_g"])).drop("_g")
+    fences, _ = broadcast_if_small(fences)
+    return values.join(fences, F.col(group).eqNullSafe(F.col("_g"))).drop("_g")
 
 
 def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
     """Tukey box-plot statistics of ``value`` per ``group``; null values are ignored.
 
     Quartiles interpolate linearly between sorted values (position ``(n-1)*p``). Whiskers reach the
-    furthest values inside the 1.5 IQR fences but never inside the box; they come from one more pass
-    over the values, joined to the per-group fences and reduced with mergeable min/max.
+    furthest values inside the 1.5 IQR fences but never inside the box. Both come from one table of each group's
+    distinct values, so ``values`` are read once.
     """
-    vals = values.filter(F.col(value).isNotNull()).select(group, value)
-    quartiles = exact_quantiles(vals, group, value).withColumn("iqr", F.col("q3") - F.col("q1"))
-    reach = _with_fences(vals, quartiles, group).groupBy(group, "n", "q1", "median", "q3", "iqr").agg(
+    ranked = _ranked_values(values, group, value)
+    quartiles = _quantiles(ranked, group, value, QUARTILES, QUARTILE_NAMES).withColumn("iqr", F.col("q3") - F.col("q1"))
+    reach = _with_fences(ranked.drop("n"), quartiles, group).groupBy(group, "n", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col(value) >= F.col("_lo"), F.col(value))).alias("_low"),
         F.max(F.when(F.col(value) <= F.col("_hi"), F.col(value))).alias("_high"),
     )

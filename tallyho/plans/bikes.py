@@ -21,7 +21,9 @@ from tallyho.functions.timecols import (
     whole_seconds_between,
 )
 from tallyho.operators import stations as st
-from tallyho.operators.ranking import top_k
+from tallyho.operators.aggregates import first_rows
+from tallyho.operators.joins import broadcast_if_small
+from tallyho.operators.ranking import top_k, top_k_lists
 from tallyho.sources.tables import read_table
 from tallyho.sources.trip_lines import parse_trip_lines, reject_trip_lines
 
@@ -89,12 +91,17 @@ def top_out(edges: DataFrame, k: int = TOP_K) -> DataFrame:
         "rank", "id", "out_degree")
 
 
-def top_named(edges: DataFrame, stations: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Both top lists with station names; the name lookup joins at most ``2k`` rows."""
-    lists = top_in(edges, k).select(F.lit("in").alias("direction"), "rank", "id", F.col("in_degree").alias("degree")) \
-        .unionByName(top_out(edges, k).select(F.lit("out").alias("direction"), "rank", "id",
-                                              F.col("out_degree").alias("degree")))
-    return lists.join(stations.select("id", "name"), "id", "left").select("direction", "rank", "id", "name", "degree")
+def top_both(edges: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Both top lists from one count of the edges: ``direction`` (in or out), ``rank``, ``id`` and ``degree``."""
+    lists = top_k_lists(st.both_degrees(edges), {
+        direction: (F.col(f"{direction}_degree") > 0, -F.col(f"{direction}_degree")) for direction in ("in", "out")
+    }, [F.col("id").asc()], k, list_col="direction")
+    return lists.select("direction", "rank", "id", (-F.col("sort_key")).alias("degree"))
+
+
+def with_names(lists: DataFrame, names: DataFrame) -> DataFrame:
+    """Top lists with station names; at most two lists of rows take part in the join."""
+    return lists.join(names.select("id", "name"), "id", "left").select("direction", "rank", "id", "name", "degree")
 
 
 def nearest_by_distance(routes: DataFrame, source_id: Column, max_km: float = MAX_DISTANCE_KM) -> DataFrame:
@@ -195,7 +202,8 @@ def top_departure_stations(spark: SparkSession, folder: str) -> DataFrame:
 def top_stations_named(spark: SparkSession, folder: str) -> DataFrame:
     """Both top-ten lists with station names in place of bare ids."""
     trips = load_trips(spark, folder)
-    return top_named(edges_of(trips), stations_of(trips))
+    lists, _ = broadcast_if_small(top_both(edges_of(trips)))
+    return with_names(lists, st.names_of_few(lists, trips, TRIP_ORDER))
 
 
 def trip_triplets(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,9 +218,9 @@ def trips_from_station(spark: SparkSession, folder: str, name: str = SOURCE_STAT
 
 def earliest_trip_per_pair(spark: SparkSession, folder: str) -> DataFrame:
     """Parallel trips between two stations collapsed to the one that started first (ties by ride_id)."""
-    edges = edges_of(load_trips(spark, folder))
-    first = F.min_by(F.struct("ride_id", "started_at", "ended_at"), F.struct("started_at", "ride_id"))
-    return edges.groupBy("src", "dst").agg(first.alias("_t")).select(
+    trips = load_trips(spark, folder).filter("start_station_name is not null and end_station_name is not null")
+    first = first_rows(trips, ["start_station_name", "end_station_name"], TRIP_ORDER, ["ended_at"])
+    return edges_of(first).groupBy("src", "dst").agg(F.min(F.struct(*TRIP_ORDER, "ended_at")).alias("_t")).select(
         "src", "dst", "_t.ride_id", "_t.started_at", "_t.ended_at")
 
 

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.hashing import hash_id_of
+from tallyho.functions.hashing import string_hash_id
 from tallyho.operators import stations as st
 from tallyho.operators.aggregates import exact_distinct_count
 from tallyho.operators.graph import quickest_paths
@@ -24,9 +24,10 @@ from tallyho.plans import bikes, followers, football, matches
 from tallyho.session import run_folder
 from tallyho.sources.delimited import MATCH_SCHEMA, read_csv_declared, read_season_file
 from tallyho.sources.tables import read_table
-from tallyho.sources.trip_lines import TRIP_COLUMNS, parse_trip_lines, with_fields
+from tallyho.sources.trip_lines import TIMESTAMPS, TRIP_COLUMNS, parse_trip_lines, with_fields
 
 LINE_ORDER = ["source_file", "line_no"]
+REPORT_COLUMNS = ["player_name", "team_placement", "player_kills", "player_assists", "player_dmg"]
 PUBLISH_THREADS = 4
 ARCHIVE_TIMESTAMPS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss.SSS")
 LINE_ENDS = {
@@ -55,9 +56,11 @@ def match_player_report(spark: SparkSession, match_files: str, output_dir: str,
     """Leaderboards and the distinct player count from delivered match CSV files, reading them once.
 
     The files are read against the declared match schema, and a wrong header or value in any column fails
-    the job. One pass fills the cache at ``storage_level`` before the leaderboards and the count share it.
+    the job. One pass fills the cache at ``storage_level`` before the leaderboards and the count share it. The cache
+    holds the columns that they use, and a hash of the whole row, without which Spark would skip the other fields.
     """
-    rows = read_csv_declared(spark, match_files, MATCH_SCHEMA).persist(storage_level)
+    whole = read_csv_declared(spark, match_files, MATCH_SCHEMA)
+    rows = whole.select(*REPORT_COLUMNS, F.hash(*whole.columns).alias("checked")).persist(storage_level)
     try:
         rows.count()
         published = _publish_all({
@@ -97,20 +100,25 @@ def football_forward_report(spark: SparkSession, season_file: str, output_dir: s
 
 
 def bike_station_graph(spark: SparkSession, lines: DataFrame, output_dir: str,
-                       period=bikes.PERIOD, source: str = bikes.SOURCE_STATION, k: int = bikes.TOP_K) -> DataFrame:
+                       period=bikes.PERIOD, source: str = bikes.SOURCE_STATION, k: int = bikes.TOP_K,
+                       timestamps: Sequence[str] = TIMESTAMPS,
+                       station_id: Callable[[Column], Column] = string_hash_id) -> DataFrame:
     """Raw trip lines to a published station graph with its slice, top lists and nearest stations.
 
     Parsed trips are written once; the vertex and edge tables and every report read that table.
-    Vertices take name and position from the first occurrence of their id in file order.
+    Vertices take name and position from the first occurrence of their id in file order. ``timestamps`` lists the patterns
+    that trip times may have. ``station_id`` turns a name into an id: the 32-bit name hash merges names that
+    collide, while ``xxhash64`` or the name itself keep them apart.
     """
-    trips = _publish(parse_trip_lines(lines), output_dir, "trips")
+    trips = _publish(parse_trip_lines(lines, timestamps=timestamps), output_dir, "trips")
     graph = _publish_all({
-        "vertices": st.first_occurrence_stations(trips, LINE_ORDER, LINE_ENDS),
+        "vertices": st.first_occurrence_stations(trips, LINE_ORDER, LINE_ENDS, station_id),
         "edges": st.station_edges(trips, "start_station", "end_station",
-                                  carry=("source_file", "line_no", "ride_id", "started_at", "ended_at")),
+                                  carry=("source_file", "line_no", "ride_id", "started_at", "ended_at"),
+                                  station_id=station_id),
     }, output_dir)
     vertices, edges = graph["vertices"], graph["edges"]
-    source_id = F.lit(hash_id_of(source))
+    source_id = F.lit(spark.range(1).select(station_id(F.lit(source))).first()[0])
     routes = st.route_distances(edges, vertices)
     leaving = st.attach_ends(edges.filter(F.col("src") == source_id), vertices)
     degrees = st.both_degrees(edges)
@@ -121,7 +129,7 @@ def bike_station_graph(spark: SparkSession, lines: DataFrame, output_dir: str,
     )
     return _publish_all({
         "edges_in_period": bikes.in_period(edges, period),
-        "top_stations": bikes.top_named(edges, vertices, k),
+        "top_stations": bikes.with_names(bikes.top_both(edges, k), vertices),
         "nearest_by_distance": bikes.nearest_by_distance(routes, source_id),
         "nearest_by_duration": bikes.nearest_by_duration(leaving),
         "station_degrees": station_degrees,

@@ -19,7 +19,7 @@ from tallyho.operators.aggregates import (
     last_value_per_key,
     mean_and_count,
 )
-from tallyho.operators.ranking import top_k, top_k_per_group
+from tallyho.operators.ranking import top_k, top_k_lists, top_k_per_group
 from tallyho.operators.stats import histogram_quantiles
 from tallyho.sources.tables import read_table
 
@@ -206,21 +206,17 @@ def sql_match_score(spark: SparkSession, folder: str, view: str = "match_stats")
 
 
 def leaderboard_overlap(spark: SparkSession, folder: str, k: int = TOP_K, minimum: int = MIN_GAMES) -> DataFrame:
-    """Players on both the placement and the kills leaderboard.
-
-    Both boards are cut from one per-player aggregate definition (mean and count of placements and of
-    kills); each board is a bounded top-k merge of at most ``k`` rows per partition.
-    """
+    """Players on both the placement and the kills leaderboard, both cut from one pass over the match rows."""
     named = load_matches(spark, folder).filter(F.col("player_name").isNotNull())
     per_player = named.groupBy("player_name").agg(
         F.avg("team_placement").alias("average_position"), F.count("team_placement").alias("placed"),
         F.avg("player_kills").alias("average_kills"), F.count("player_kills").alias("killed"),
     )
-    placement = top_k(per_player.filter(F.col("placed") >= minimum),
-                      [F.col("average_position").asc(), F.col("player_name").asc()], k, rank_col=None)
-    kills = top_k(per_player.filter(F.col("killed") >= minimum),
-                  [F.col("average_kills").desc_nulls_last(), F.col("player_name").asc()], k, rank_col=None)
-    return placement.select("player_name").intersect(kills.select("player_name"))
+    boards = top_k_lists(per_player, {
+        "placement": (F.col("placed") >= minimum, F.col("average_position")),
+        "kills": (F.col("killed") >= minimum, -F.col("average_kills")),
+    }, [F.col("player_name").asc()], k)
+    return boards.groupBy("player_name").agg(F.count(F.lit(1)).alias("boards")).filter("boards = 2").select("player_name")
 
 
 def placement_leaderboard_by_mode(spark: SparkSession, folder: str, k: int = TOP_K,

@@ -86,13 +86,13 @@ def with_fields(lines: DataFrame, quoted: bool = False, timestamps: Sequence[str
     return df.withColumns({"reason": reason, "duration_min": whole_minutes_between("started_at", "ended_at")})
 
 
-def parse_trip_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
+def parse_trip_lines(lines: DataFrame, quoted: bool = False, timestamps: Sequence[str] = TIMESTAMPS) -> DataFrame:
     """Typed trips from the lines that parse; every other line is dropped silently."""
-    return with_fields(lines, quoted).filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
+    return with_fields(lines, quoted, timestamps).filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
 
 
-def reject_trip_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
+def reject_trip_lines(lines: DataFrame, quoted: bool = False, timestamps: Sequence[str] = TIMESTAMPS) -> DataFrame:
     """The lines the parser drops, each with the first rule it breaks."""
-    return with_fields(lines, quoted).filter(F.col("reason").isNotNull()).select(
+    return with_fields(lines, quoted, timestamps).filter(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "value", "reason"
     )
