@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.llm.collocations import collocations
 from tallyho.llm.decontaminate import benchmark_hits
 from tallyho.llm.hidden_markov import text_scores
 from tallyho.llm.html_text import page_texts
+from tallyho.llm.importance import importance_sample
 from tallyho.llm.language import predict_languages
+from tallyho.llm.nearest import nearest_vectors
 from tallyho.llm.packing import packed
 from tallyho.llm.quality import quality_verdicts
 from tallyho.llm.repeats import without_repeats
@@ -90,3 +93,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     return text_scores(docs, ~in_fold(docs, 7, 2)).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one, by Euclidean distance."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    return importance_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
