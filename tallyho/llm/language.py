@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyho.llm.scratch import text_or_empty
 
@@ -55,8 +56,8 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 def mixtures(scores: np.ndarray, text_of: np.ndarray, n_texts: int, rounds: int = 12) -> np.ndarray:
     """Each text's language proportions, from the log-likelihoods of its blocks (in order of ``text_of``).
 
-    Expectation-maximisation runs for the best one, two and three languages of each text. A further language is
-    taken only if it raises the log-likelihood by more than half the log of the number of blocks, plus 3.
+    Expectation-maximisation runs for the best language of each text, then for its best two, and so on. A text's set grows
+    as long as a further language raises the log-likelihood by more than half the log of the number of blocks, plus 3.
     """
     n_langs = scores.shape[1]
     first = np.searchsorted(text_of, np.arange(n_texts))
@@ -64,7 +65,8 @@ def mixtures(scores: np.ndarray, text_of: np.ndarray, n_texts: int, rounds: int
     top = scores.max(axis=1, keepdims=True)
     likely = np.exp(scores - top)
 
-    def fit(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def fit(share: np.ndarray, likely: np.ndarray = likely, top: np.ndarray = top, text_of: np.ndarray = text_of,
+            first: np.ndarray = first, blocks: np.ndarray = blocks) -> tuple[np.ndarray, np.ndarray]:
         for _ in range(rounds):
             part = likely * share[text_of]
             part /= part.sum(axis=1, keepdims=True) + 1e-300
@@ -76,14 +78,18 @@ def mixtures(scores: np.ndarray, text_of: np.ndarray, n_texts: int, rounds: int
     order = np.argsort(-free, axis=1, kind="stable")
     alone = np.argsort(-np.add.reduceat(scores, first), axis=1, kind="stable")[:, 0]
     best, value = np.zeros((n_texts, n_langs)), np.full(n_texts, -np.inf)
-    for size in range(1, min(3, n_langs) + 1):
-        share = np.zeros((n_texts, n_langs))
-        chosen = alone[:, None] if size == 1 else order[:, :size]
-        np.put_along_axis(share, chosen, 1 / size, axis=1)
-        share, found = fit(share)
-        found = found - (size - 1) * (np.log(blocks) / 2 + 3)
-        better = found > value
-        best[better], value[better] = share[better], found[better]
+    rising, size = np.arange(n_texts), 1
+    while len(rising) and size <= n_langs:
+        ours = np.isin(text_of, rising)
+        counts = blocks[rising]
+        share = np.zeros((len(rising), n_langs))
+        np.put_along_axis(share, alone[rising, None] if size == 1 else order[rising, :size], 1 / size, axis=1)
+        share, found = fit(share, likely[ours], top[ours], np.repeat(np.arange(len(rising)), counts), np.cumsum(counts) - counts, counts)
+        found = found - (size - 1) * (np.log(counts) / 2 + 3)
+        better = found > value[rising]
+        rising = rising[better]
+        best[rising], value[rising] = share[better], found[better]
+        size += 1
     return best
 
 
@@ -120,5 +126,5 @@ def predict_languages(docs: DataFrame, training: Column) -> DataFrame:
                         docs["lang"].cast("string").alias("lang"), F.coalesce(training, F.lit(False)).alias("training"))
     langs, table = learn_languages(texts.where("training"))
     rows = texts.select("document", "training", "text")
-    kinds = ", ".join(f"{name} {kind}" for name, kind in rows.drop("text").dtypes)
-    return rows.mapInArrow(_predict(langs, table), f"{kinds}, lang_pred string, score double")
+    schema = StructType([*rows.drop("text").schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return rows.mapInArrow(_predict(langs, table), schema)
