@@ -1,9 +1,15 @@
-"""Turns raw documents into packed training sequences: each stage is written as Parquet and read by the next."""
+"""Turns raw documents into packed training sequences: each stage is written as Parquet and read by the next.
+
+Every stage but the last keeps the columns of its input, whatever their names. It gives an empty table for an empty one,
+and treats repeated rows alike. The last stage returns one row per piece of text with its token ids.
+"""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyho.llm.decontaminate import benchmark_hits
 from tallyho.llm.language import predict_languages
@@ -16,21 +22,35 @@ from tallyho.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents in a language that the labels teach; texts without a letter go."""
+    """Drops null texts and texts without a letter, which are in no language; all others get one of the labelled languages.
+
+    Without any label there is no language to choose from, and every text with a letter stays.
+    """
+    if docs.where(docs["lang"].isNotNull()).isEmpty():
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     return predict_languages(docs, F.lit(True)).where("lang_pred <> 'und'").select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, once if its row repeats."""
+    """Keeps the document with the smallest id of each group of near copies, once if its row repeats.
+
+    Documents without an id belong to no group and stay, as do null and blank texts.
+    """
     first = similar_groups(docs).where("doc_id = component_id or component_id is null").select("row").distinct()
-    return docs.withColumn("row", row_key(docs)).join(first, "row", "left_semi").dropDuplicates(["row"]).drop("row")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), row_key(docs).alias("row"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
+
+
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Text from bytes, without the characters that a cut has split."""
+    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
 
 def repeats_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts out passages of 200 bytes or more that occur more than once; a document stays, even if little is left."""
-    rest = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(rest, F.lit("\ufffd"), F.lit(""))).otherwise(rest)
-    return without_repeats(docs).select(*(text.alias(c) if c == "text" else f"document.{c}" for c in docs.columns))
+    text = whole_characters("kept")
+    return without_repeats(docs).select(*(text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +60,11 @@ def benchmark_free(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs what is left into sequences of at most 2048 tokens."""
-    return packed(docs, tokenizer_file())
+    """Packs what is left into sequences of at most 2048 tokens.
+
+    The token ids of each piece are in ``ids``, as little-endian 32-bit words; a sequence is its pieces in order of ``offset``.
+    """
+    return packed(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from tallyho.llm.encoding import text_encoder
 from tallyho.llm.scratch import stored, text_or_empty
 
 Bins = list[list[int]]
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, number long"
 
 
 def best_fit(pieces: list[int], lengths: list[int], capacity: int, bins: Bins) -> Bins:
@@ -86,20 +87,23 @@ def evolve(lengths: list[int], migrants: Bins, capacity: int, seed: int, populat
     return everyone[0]
 
 
-def _pieces(tokenizer: str, end_id: int, capacity: int):
+def _pieces(tokenizer: str, end_id: int, capacity: int, with_ids: bool):
+    """The pieces of every text, each with a ``number`` of its own, and with its ids in little-endian 32-bit words if asked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder, number = text_encoder(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 data = np.append(ids.astype("<u4"), np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(data), capacity)):
                     part = data[start:start + capacity]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    row = doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), number
+                    rows.append((*row, part.tobytes()) if with_ids else row)
+                    number += 1
+            kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 4, *[pa.binary()] * with_ids]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "number", *["ids"] * with_ids]
+            columns = list(zip(*rows)) or [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
     return run
 
 
@@ -123,29 +127,31 @@ def _island(capacity: int, epoch: int, last: bool):
     return run
 
 
-def packed(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048, island_size: int = 20_000) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048, island_size: int = 20_000,
+           with_ids: bool = False) -> DataFrame:
     """Encodes every text, appends ``end_id`` and places the documents in as few sequences as it can.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored and a null text counts as empty. Only
     documents longer than ``capacity`` are cut, into pieces of that length and a rest. Returns one row per piece: ``doc_id``,
     ``piece``, ``start`` (of the document's ids before it), ``length``, ``ids_crc32`` (over 4-byte little-endian ids),
-    ``sequence_id`` and ``offset`` in the sequence, without gaps. Repeated rows are packed as often as they occur, and an
+    ``sequence_id`` and ``offset`` in the sequence, without gaps; ``with_ids`` adds the ids themselves, as ``ids``. Repeated rows are packed as often as they occur, and an
     empty table gives an empty result.
     """
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_or_empty(docs).alias("text"))
-    open_pieces = stored(rows.mapInArrow(_pieces(tokenizer, end_id, capacity), PIECE), "pieces").withColumn(
-        "sequence_id", F.lit(-1).cast("long"))
+    pieces = stored(rows.mapInArrow(
+        _pieces(tokenizer, end_id, capacity, with_ids), PIECE + ", ids binary" * with_ids), "pieces")
+    open_pieces = pieces.drop("ids").withColumn("sequence_id", F.lit(-1).cast("long"))
     done, left = None, open_pieces.count()
     for epoch in range(3):
         islands = max(1, -(-left // island_size))
         last = epoch == 2 or islands == 1
-        home = F.xxhash64("doc_id", "piece") if epoch == 0 else F.xxhash64("sequence_id")
+        home = F.xxhash64("number") if epoch == 0 else F.xxhash64("sequence_id")
         dealt = open_pieces.withColumn("island", F.pmod(home, F.lit(islands))).repartition(islands, "island")
         evolved = stored(dealt.groupBy("island").applyInPandas(
             _island(capacity, epoch, last), f"{PIECE}, sequence_id long, offset long, migrates boolean"), "packed")
         kept = evolved.where("not migrates").drop("migrates")
         done = kept if done is None else done.union(kept)
         if last:
-            return done
+            return (done.join(pieces.select("number", "ids"), "number") if with_ids else done).drop("number")
         open_pieces = evolved.where("migrates").drop("migrates", "offset")
         left = open_pieces.count()

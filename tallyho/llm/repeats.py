@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tallyho.llm.fingerprints import byte_runs, combine, widen
 from tallyho.llm.scratch import row_key, stored, text_or_empty
@@ -216,4 +217,5 @@ def without_repeats(docs: DataFrame, length: int = 200, crowd: int = 50_000) ->
     hits = runs.join(found, key).groupBy("row").agg(
         F.collect_list(F.struct((F.col("start") + F.col("offset")).alias("start"), "count")).alias("hits"))
     return texts.join(hits, "row", "left").select("document", "text", "hits").mapInArrow(
-        _cut_out(length), f"document {texts.schema['document'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
+        _cut_out(length), StructType([texts.schema["document"], StructField("kept", BinaryType()),
+                                      StructField("n_removed", LongType()), StructField("n_spans", LongType())]))
