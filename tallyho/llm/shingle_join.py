@@ -146,19 +146,22 @@ def link_texts(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _links(width: int, percent: int):
+    """Takes texts sorted by family, and holds the shingles of one family at a time."""
+    def linked(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = [(ids[i], ids[j]) for i, j in enumerate(link_texts(sets, percent)) if i != j] if len(ids) > 1 else []
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["doc_id", "linked"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        families = defaultdict(lambda: ([], []))
+        now, ids, sets = None, [], []
         for batch in batches:
             places = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "family", "part", "other_part")))
             for (doc_id, *family), shingles in zip(places, shingle_sets(batch.column("text"), width)):
-                ids, sets = families[tuple(family)]
+                if family != now:
+                    yield linked(ids, sets)
+                    now, ids, sets = family, [], []
                 ids.append(doc_id)
                 sets.append(shingles)
-        pairs = []
-        for ids, sets in families.values():
-            pairs += [(ids[i], ids[j]) for i, j in enumerate(link_texts(sets, percent)) if i != j]
-        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)],
-                                         names=["doc_id", "linked"])
+        yield linked(ids, sets)
     return run
 
 
@@ -196,7 +199,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, part_size
                            F.greatest("own", "with").alias("other_part"))
     wanted = stored(placed.join(entries.select("entry", "row").distinct(), "entry"), "families").drop("entry")
     place = ["family", "part", "other_part"]
-    links = texts.join(for_join(wanted), "row").select("doc_id", "text", *place).repartition(*place).mapInArrow(
+    links = texts.join(for_join(wanted), "row").select("doc_id", "text", *place).repartition(*place).sortWithinPartitions(*place).mapInArrow(
         _links(width, percent), "doc_id long, linked long")
     copies = linkable.join(heads.select(*sets, F.col("doc_id").alias("linked")), sets).select("doc_id", "linked")
     groups = connected_components(links.union(copies), "doc_id", "linked")
