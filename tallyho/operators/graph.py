@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.operators.ranking import top_k_per_group
 from tallyho.session import shared_folder
 
 
@@ -117,6 +118,25 @@ def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
             F.sum("value").alias("value"), F.sum("before").alias("before")).checkpoint()
 
 
+def link_suggestions(vertices: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    """For every vertex, the ``k`` others it has no link to that most of the vertices it links to do link to.
+
+    Returns ``id``, ``rank``, ``suggested_id`` and ``common``, the number of vertices in between; these need not be in
+    ``vertices``. Ties go to the lower id. Parallel edges count once and self-loops not at all. Chains of two links are
+    counted where they are built, so only one row per pair of ends is shuffled from each task.
+    """
+    known = vertices.select("id").distinct()
+    links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    start = links.join(known.withColumnRenamed("id", "src"), "src", "left_semi").select(F.col("src").alias("id"), F.col("dst").alias("via"))
+    end = links.join(known.withColumnRenamed("id", "dst"), "dst", "left_semi").select(
+        F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    common = start.join(end, "via").filter(F.col("id") != F.col("suggested_id")).groupBy("id", "suggested_id").agg(
+        F.count(F.lit(1)).alias("common"))
+    new = common.join(links.toDF("id", "suggested_id"), ["id", "suggested_id"], "left_anti")
+    return top_k_per_group(new, ["id"], [F.col("common").desc(), F.col("suggested_id")], k).select(
+        "id", "rank", "suggested_id", "common")
+
+
 def contact_triangles(edges: DataFrame) -> DataFrame:
     """``id``, ``contacts`` and ``triangles`` of every vertex joined to another one by an edge in either direction.
 

@@ -15,6 +15,7 @@ from tallyho.operators.graph import (
     contact_triangles,
     edge_triplets,
     influence,
+    link_suggestions,
     walk_depth,
 )
 from tallyho.sources.graph_lines import DEFAULT_NICKNAME, id_column
@@ -72,10 +73,8 @@ def depth_table(users: DataFrame, follows: DataFrame, rounds: int) -> DataFrame:
 
 
 def display_nickname(name_col: str = "name", nickname_col: str = "nickname") -> Column:
-    """The nickname for display: the default when an account's nickname is null or empty."""
-    return F.when(F.col(name_col).isNull(), F.lit(None).cast("string")).when(
-        F.coalesce(F.col(nickname_col), F.lit("")) == "", F.lit(DEFAULT_NICKNAME)
-    ).otherwise(F.col(nickname_col))
+    """The nickname for display: the default for an account without one, null for an id without an account."""
+    return F.when(F.col(name_col).isNotNull(), F.coalesce(nickname_col, F.lit(DEFAULT_NICKNAME)))
 
 
 def follower_report(users: DataFrame, follows: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -147,3 +146,11 @@ def follower_circles(spark: SparkSession, folder: str) -> DataFrame:
         "id", "name", F.coalesce("contacts", none).alias("contacts"), F.coalesce("triangles", none).alias("triangles"))
     pairs = F.col("contacts") * (F.col("contacts") - 1) / 2
     return counted.withColumn("clustering", F.when(F.col("contacts") > 1, F.try_divide("triangles", pairs)))
+
+
+def follow_suggestions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten accounts for every account to follow: those that most of the accounts it follows already follow."""
+    users, follows = load_users(spark, folder), load_follows(spark, folder)
+    names = vertices_of(users, follows).select(F.col("id").alias("suggested_id"), F.col("name").alias("suggested_name"))
+    return link_suggestions(users, follows).join(names, "suggested_id").select(
+        "id", "rank", "suggested_id", "suggested_name", "common")

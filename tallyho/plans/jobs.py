@@ -23,6 +23,7 @@ from tallyho.operators.stats import box_stats, flag_outliers, histogram_quantile
 from tallyho.plans import bikes, followers, football, matches
 from tallyho.session import run_folder
 from tallyho.sources.delimited import MATCH_SCHEMA, read_csv_declared, read_season_file
+from tallyho.sources.graph_lines import DEFAULT_NICKNAME, parse_follow_lines, parse_user_lines
 from tallyho.sources.tables import read_table
 from tallyho.sources.trip_lines import TIMESTAMPS, TRIP_COLUMNS, parse_trip_lines, with_fields
 
@@ -136,15 +137,20 @@ def bike_station_graph(spark: SparkSession, lines: DataFrame, output_dir: str,
     }, output_dir)["station_degrees"]
 
 
-def follower_graph(spark: SparkSession, users: DataFrame, follows: DataFrame, output_dir: str,
+def follower_graph(spark: SparkSession, user_lines: DataFrame, follow_lines: DataFrame, output_dir: str,
                    rounds: int = followers.ROUNDS, names: tuple[str, ...] = followers.NAMED_ACCOUNTS) -> DataFrame:
-    """Per-account report (display fields, accounts followed, walk depth) and the named neighbourhoods.
+    """Account and follow lines to a per-account report and the named neighbourhoods.
 
-    Ids must be integers; any other id fails the job.
+    The report holds display fields, accounts followed and walk depth. Of several lines for an account, the one with the least
+    name counts, and one without a nickname before others. A line whose id is not an integer fails the job.
     """
-    report = followers.follower_report(users, follows, rounds)
-    _publish(followers.followers_of(users, follows, names), output_dir, "followers_of_named")
-    return _publish(report, output_dir, "accounts")
+    parsed = parse_user_lines(user_lines)
+    users = _publish(parsed.withColumn("nickname", F.nullif("nickname", F.lit(DEFAULT_NICKNAME))), output_dir, "users")
+    follows = _publish(parse_follow_lines(follow_lines), output_dir, "follows")
+    return _publish_all({
+        "followers_of_named": followers.followers_of(users, follows, names),
+        "accounts": followers.follower_report(users, follows, rounds),
+    }, output_dir)["accounts"]
 
 
 def quarantine_matches(spark: SparkSession, rows: DataFrame, output_dir: str) -> DataFrame:
@@ -233,12 +239,6 @@ def bike_station_graph_job(spark: SparkSession, folder: str) -> DataFrame:
     return bike_station_graph(spark, read_table(spark, folder, "trip_lines"), run_folder(spark, "station-graph"))
 
 
-def follower_graph_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The follower graph job over the account and follow tables; outputs go to a new run folder."""
-    return follower_graph(spark, followers.load_users(spark, folder), followers.load_follows(spark, folder),
-                          run_folder(spark, "follower-graph"))
-
-
 def trip_archive_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of raw trip lines as one clean trip table; outputs go to a new run folder."""
     return load_trip_archive(spark, read_table(spark, folder, "trip_lines"), run_folder(spark, "trip-archive"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.scoring import MATCH_SCORE_SQL_BODY, match_score
+from tallyho.functions.timecols import utc_day
 from tallyho.operators.aggregates import (
     approx_distinct_count,
     at_least,
@@ -330,46 +331,72 @@ def teammate_synergy_job(spark: SparkSession, folder: str) -> DataFrame:
     return teammate_pairs(load_matches(spark, folder))
 
 
-GUEST_SLOT_ORDER = ["date", "player_kills", "player_assists", "player_dbno", "player_dmg", "player_dist_ride",
-                    "player_dist_walk", "player_survive_time", "team_placement"]
-
-
 def canonical_name(name: str = "player_name"):
     """A player's account key: the name lower-cased, trimmed and with inner runs of spaces collapsed."""
     return F.lower(F.trim(F.regexp_replace(F.col(name), r"\s+", " ")))
 
 
-def resolve_identities(matches_df: DataFrame) -> DataFrame:
-    """Every match row with the account it belongs to and the rule that decided it.
+def load_guest_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The device log: one row per match that a device played without a name of its own."""
+    return read_table(spark, folder, "guest_sessions")
+
+
+def with_accounts(matches_df: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every match row with the ``account`` that it belongs to and the ``rule`` that decided it.
 
     Names that differ only in case or spacing share one account (rule ``case_space``; ``exact`` when the
-    delivered name already is the account key). The shared guest placeholder is split: within one team of
-    one match, each distinct guest row is its own account ``guest:<match>:<team>:<slot>`` (identical copies
-    share a slot). Rows without a name get no account. Guest slots are numbered inside a (match, team)
-    group, which holds at most a team's rows, so no large group is ever sorted in one task.
+    delivered name already is the account key). Rows with the shared guest name or none belong to the device that
+    played them (``guest_device``), so a guest keeps one account across matches. The device log tells it by match, team and
+    survival time. Where these tie, rows and devices are paired one to one in order, and exact repeats of a row share a
+    device. A row that no session is left for gets no account (``no_session``).
     """
-    key = canonical_name()
-    rows = matches_df.withColumn("_key", key)
-    guests = rows.filter(F.col("_key") == GUEST_NAME)
-    others = rows.filter(F.col("_key").isNull() | (F.col("_key") != GUEST_NAME))
-    slot = F.dense_rank().over(Window.partitionBy("match_id", "team_id").orderBy(*GUEST_SLOT_ORDER))
-    guests = guests.withColumn(
-        "account", F.concat_ws(":", F.lit("guest"), F.col("match_id"), F.col("team_id").cast("string"),
-                               slot.cast("string"))
-    ).withColumn("rule", F.lit("guest_split"))
-    others = others.withColumn("account", F.col("_key")).withColumn(
-        "rule",
-        F.when(F.col("player_name").isNull(), F.lit("no_name"))
-        .when(F.col("player_name") == F.col("_key"), F.lit("exact"))
-        .otherwise(F.lit("case_space")),
-    )
-    cols = ["match_id", "team_id", "player_name", "account", "rule"]
-    return others.select(*cols).unionByName(guests.select(*cols))
+    rows = matches_df.withColumn("_key", canonical_name())
+    nameless = F.col("_key").isNull() | (F.col("_key") == GUEST_NAME)
+    place = ["match_id", "team_id", "player_survive_time"]
+    slots = Window.partitionBy(*place)
+    devices = sessions.select("match_id", "team_id", F.col("survive_time").alias("player_survive_time"), "device_id").distinct()
+    devices = devices.withColumn("_slot", F.row_number().over(slots.orderBy("device_id")))
+    others = sorted(set(matches_df.columns) - set(place))
+    guests = rows.filter(nameless).withColumn("_slot", F.dense_rank().over(slots.orderBy(*others))).join(
+        devices, [*place, "_slot"], "left")
+    guests = guests.withColumns({
+        "account": F.concat(F.lit("device:"), F.col("device_id").cast("string")),
+        "rule": F.when(F.col("device_id").isNull(), F.lit("no_session")).otherwise(F.lit("guest_device"))})
+    named = rows.filter(~nameless).withColumns({
+        "account": F.col("_key"),
+        "rule": F.when(F.col("player_name") == F.col("_key"), F.lit("exact")).otherwise(F.lit("case_space"))})
+    columns = [*matches_df.columns, "account", "rule"]
+    return named.select(*columns).unionByName(guests.select(*columns))
 
 
 def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Each match row's resolved account: case and spacing variants merged, guest rows split per team slot."""
-    return resolve_identities(load_matches(spark, folder))
+    """Each match row's account: spelling variants of a name merged, guests told apart by their devices."""
+    return with_accounts(load_matches(spark, folder), load_guest_sessions(spark, folder)).select(
+        "match_id", "team_id", "player_name", "account", "rule")
+
+
+def weekly_retention(accounts: DataFrame) -> DataFrame:
+    """How many of each week's new accounts play again in the weeks after, from ``account`` and ``date`` of each game.
+
+    Weeks start on Monday, UTC. There is a row for every week up to the last one in which anybody plays, also if
+    nobody of the cohort does. Games are reduced to one row per account and week first.
+    """
+    weeks = accounts.filter("account is not null and date is not null").select(
+        "account", F.trunc(utc_day("date"), "week").alias("week")).distinct()
+    first = weeks.groupBy("account").agg(F.min("week").alias("cohort"))
+    active = weeks.join(first, "account").groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active"))
+    # From here on there is one row per pair of weeks at most.
+    last = F.max("week").over(Window.partitionBy(F.lit(0)))
+    cohorts = active.withColumn("last", last).filter("cohort = week").select(
+        "cohort", F.col("active").alias("players"), F.explode(F.sequence("cohort", "last", F.expr("interval 7 days"))).alias("week"))
+    came = F.coalesce("active", F.lit(0).cast("bigint"))
+    return cohorts.join(active, ["cohort", "week"], "left").select(
+        "cohort", "week", "players", came.alias("active"), (came / F.col("players")).alias("retention"))
+
+
+def player_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many players come back in the weeks after their first match, for each week's newcomers."""
+    return weekly_retention(with_accounts(load_matches(spark, folder), load_guest_sessions(spark, folder)))
 
 
 def kill_count_outliers(spark: SparkSession, folder: str) -> DataFrame:

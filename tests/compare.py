@@ -7,7 +7,8 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["match_stats", "player_season_stats", "bike_trips", "trip_lines", "social_users", "social_follows"]
+TABLES = ["match_stats", "player_season_stats", "bike_trips", "trip_lines", "social_users", "social_follows",
+          "guest_sessions"]
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:

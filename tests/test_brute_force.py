@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -51,28 +52,25 @@ def test_quoted_parse_matches_python_csv(spark, data_dir, folder_name):
 def test_identity_resolution_matches_python(spark, data_dir):
     folder = f"{data_dir}/odd"
     rows = pq.read_table(f"{folder}/match_stats.parquet").to_pylist()
-    order = ["date", "player_kills", "player_assists", "player_dbno", "player_dmg", "player_dist_ride",
-             "player_dist_walk", "player_survive_time", "team_placement"]
-    guests = {}
-    expected = []
+    place = ["match_id", "team_id", "player_survive_time"]
+    others = sorted(set(rows[0]) - set(place))
+    key = lambda r: None if r["player_name"] is None else " ".join(r["player_name"].split()).lower()
+    content = lambda r: tuple((r[c] is not None, r[c]) for c in others)
+    guests, devices = defaultdict(set), defaultdict(set)
     for r in rows:
-        name = r["player_name"]
-        key = None if name is None else " ".join(name.split()).lower()
-        if key == "guest_player":
-            guests.setdefault((r["match_id"], r["team_id"]), set()).add(
-                tuple((v is not None, v) for v in (r[c] for c in order)))
-        expected.append((r, key))
-    slots = {g: {v: i + 1 for i, v in enumerate(sorted(vals))} for g, vals in guests.items()}
+        if key(r) in (None, "guest_player"):
+            guests[tuple(r[c] for c in place)].add(content(r))
+    for s in pq.read_table(f"{folder}/guest_sessions.parquet").to_pylist():
+        devices[s["match_id"], s["team_id"], s["survive_time"]].add(s["device_id"])
+    owner = {(spot, row): device for spot, held in guests.items() for row, device in zip(sorted(held), sorted(devices[spot]))}
     want = []
-    for r, key in expected:
-        if key == "guest_player":
-            slot = slots[(r["match_id"], r["team_id"])][tuple((v is not None, v) for v in (r[c] for c in order))]
-            want.append((r["match_id"], r["team_id"], r["player_name"], f"guest:{r['match_id']}:{r['team_id']}:{slot}",
-                         "guest_split"))
-        elif key is None:
-            want.append((r["match_id"], r["team_id"], None, None, "no_name"))
+    for r in rows:
+        if key(r) in (None, "guest_player"):
+            device = owner.get((tuple(r[c] for c in place), content(r)))
+            found = (None, "no_session") if device is None else (f"device:{device}", "guest_device")
         else:
-            want.append((r["match_id"], r["team_id"], r["player_name"], key,
-                         "exact" if key == r["player_name"] else "case_space"))
+            found = key(r), "exact" if key(r) == r["player_name"] else "case_space"
+        want.append((r["match_id"], r["team_id"], r["player_name"], *found))
     got = [tuple(x) for x in matches.player_identity_resolution(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert sum(w[4] == "guest_device" for w in want) > 5 * sum(w[4] == "no_session" for w in want)

@@ -7,35 +7,35 @@ from tallyho.plans import bikes, matches
 UTC = dt.timezone.utc
 
 
-def test_names_merge_by_case_and_spacing_and_guests_split_per_team(spark):
+def test_names_merge_and_guests_keep_one_account_across_matches(spark):
     t = dt.datetime(2018, 1, 1, tzinfo=UTC)
-    cols = ("match_id string, team_id int, player_name string, date timestamp, player_kills int, "
-            "player_assists int, player_dbno int, player_dmg int, player_dist_ride double, "
-            "player_dist_walk double, player_survive_time double, team_placement int")
+    cols = "match_id string, team_id int, player_name string, date timestamp, player_kills int, player_survive_time double"
     rows = [
-        ("m1", 1, "Bob", t, 1, 0, 0, 10, 0.0, 1.0, 5.0, 1),
-        ("m1", 2, " bob  ", t, 0, 0, 0, 10, 0.0, 1.0, 5.0, 2),
-        ("m2", 1, "bob", t, 0, 0, 0, 10, 0.0, 1.0, 5.0, 1),
-        ("m1", 3, "guest_player", t, 0, 0, 0, 10, 0.0, 1.0, 5.0, 3),
-        ("m1", 3, "guest_player", t, 2, 0, 0, 50, 0.0, 1.0, 9.0, 3),
-        ("m1", 3, "guest_player", t, 2, 0, 0, 50, 0.0, 1.0, 9.0, 3),
-        ("m1", 4, "Guest_Player", t, 0, 0, 0, 10, 0.0, 1.0, 5.0, 4),
-        ("m1", 5, None, t, 0, 0, 0, 10, 0.0, 1.0, 5.0, 5),
+        ("m1", 1, "Bob", t, 1, 5.0), ("m1", 2, " bob  ", t, 0, 5.0), ("m2", 1, "bob", t, 0, 5.0),
+        ("m1", 3, "guest_player", t, 0, 5.0), ("m2", 3, "guest_player", t, 7, 6.0),  # one device in two matches
+        ("m1", 4, "guest_player", t, 1, 9.0), ("m1", 4, "guest_player", t, 2, 9.0), ("m1", 4, "guest_player", t, 2, 9.0),
+        ("m1", 5, None, t, 0, 5.0), ("m1", 6, "guest_player", t, 0, 5.0), ("m1", 7, None, t, 0, 5.0),
     ]
-    got = sorted((r.team_id, r.match_id, r.player_name, r.account, r.rule)
-                 for r in matches.resolve_identities(spark.createDataFrame(rows, cols)).collect())
-    assert got == sorted([
-        (1, "m1", "Bob", "bob", "case_space"),
-        (2, "m1", " bob  ", "bob", "case_space"),
-        (1, "m2", "bob", "bob", "exact"),
-        (3, "m1", "guest_player", "guest:m1:3:1", "guest_split"),
-        (3, "m1", "guest_player", "guest:m1:3:2", "guest_split"),
-        (3, "m1", "guest_player", "guest:m1:3:2", "guest_split"),
-        (4, "m1", "Guest_Player", "guest:m1:4:1", "guest_split"),
-        (5, "m1", None, None, "no_name"),
+    log = [(20, "m1", 3, 5.0), (20, "m2", 3, 6.0), (20, "m2", 3, 6.0), (31, "m1", 4, 9.0), (30, "m1", 4, 9.0), (40, "m1", 5, 5.0)]
+    sessions = spark.createDataFrame(log, "device_id bigint, match_id string, team_id int, survive_time double")
+    found = matches.with_accounts(spark.createDataFrame(rows, cols), sessions)
+    assert sorted((r.match_id, r.team_id, r.player_kills, str(r.account), r.rule) for r in found.collect()) == sorted([
+        ("m1", 1, 1, "bob", "case_space"), ("m1", 2, 0, "bob", "case_space"), ("m2", 1, 0, "bob", "exact"),
+        ("m1", 3, 0, "device:20", "guest_device"), ("m2", 3, 7, "device:20", "guest_device"),
+        ("m1", 4, 1, "device:30", "guest_device"), ("m1", 4, 2, "device:31", "guest_device"), ("m1", 4, 2, "device:31", "guest_device"),
+        ("m1", 5, 0, "device:40", "guest_device"), ("m1", 6, 0, "None", "no_session"), ("m1", 7, 0, "None", "no_session"),
     ])
 
 
+def test_retention_lists_weeks_without_a_return(spark):
+    days = [("a", 3), ("a", 3), ("b", 4), ("a", 18), ("c", 10), (None, 30), ("c", 24)]  # days of December 2017; the 4th is a Monday
+    rows = [(account, dt.datetime(2017, 12, day, 23, 30, tzinfo=UTC)) for account, day in days]
+    found = matches.weekly_retention(spark.createDataFrame(rows, "account string, date timestamp"))
+    assert sorted((r.cohort.day, r.week.day, r.players, r.active, r.retention) for r in found.collect()) == [
+        (4, 4, 2, 2, 1.0), (4, 11, 2, 0, 0.0), (4, 18, 2, 1, 0.5), (27, 4, 1, 0, 0.0), (27, 11, 1, 0, 0.0),
+        (27, 18, 1, 1, 1.0), (27, 27, 1, 1, 1.0)]
+
+
 def test_station_variants_map_to_physical_stations(spark):
     t = dt.datetime(2021, 12, 1, tzinfo=UTC)
     cols = ("ride_id string, rideable_type string, started_at timestamp, ended_at timestamp, "
