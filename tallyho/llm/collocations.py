@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.scratch import stored, text_or_empty
+from tallyho.operators.joins import broadcast_if_small
 from tallyho.operators.ranking import rank_all, top_k_per_group
 
-AT_ONCE = 16_000_000  # bytes of text in a chunk, unless one text alone is longer
+CHUNK, AT_ONCE = 8_000_000, 2_000_000  # bytes of text in a chunk and in one step, unless one text alone is longer
+TASK_BYTES = 4_000_000
 # Where tiles begin, in either direction: 16 tiles of 2048 numbers, then 16 of twice that side, and so on.
-_SIDES = np.repeat(2048 * 2 ** np.arange(17, dtype=np.int64), 16)
+_SIDES = np.repeat(2048 * 2 ** np.arange(16, dtype=np.int64), 16)
 _STARTS = np.cumsum(_SIDES) - _SIDES
 DENSE = 2**23
 
@@ -43,25 +45,32 @@ def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.dictionary.filter(pa.array(~ends)), number[words.indices.to_numpy()].astype(np.int32)
 
 
+def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    at = 0
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield texts.slice(at, stop - at)
+        at = stop
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk, with its language, its distinct words, how often they occur, and the words in order."""
     chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
-        if not len(batch):
-            continue
         for lang in pc.unique(batch.column("lang")):
-            texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
-            ends = np.cumsum(pc.binary_length(texts).to_numpy())
-            at = 0
-            while at < len(texts):
-                stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + AT_ONCE, "right")))
-                words, units = piece_words(texts.slice(at, stop - at))
-                counts = np.bincount(units[units >= 0], minlength=len(words))
+            for texts in _slices(batch.column("text").filter(pc.equal(batch.column("lang"), lang)), CHUNK):
+                words, units = zip(*map(piece_words, _slices(texts, AT_ONCE)))
+                merged = pa.concat_arrays(words).dictionary_encode()
+                number, first = merged.indices.to_numpy(), np.cumsum([0, *map(len, words)])
+                units = np.concatenate([np.append(number[at:at + len(w)], np.int32(-1))[u] for at, w, u in zip(first, words, units)])
+                counts = np.bincount(units[units >= 0], minlength=len(merged.dictionary))
+                ends = pa.array([0, len(counts)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk]), pa.array([lang.as_py()]), pa.array([words.to_pylist()], pa.list_(pa.string())),
-                     pa.array([counts], pa.list_(pa.int64())), pa.array([units.tobytes()], pa.binary())],
+                    [pa.array([chunk]), pa.array([lang.as_py()]), pa.ListArray.from_arrays(ends, merged.dictionary),
+                     pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())), pa.array([units.tobytes()], pa.binary())],
                     names=["chunk", "lang", "words", "counts", "units"])
-                chunk, at = chunk + 1, stop
+                chunk += 1
 
 
 def add_up(cells: np.ndarray, counts: np.ndarray | None, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +108,15 @@ def _numbers(value: bytes) -> np.ndarray:
     return np.frombuffer(value, np.int64)
 
 
+def _cells(value: bytes) -> np.ndarray:
+    """Rising cells, kept as steps from one to the next: these are small and compress well."""
+    return np.cumsum(_numbers(value))
+
+
+def _steps(arrays: list[np.ndarray]) -> pa.Array:
+    return _binary([np.diff(a, prepend=0) for a in arrays])
+
+
 def _binary(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.astype(np.int64).tobytes() for a in arrays], pa.binary())
 
@@ -107,15 +125,19 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk and tile: the cells of neighbouring units and how often they occur."""
     for batch in batches:
         for chunk, units in zip(batch.column("chunk").to_pylist(), batch.column("units")):
-            units = np.frombuffer(units.as_py(), np.int32).astype(np.int64)
-            both = np.flatnonzero((units[:-1] >= 0) & (units[1:] >= 0))
-            tiles, cells = tiles_of(units[both], units[both + 1])
-            order = np.argsort(tiles.astype(np.int32), kind="stable")
+            units = np.frombuffer(units.as_py(), np.int32)
+            both = (units[:-1] >= 0) & (units[1:] >= 0)
+            first, second = units[:-1][both], units[1:][both]
+            tiles, cells = np.empty(len(first), np.uint16), np.empty(len(first), np.int64)
+            for some in range(0, len(first), 2**18):
+                some = slice(some, some + 2**18)
+                tiles[some], cells[some] = tiles_of(first[some].astype(np.int64), second[some].astype(np.int64))
+            order = np.argsort(tiles, kind="stable")
             tiles, cells = tiles[order], cells[order]
             used, starts = np.unique(tiles, return_index=True)
-            found = [add_up(some, None, _tile_size(tile)) for tile, some in zip(used, np.split(cells, starts[1:]))]
+            found = [add_up(some, None, _tile_size(int(tile))) for tile, some in zip(used, np.split(cells, starts[1:]))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.array(np.full(len(used), chunk)), _binary([f[0] for f in found][:len(used)]),
+                [pa.array(used, pa.int32()), pa.array(np.full(len(used), chunk)), _steps([f[0] for f in found][:len(used)]),
                  _binary([f[1] for f in found][:len(used)])], names=["tile", "chunk", "cells", "counts"])
 
 
@@ -130,7 +152,7 @@ def _merge(least: int):
         def result() -> pa.RecordBatch:
             cells, counts = total()
             kept = counts >= least
-            return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), _binary([cells[kept]]), _binary([counts[kept]])],
+            return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), _steps([cells[kept]]), _binary([counts[kept]])],
                                               names=["tile", "cells", "counts"])
 
         for batch in batches:
@@ -139,7 +161,7 @@ def _merge(least: int):
                     yield result()
                     waiting = []
                 now = tile
-                waiting.append((_numbers(cells.as_py()), _numbers(counts.as_py())))
+                waiting.append((_cells(cells.as_py()), _numbers(counts.as_py())))
                 if len(waiting) > 1 and sum(len(w[0]) for w in waiting[1:]) > max(2**21, len(waiting[0][0])):
                     waiting = [total()]
         if waiting:
@@ -150,7 +172,7 @@ def _merge(least: int):
 def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile, cells, counts in zip(*(batch.column(c).to_pylist() for c in ("tile", "cells", "counts"))):
-            yield pa.RecordBatch.from_arrays([*(pa.array(p, pa.int32()) for p in pairs_of(tile, _numbers(cells))),
+            yield pa.RecordBatch.from_arrays([*(pa.array(p, pa.int32()) for p in pairs_of(tile, _cells(cells))),
                                               pa.array(_numbers(counts))], names=["first", "second", "n"])
 
 
@@ -176,7 +198,7 @@ def _number_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if known is None:
                 order = np.argsort(np.array(cells, np.int64))
                 known = np.array(cells, np.int64)[order], np.array(ids, np.int64)[order]
-            _, ours, theirs = np.intersect1d(_numbers(held), known[0], assume_unique=True, return_indices=True)
+            _, ours, theirs = np.intersect1d(_cells(held), known[0], assume_unique=True, return_indices=True)
             if len(theirs):
                 first, second = pairs_of(tile, known[0][theirs])
                 new.append((chunk, (first << 32) + second, known[1][theirs]))
@@ -196,21 +218,25 @@ def _renumber(pairs: bool):
                     keys.append(_numbers(key.as_py()))
                     ids.append(_numbers(number.as_py()))
                     continue
-                old = np.frombuffer(units.as_py(), np.int32).astype(np.int64)
-                if pairs:
-                    old = np.where((old[:-1] >= 0) & (old[1:] >= 0), (old[:-1] << 32) + old[1:], -1)
+                old = np.frombuffer(units.as_py(), np.int32)
                 known, order = np.unique(np.concatenate(keys), return_index=True)
-                new = np.full(len(old), -1, np.int32)
-                if len(known):
-                    spot = np.minimum(np.searchsorted(known, old), len(known) - 1)
-                    new = np.where(known[spot] == old, np.concatenate(ids)[order][spot], -1).astype(np.int32)
+                numbers = np.concatenate(ids)[order].astype(np.int32)
+                new = np.full(max(0, len(old) - pairs), -1, np.int32)
+                for at in range(0, len(new) if len(known) else 0, 2**18):
+                    some = old[at:at + 2**18 + pairs].astype(np.int64)
+                    if pairs:
+                        some = np.where((some[:-1] >= 0) & (some[1:] >= 0), (some[:-1] << 32) + some[1:], -1)
+                    spot = np.minimum(np.searchsorted(known, some), len(known) - 1)
+                    new[at:at + 2**18] = np.where(known[spot] == some, numbers[spot], -1)
                 yield pa.RecordBatch.from_arrays([pa.array([now]), pa.array([new.tobytes()], pa.binary())], names=["chunk", "units"])
     return run
 
 
 def _with_numbers(units: DataFrame, numbers: DataFrame, pairs: bool) -> DataFrame:
+    """The chunks in new numbers, dealt over so many partitions that one holds few megabytes of them."""
+    size = units.agg(F.sum(F.octet_length("units"))).first()[0] or 0
     rows = numbers.unionByName(units.select("chunk", "units"), allowMissingColumns=True)
-    return stored(rows.repartition("chunk").sortWithinPartitions("chunk", F.col("units").isNotNull()).mapInArrow(
+    return stored(rows.repartition(size // TASK_BYTES + 1, "chunk").sortWithinPartitions("chunk", F.col("units").isNotNull()).mapInArrow(
         _renumber(pairs), "chunk long, units binary"), "units")
 
 
@@ -244,7 +270,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     grams = _numbered(counts.where(F.col("n") >= least).withColumn("last", F.col("phrase")))
     totals = chunks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n).alias("words")).groupBy(
         "lang").agg(F.sum("words").alias("words"))
-    numbers = words.join(grams.select("lang", "phrase", "id"), ["lang", "phrase"]).select("chunk", "at", "id").mapInArrow(
+    known, _ = broadcast_if_small(grams.select("lang", "phrase", "id"))
+    numbers = words.join(known, ["lang", "phrase"]).select("chunk", "at", "id").mapInArrow(
         _pack_words, "chunk long, keys binary, ids binary")
     units = _with_numbers(chunks, numbers, False)
     found = [grams.select("lang", "phrase", F.lit(1).alias("size"), "n")]
