@@ -77,9 +77,13 @@ def display_nickname(name_col: str = "name", nickname_col: str = "nickname") ->
     return F.when(F.col(name_col).isNotNull(), F.coalesce(nickname_col, F.lit(DEFAULT_NICKNAME)))
 
 
-def follower_report(users: DataFrame, follows: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Per account: display name and nickname, number of accounts it follows and walk depth."""
-    users = users.select(id_column(users, "id").alias("id"), "name", "nickname")
+def follower_report(users: DataFrame, follows: DataFrame, rounds: int = ROUNDS, blank_is_missing: bool = True) -> DataFrame:
+    """Per account: display name and nickname, number of accounts it follows and walk depth.
+
+    An empty nickname counts as none, unless ``blank_is_missing`` is false.
+    """
+    nickname = F.nullif("nickname", F.lit("")) if blank_is_missing else F.col("nickname")
+    users = users.select(id_column(users, "id").alias("id"), "name", nickname.alias("nickname"))
     follows = follows.select(id_column(follows, "src").alias("src"), id_column(follows, "dst").alias("dst"))
     depths = depth_table(users, follows, rounds)
     out_deg = out_degree_messages(follows)

@@ -149,7 +149,7 @@ def follower_graph(spark: SparkSession, user_lines: DataFrame, follow_lines: Dat
     follows = _publish(parse_follow_lines(follow_lines), output_dir, "follows")
     return _publish_all({
         "followers_of_named": followers.followers_of(users, follows, names),
-        "accounts": followers.follower_report(users, follows, rounds),
+        "accounts": followers.follower_report(users, follows, rounds, blank_is_missing=False),
     }, output_dir)["accounts"]
 
 
