@@ -54,3 +54,19 @@ def test_rules_and_aliases(spark):
         9: ("c.org", "/1", None, "block"), 10: ("d.org", "/1", None, "block"), 11: ("a.net", "/es/2", "net/es/", "block"),
         12: ("f.org", "/", None, "allow"), 13: ("b.org", "/1", None, "block")}
     assert url_verdicts(pages.limit(0), RULES).count() == 0
+
+
+def test_links_resolve_and_query_strings_stay_apart(spark):
+    canonical = '<link rel=canonical href="{}">'.format
+    rows = [
+        (1, "http://a.org/view?t=1", canonical("http://x.net/es/unseen")), (2, "http://a.org/view?t=2", None),
+        (3, "https://a.org/view?utm_source=x&t=1#top", None), (4, "http://b.org/dir/page", canonical("../bad?a=1&amp;b=2")),
+        (5, "http://b.org/bad?a=1&b=2", canonical("//y.net/es/")), (6, "http://b.org/bad?a=1", None),
+        (7, "http://c.org/d/e", canonical("f")), (8, "http://c.org/d/f", canonical("http://x.net/es/unseen")),
+        (9, "http://c.org/f", canonical("mailto:x")), (10, "http://d.org/p", canonical("?q=1")),
+        (11, "http://d.org/p?q=1", canonical("http://x.net/es/other")), (12, "http://e.org/", canonical("http://fine.com/")),
+        (12, "http://e.org/", canonical("http://fine.com/"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = url_verdicts(pages, RULES).collect()
+    assert len(got) == len(rows)
+    assert {r.page_id for r in got if r.verdict == "block"} == {1, 3, 4, 5, 7, 8, 10, 11}
