@@ -16,6 +16,17 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{margin:0}}</style
      "A first long paragraph of text.\nAnd a second one."),
     ("<article><ul><li>x<li>y</ul><pre> z </pre><!-- no --></article>", "x\ny\nz"),
     ("<article></article>", ""),
+    ("<div class='layout with-sidebar'><article><p>One.</p><p>Two.</p></article><div class=sidebar>Ads</div></div>", "One.\nTwo."),
+    ("<div class='layout with-sidebar'><div><p>A first paragraph, longer than any notice.</p><p>A second one.</p></div>"
+     "<div class=sidebar>Ads</div></div>", "A first paragraph, longer than any notice.\nA second one."),
+    ("<form action=/><div><h1>Title</h1><p>A long first paragraph.</p><p>A second one.</p></div><input></form>",
+     "Title\nA long first paragraph.\nA second one."),
+    ("<article><p class='market share'>Its share rose.</p><p class=ad>Buy!</p><p>Then it fell.</p></article>",
+     "Its share rose.\nThen it fell."),
+    ("<main><h1>Title</h1><article><p>Some text.</p><ul><li><a href=/s>A source</a></ul></article>"
+     "<ul><li><a href=/1>Another story</a><li><a href=/2>One more story</a></ul></main>", "Title\nSome text.\nA source"),
+    ("<article><p>Text.</p><article class='comment odd'><p>A reader's view.</p></article></article>", "Text."),
+    ("<article><p>Text.</p><div class=related><article><h1>Other</h1></article></div></article>", "Text."),
 ])
 def test_main_text(body, text):
     assert main_text(PAGE.format(body=body)) == text
