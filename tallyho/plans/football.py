@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.scoring import weighted_terms
+from tallyho.operators.neighbours import nearest_others
 from tallyho.operators.ranking import rank_all, top_k, top_k_per_group
 from tallyho.operators.stats import additive_fit, approx_quartiles, box_stats, flag_outliers, linear_fit, with_fitted
 from tallyho.sources.tables import read_table
@@ -61,6 +62,20 @@ def best_forwards(players: DataFrame, k: int = TOP_K, minimum_minutes: int = TOP
     return top_k(with_performance(forwards(players, minimum_minutes)), performance_order(), k)
 
 
+def playing_profiles(players: DataFrame) -> DataFrame:
+    """Position of every complete forward row by goals, penalties and assists per 90 minutes and shots on target.
+
+    Each number is standardised over all of them. ``owner`` is the person: rows with equal name and birth year share it.
+    """
+    per_game = lambda c: F.col(c) * 90.0 / F.col("minutes_played")
+    parts = {"goals": per_game("goals"), "sot_pct": F.col("sot_pct"), "sho_pk": per_game("sho_pk"), "assists": per_game("assists")}
+    rows = forwards(players).dropna(subset=list(parts))
+    means = rows.agg(*[F.avg(v).alias(c) for c, v in parts.items()], *[F.stddev_pop(v).alias(f"{c}_spread") for c, v in parts.items()]).first()
+    scaled = [(v - means[c]) / means[f"{c}_spread"] if means[f"{c}_spread"] else F.lit(0.0) for c, v in parts.items()]
+    return rows.select(F.col("rk").alias("id"), F.xxhash64(F.struct("player", F.col("born").isNull(), "born")).alias("owner"),
+                       F.array(*scaled).alias("at"))
+
+
 def league_box(players: DataFrame) -> DataFrame:
     """Box-plot statistics of forward performance per league."""
     return box_stats(with_performance(forwards(players)), "comp", "performance")
@@ -166,3 +181,13 @@ def approx_league_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of forward performance per league, from mergeable sketches."""
     values = with_performance(forwards(load_seasons(spark, folder)))
     return approx_quartiles(values, "comp", "performance")
+
+
+def forward_replacements_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For every forward the five whose way of playing is most alike, in any league: candidates to replace them."""
+    players = load_seasons(spark, folder)
+    found = nearest_others(playing_profiles(players), k)
+    others = players.select(F.col("rk").alias("similar_rk"), F.col("player").alias("similar_player"), "squad", "comp")
+    return found.withColumnsRenamed({"id": "rk", "other_id": "similar_rk"}).join(others, "similar_rk").join(
+        players.select("rk", "player"), "rk").select(
+        "rk", "player", "rank", "similar_rk", "similar_player", "squad", "comp", "distance")

@@ -7,6 +7,7 @@ was published and no lineage reaches the input.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyho.functions.hashing import string_hash_id
 from tallyho.operators import stations as st
 from tallyho.operators.aggregates import exact_distinct_count
+from tallyho.operators.forecast import weekly_counts, weekly_forecast
 from tallyho.operators.graph import quickest_paths
 from tallyho.operators.ranking import top_k
 from tallyho.operators.stats import box_stats, flag_outliers, histogram_quantiles, linear_fit, with_fitted
@@ -30,6 +32,7 @@ from tallyho.sources.trip_lines import TIMESTAMPS, TRIP_COLUMNS, parse_trip_line
 LINE_ORDER = ["source_file", "line_no"]
 REPORT_COLUMNS = ["player_name", "team_placement", "player_kills", "player_assists", "player_dmg"]
 PUBLISH_THREADS = 4
+FORECAST_FROM = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
 ARCHIVE_TIMESTAMPS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss.SSS")
 LINE_ENDS = {
     "start": ("start_station", "start_lat", "start_lng"),
@@ -247,3 +250,24 @@ def trip_archive_load_job(spark: SparkSession, folder: str) -> DataFrame:
 def station_travel_times_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quickest ways from the busiest terminal to every other station; outputs go to a new run folder."""
     return station_travel_times(spark, bikes.load_trips(spark, folder), run_folder(spark, "travel-times"))
+
+
+def station_demand_forecast(spark: SparkSession, trips: DataFrame, output_dir: str, first_hour: dt.datetime = FORECAST_FROM,
+                            weeks: int = 8, prior_hours: float = 50.0) -> DataFrame:
+    """Expected departures of every station in each hour of the week from ``first_hour``, beside what happened.
+
+    Learns from the ``weeks`` weeks before, never from later trips. Each trip counts once. Also publishes the hourly
+    counts and ``forecast_errors``: the mean squared error of the forecast and of repeating the last week.
+    """
+    counts = _publish(weekly_counts(bikes.unique_trips(trips), "start_station_name", "started_at", first_hour, weeks),
+                      output_dir, "weekly_counts")
+    rows = _publish(weekly_forecast(counts, "start_station_name", first_hour, weeks, prior_hours), output_dir, "forecast")
+    _publish(rows.agg(F.avg(F.pow(F.col("forecast") - F.col("actual"), F.lit(2))).alias("forecast_error"),
+                      F.avg(F.pow(F.col("last_week") - F.col("actual"), F.lit(2))).alias("last_week_error")),
+             output_dir, "forecast_errors")
+    return rows.select(F.col("start_station_name").alias("station"), "hour", "forecast", F.col("actual").alias("departures"))
+
+
+def station_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures of every station forecast for the first week of 2022; outputs go to a new run folder."""
+    return station_demand_forecast(spark, bikes.load_trips(spark, folder), run_folder(spark, "demand-forecast"))
