@@ -21,6 +21,7 @@ from tallyho.operators.aggregates import (
     mean_and_count,
 )
 from tallyho.operators.ranking import top_k, top_k_lists, top_k_per_group
+from tallyho.operators.ratings import team_order_ratings
 from tallyho.operators.stats import histogram_quantiles
 from tallyho.sources.tables import read_table
 
@@ -412,3 +413,23 @@ def kill_count_outliers(spark: SparkSession, folder: str) -> DataFrame:
     fences = quartiles.select(*groups, (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
     return rows.join(F.broadcast(fences), groups).filter(F.col("player_kills") > F.col("upper_fence")).select(
         "match_id", "team_id", "player_name", "match_mode", "party_size", "player_kills", "upper_fence")
+
+
+def skill_ratings(rows: DataFrame, unnamed: str = GUEST_NAME) -> DataFrame:
+    """Skill of every named player from the placements of their teams: ``player_name``, ``games`` and ``rating``.
+
+    Takes into account how strong team mates and the teams met were. A team without a placement or a named member counts
+    for nobody; repeated rows count once.
+    """
+    teams = Window.partitionBy("match_id", "team_id")
+    members = rows.groupBy("match_id", "team_id", "player_name").agg(F.min("team_placement").alias("placement")).withColumn(
+        "position", F.min("placement").over(teams)).where(
+        F.col("position").isNotNull() & (F.col("player_name") != unnamed))
+    return team_order_ratings(members.select(
+        F.col("match_id").alias("match"), F.col("team_id").alias("team"), F.col("player_name").alias("player"), "position",
+    )).withColumnRenamed("player", "player_name")
+
+
+def player_skill_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill ratings of all named players of the match table."""
+    return skill_ratings(load_matches(spark, folder))
