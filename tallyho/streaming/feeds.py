@@ -40,14 +40,18 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 COMMITS = "batch_id bigint, attempt string"
+PARTS = "batches bigint, part bigint"
+PART_BATCHES = 50  # a merged table is written out whole again after this many batches
 
 
-def _commits(spark: SparkSession, path: str) -> DataFrame:
-    """The attempts that count, one row per finished batch."""
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing has been written yet."""
     try:
-        return spark.read.schema(COMMITS).parquet(f"{path}/commits")
-    except AnalysisException:  # nothing finished yet
-        return spark.createDataFrame([], COMMITS)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -58,18 +62,19 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     its rows again; a batch that has its commit is skipped. So nothing is lost, doubled, replaced or deleted.
     """
     spark = batch.sparkSession
-    if not _commits(spark, path).filter(F.col("batch_id") == batch_id).isEmpty():
+    if not _read_or_empty(spark, f"{path}/commits/batch_id={batch_id}", "attempt string").isEmpty():
         return
     attempt = uuid.uuid4().hex
     batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)}).write.mode(
         "append").partitionBy("batch_id", "attempt").parquet(f"{path}/rows")
-    spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode("append").partitionBy(
+        "batch_id").parquet(f"{path}/commits")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of all finished batches with their ``batch_id``. ``schema`` names the columns, so no rows are needed."""
-    rows = spark.read.schema(f"{schema}, {COMMITS}").parquet(f"{path}/rows")
-    return rows.join(_commits(spark, path), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    rows = _read_or_empty(spark, f"{path}/rows", f"{schema}, {COMMITS}")
+    return rows.join(_read_or_empty(spark, f"{path}/commits", COMMITS), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,6 +84,35 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{v}") for v in values])
 
 
+def _last_part(spark: SparkSession, path: str) -> int:
+    return _read_or_empty(spark, f"{path}/parts", PARTS).agg(F.coalesce(F.max("part"), F.lit(0))).first()[0]
+
+
+def _read_part(spark: SparkSession, path: str, schema: str, keys: Sequence[str], part: int) -> DataFrame:
+    before = read_batches(spark, f"{path}/{part}/before", schema).withColumn("batch_id", F.lit(-1).cast("bigint"))
+    return latest_per_key(read_batches(spark, f"{path}/{part}/changes", schema).unionByName(before), keys)
+
+
+def merge_batch(batch: DataFrame, path: str, batch_id: int, schema: str, keys: Sequence[str]) -> None:
+    """Merge a micro-batch into the table at ``path``: its records take the place of earlier ones with equal ``keys``.
+
+    Every ``PART_BATCHES`` batches a new part begins with the whole table as it then stands. Later batches and readers
+    need that part alone, so their work depends on the size of the table and not on the length of its history. A
+    batch replayed after a stop changes nothing, as in ``write_batch``.
+    """
+    spark, part = batch.sparkSession, batch_id // PART_BATCHES
+    if part and _read_or_empty(spark, f"{path}/parts/part={part}", "batches bigint").isEmpty():
+        write_batch(_read_part(spark, path, schema, keys, _last_part(spark, path)), f"{path}/{part}/before", 0)
+        spark.createDataFrame([(batch_id, part)], PARTS).coalesce(1).write.mode("append").partitionBy("part").parquet(
+            f"{path}/parts")
+    write_batch(batch, f"{path}/{part}/changes", batch_id)
+
+
+def read_merged(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The table kept by ``merge_batch``: one record per key."""
+    return _read_part(spark, path, schema, keys, _last_part(spark, path))
+
+
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything available now (in as many micro-batches as the source allows), then stop."""
     query = writer.trigger(availableNow=True).start()

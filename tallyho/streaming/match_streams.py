@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyho.plans.matches import MATCH_COLUMNS
 from tallyho.session import run_folder
 from tallyho.streaming.feeds import (
-    latest_per_key,
-    read_batches,
+    merge_batch,
+    read_merged,
     run_available,
     table_stream,
     use_rocksdb_state,
-    write_batch,
 )
 
 LIVE_STATS = "player_name string, number_of_games bigint, average_position double, total_kills bigint"
@@ -42,10 +41,12 @@ def start_live_stats(matches: DataFrame, output_dir: str, checkpoint_dir: str, t
     Totals live in the stream's state store, so the result depends neither on batch boundaries nor on
     restarts. ``trigger`` defaults to processing everything available and stopping.
     """
+    use_rocksdb_state(matches.sparkSession)
     writer = (
         live_stats(matches).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/changes", batch_id))
+        .foreachBatch(lambda batch, batch_id: merge_batch(
+            batch, f"{output_dir}/changes", batch_id, LIVE_STATS, ["player_name"]))
     )
     if trigger is None:
         return run_available(writer)
@@ -54,7 +55,7 @@ def start_live_stats(matches: DataFrame, output_dir: str, checkpoint_dir: str, t
 
 def read_live_stats(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current statistics: every player's most recent record."""
-    return latest_per_key(read_batches(spark, f"{output_dir}/changes", LIVE_STATS), ["player_name"])
+    return read_merged(spark, f"{output_dir}/changes", LIVE_STATS, ["player_name"])
 
 
 # ---------------------------------------------------------------- de-duplicated landing
@@ -106,7 +107,8 @@ def start_career_upsert(matches: DataFrame, output_dir: str, checkpoint_dir: str
     writer = (
         careers(matches.dropDuplicates()).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/careers", batch_id))
+        .foreachBatch(lambda batch, batch_id: merge_batch(
+            batch, f"{output_dir}/careers", batch_id, CAREERS, ["player_name"]))
     )
     if trigger is None:
         return run_available(writer)
@@ -115,7 +117,7 @@ def start_career_upsert(matches: DataFrame, output_dir: str, checkpoint_dir: str
 
 def read_careers(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current career table: every player's most recent record."""
-    return latest_per_key(read_batches(spark, f"{output_dir}/careers", CAREERS), ["player_name"])
+    return read_merged(spark, f"{output_dir}/careers", CAREERS, ["player_name"])
 
 
 # ---------------------------------------------------------------- runs over a table folder

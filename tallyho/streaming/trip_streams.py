@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyho.session import run_folder
 from tallyho.sources.trip_lines import TRIP_COLUMNS, with_fields
 from tallyho.streaming.feeds import (
-    latest_per_key,
+    merge_batch,
     read_batches,
+    read_merged,
     run_available,
     table_stream,
     use_rocksdb_state,
@@ -91,14 +92,15 @@ def start_hourly_departures(trips: DataFrame, output_dir: str, checkpoint_dir: s
     writer = (
         hourly_departures(trips).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/changes", batch_id))
+        .foreachBatch(lambda batch, batch_id: merge_batch(
+            batch, f"{output_dir}/changes", batch_id, HOURLY, ["start_station_name", "window_start"]))
     )
     return _start(writer, trigger)
 
 
 def read_hourly_departures(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current counts: every (station, hour)'s most recent record."""
-    return latest_per_key(read_batches(spark, f"{output_dir}/changes", HOURLY), ["start_station_name", "window_start"])
+    return read_merged(spark, f"{output_dir}/changes", HOURLY, ["start_station_name", "window_start"])
 
 
 # ---------------------------------------------------------------- station registry merges
@@ -141,17 +143,19 @@ def start_station_registry(trips: DataFrame, output_dir: str, checkpoint_dir: st
 
     What is known of each station is kept in the stream's state store, so a batch costs what it holds.
     """
+    use_rocksdb_state(trips.sparkSession)
     writer = (
         combine_sightings(station_sightings(trips)).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{output_dir}/stations", batch_id))
+        .foreachBatch(lambda batch, batch_id: merge_batch(
+            batch, f"{output_dir}/stations", batch_id, SIGHTINGS, ["name"]))
     )
     return _start(writer, trigger)
 
 
 def read_station_registry(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current station table: every station's most recent record."""
-    return latest_per_key(read_batches(spark, f"{output_dir}/stations", SIGHTINGS), ["name"]).select(
+    return read_merged(spark, f"{output_dir}/stations", SIGHTINGS, ["name"]).select(
         "name", "first_seen", "last_seen", F.col("position.lat").alias("lat"), F.col("position.lng").alias("lng"))
 
 

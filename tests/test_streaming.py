@@ -178,6 +178,20 @@ def test_an_attempt_cut_off_midway_neither_loses_nor_doubles_rows(spark, scratch
     assert got == [(b, k) for b in (0, 1) for k in range(10)]
 
 
+def test_merged_table_reads_only_its_last_part(spark, scratch, monkeypatch):
+    from tallyho.streaming import feeds
+    monkeypatch.setattr(feeds, "PART_BATCHES", 3)
+    schema, path, want = "k int, v string", f"{scratch}/table", {}
+    assert feeds.read_merged(spark, path, schema, ["k"]).count() == 0
+    for batch_id in (0, 1, 2, 3, 3, 4, 10, 11):  # one batch is replayed, and one part gets no batch
+        rows = [(batch_id % 4, f"b{batch_id}"), (100 + batch_id, None)]
+        want.update(rows)
+        feeds.merge_batch(spark.createDataFrame(rows, schema), path, batch_id, schema, ["k"])
+    table = feeds.read_merged(spark, path, schema, ["k"])
+    assert sorted(map(tuple, table.collect())) == sorted(want.items())
+    assert all("/table/3/" in f for f in table.inputFiles() if "/table/" in f)
+
+
 def test_reading_when_no_batch_had_rows(spark, scratch):
     lines = spark.createDataFrame([("f", 1, "r,x,2021-12-01 00:00:00,2021-12-01 00:10:00,A,i,B,j,1.0,2.0,3.0,4.0,member")],
                                   "source_file string, line_no bigint, value string")
