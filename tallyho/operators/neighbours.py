@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.session import shared_folder
@@ -34,10 +36,13 @@ def split_boxes(points: np.ndarray, boxes: int) -> np.ndarray:
     return np.array(done)
 
 
-def _box_of(boxes: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The box that holds each point: its lowest corner counts as inside, its highest as outside."""
-    return np.concatenate([np.argmax(((part[:, None] >= boxes[:, 0]) & (part[:, None] < boxes[:, 1])).all(axis=2), axis=1)
-                           for part in np.split(points, range(AT_ONCE, len(points), AT_ONCE))])
+def _box_of(boxes: np.ndarray, at: str) -> Column:
+    """The box that holds a position: its lowest corner counts as inside, its highest as outside."""
+    size = boxes.shape[2]
+    corners = F.expr("array(" + ", ".join(
+        "array(" + ", ".join(f"double('{float(x)!r}')" for x in box.ravel()) + ")" for box in boxes) + ")")
+    inside = lambda box: reduce(and_, [(F.col(at)[d] >= box[d]) & (F.col(at)[d] < box[size + d]) for d in range(size)])
+    return (F.array_position(F.transform(corners, inside), True) - 1).cast("int")
 
 
 def _searched(queries: np.ndarray, points: np.ndarray, members: list, k: int) -> Iterator[tuple[float, list[tuple]]]:
@@ -80,10 +85,6 @@ def nearest_others(rows: DataFrame, k: int, box_points: int = BOX_POINTS) -> Dat
     sample = [r["at"] for r in points.select("at").sample(share, seed=1).limit(2 * MOST_BOXES * SAMPLE_PER_BOX).collect()]
     boxes = split_boxes(np.array(sample), wanted) if sample else np.array([[[-np.inf], [np.inf]]])
 
-    @F.pandas_udf("int")
-    def box(at: pd.Series) -> pd.Series:
-        return pd.Series(_box_of(boxes, np.stack(at)) if len(at) else [], dtype="int32")
-
     def visits(group: pd.DataFrame) -> pd.DataFrame:
         at = np.stack(group["at"])
         reach = np.array([r for r, _ in _searched(at, at, list(group["members"]), k)])
@@ -100,7 +101,7 @@ def nearest_others(rows: DataFrame, k: int, box_points: int = BOX_POINTS) -> Dat
         lines = [(at, *entry) for at, (_, entries) in zip(queries["at"], found) for entry in entries]
         return pd.DataFrame(lines, columns=["at", "distance", "other_id", "other"])
 
-    boxed = points.withColumn("box", box("at"))
+    boxed = points.withColumn("box", _box_of(boxes, "at"))
     queries = boxed.groupBy("box").applyInPandas(visits, "at array<double>, boxes array<int>").select(
         "at", F.explode("boxes").alias("box"))
     found = queries.groupBy("box").cogroup(boxed.groupBy("box")).applyInPandas(
