@@ -11,12 +11,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import connected_components
@@ -27,18 +28,26 @@ BUCKETS_LOG2, PART = 21, 2**14
 _BUCKET = np.uint64(64 - BUCKETS_LOG2)
 
 
-def _set_keys(width: int):
+def size_class(size: int, percent: int) -> int:
+    """Sets whose sizes allow a link are in the same class or in neighbouring ones."""
+    return int(np.log(size) / (np.log(100 / percent) + 1e-9))
+
+
+def _set_keys(width: int, percent: int):
+    columns = ["n_shingles", "size_class", "set_a", "set_b"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = defaultdict(list)
             for shingles in shingle_sets(batch.column("text"), width):
                 rows["n_shingles"].append(len(shingles))
+                rows["size_class"].append(size_class(len(shingles), percent) if len(shingles) else None)
                 mixed = combine(shingles, shingles[::-1]) if len(shingles) else shingles
                 rows["set_a"].append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
                 rows["set_b"].append(int(mixed.sum(dtype=np.uint64).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), *(pa.array(rows[c], pa.int64()) for c in ("n_shingles", "set_a", "set_b"))],
-                names=["doc_id", "row", "n_shingles", "set_a", "set_b"])
+                [batch.column("doc_id"), batch.column("row"), *(pa.array(rows[c], pa.int64()) for c in columns)],
+                names=["doc_id", "row", *columns])
     return run
 
 
@@ -48,7 +57,7 @@ def _count_buckets(width: int):
         for batch in batches:
             for shingles in shingle_sets(batch.column("text"), width):
                 counts[shingles >> _BUCKET] += 1
-        parts = [(i, part.tobytes()) for i, part in enumerate(counts.reshape(-1, PART)) if part.any()]
+        parts = [(i, zlib.compress(part.tobytes(), 1)) for i, part in enumerate(counts.reshape(-1, PART)) if part.any()]
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()), pa.array([c for _, c in parts], pa.binary())],
                                          names=["part", "counts"])
     return run
@@ -58,8 +67,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = defaultdict(lambda: np.zeros(PART, np.int32))
     for batch in batches:
         for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-            total[part] += np.frombuffer(counts, np.int32)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
+            total[part] += np.frombuffer(zlib.decompress(counts), np.int32)
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([zlib.compress(c.tobytes(), 1) for c in total.values()], pa.binary())],
                                      names=["part", "counts"])
 
 
@@ -69,7 +78,7 @@ def bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
     total = np.zeros((2**BUCKETS_LOG2 // PART, PART), np.int32)
     for part, counts in texts.select("text").mapInArrow(_count_buckets(width), schema).repartition("part").mapInArrow(
             _add_up, schema).collect():
-        total[part] = np.frombuffer(counts, np.int32)
+        total[part] = np.frombuffer(zlib.decompress(counts), np.int32)
     return total.ravel()
 
 
@@ -83,19 +92,21 @@ def first_shingles(shingles: np.ndarray, percent: int, counts: np.ndarray) -> li
     """
     size = len(shingles)
     order = shingles[np.argsort(counts[shingles >> _BUCKET], kind="stable")]
-    own = int(np.log(size) / (np.log(100 / percent) + 1e-9))
+    own = size_class(size, percent)
     needs = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
     return [(at, combine(order[:size - need + 1], np.uint64(at))) for at, need in zip((own, own + 1), needs)]
 
 
 def _first_shingles(width: int, percent: int, counts: np.ndarray):
+    """Keys of each distinct set of a batch; ``set_a`` tells sets apart, so copies need not be looked up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, *entry) for row, shingles in zip(batch.column("row").to_pylist(), shingle_sets(batch.column("text"), width))
-                     if len(shingles) for entry in first_shingles(shingles, percent, counts)]
+            sets = {int(shingles.sum(dtype=np.uint64).view(np.int64)): shingles for shingles in shingle_sets(batch.column("text"), width)
+                    if len(shingles)}
+            found = [(set_a, *entry) for set_a, shingles in sets.items() for entry in first_shingles(shingles, percent, counts)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64()),
-                 pa.array([f[2].view(np.int64) for f in found], pa.list_(pa.int64()))], names=["row", "size_class", "keys"])
+                 pa.array([f[2].view(np.int64) for f in found], pa.list_(pa.int64()))], names=["set_a", "size_class", "keys"])
     return run
 
 
@@ -176,28 +187,30 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, part_size
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), row_key(docs).alias("row"),
                         text_or_empty(docs).alias("text"))
-    rows = stored(texts.mapInArrow(_set_keys(width), "doc_id long, row long, n_shingles long, set_a long, set_b long"), "sets")
+    rows = stored(texts.mapInArrow(
+        _set_keys(width, percent), "doc_id long, row long, n_shingles long, size_class long, set_a long, set_b long"), "sets")
     linkable = rows.where("n_shingles > 0 and doc_id is not null")
     sets = ["n_shingles", "set_a", "set_b"]
-    heads = linkable.groupBy(*sets).agg(F.min(F.struct("doc_id", "row")).alias("head"))
-    heads = stored(heads.select(*sets, "head.doc_id", "head.row"), "heads")
-
-    entries = stored(texts.select("row", "text").mapInArrow(
-        _first_shingles(width, percent, bucket_counts(texts, width)), "row long, size_class long, keys array<long>").join(
-        heads.select("row"), "row", "left_semi").withColumn("entry", F.xxhash64("row", "size_class")), "entries")
-    values = entries.select("entry", F.explode("keys").alias("key"))
-    pivots = values.groupBy("key").agg(F.min("entry").alias("pivot"), F.max("entry").alias("most"))
-    stars = values.join(pivots.where("pivot < most").drop("most"), "key").where("entry <> pivot")
-    families = connected_components(stars, "entry", "pivot")
-
-    parts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"))
-    placed = families.join(parts, "component").select(
-        F.col("node").alias("entry"), F.col("component").alias("family"), "parts",
+    heads = linkable.groupBy(*sets).agg(F.min(F.struct("doc_id", "row", "size_class")).alias("head"))
+    heads = stored(heads.select(*sets, "head.*"), "heads")
+
+    entry = F.xxhash64("set_a", "size_class").alias("entry")
+    values = texts.where("doc_id is not null").select("text").mapInArrow(
+        _first_shingles(width, percent, bucket_counts(texts, width)), "set_a long, size_class long, keys array<long>").select(
+        entry, F.explode("keys").alias("key"))
+    stars = values.withColumn("pivot", F.min("entry").over(Window.partitionBy("key"))).where("entry <> pivot")
+    entries = heads.select("row", "set_a", F.posexplode(F.array("size_class", F.col("size_class") + 1)).alias("above", "size_class"))
+    families = stored(connected_components(stars, "entry", "pivot").join(
+        entries.select("above", "row", entry.alias("node")), "node"), "families")
+
+    # Sets of the same class have met in their own, so a family needs a set of its class.
+    parts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"), F.min("above").alias("above"))
+    placed = families.join(parts.where("above = 0").drop("above"), "component").select(
+        "row", F.col("component").alias("family"), "parts",
         F.expr("cast(pmod(xxhash64(node), parts) as int)").alias("own"))
-    placed = placed.select("entry", "family", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
-    placed = placed.select("entry", "family", F.least("own", "with").alias("part"),
-                           F.greatest("own", "with").alias("other_part"))
-    wanted = stored(placed.join(entries.select("entry", "row").distinct(), "entry"), "families").drop("entry")
+    placed = placed.select("row", "family", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
+    wanted = stored(placed.select("row", "family", F.least("own", "with").alias("part"),
+                                  F.greatest("own", "with").alias("other_part")), "places")
     place = ["family", "part", "other_part"]
     links = texts.join(for_join(wanted), "row").select("doc_id", "text", *place).repartition(*place).sortWithinPartitions(*place).mapInArrow(
         _links(width, percent), "doc_id long, linked long")

@@ -1,10 +1,12 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 
 from tallyho.llm.components import connected_components
 from tallyho.llm.shingle_join import link_texts, similar_groups
+from tallyho.session import shared_folder
 
 
 def _by_hand(rows: list[tuple[int, str | None]], percent: int = 80) -> list[tuple[int, int, int]]:
@@ -65,6 +67,16 @@ def test_short_near_copies_among_many_longer_texts_with_their_passage(spark):
     assert got == {i: min(i, 3000) for i in range(len(texts))}
 
 
+def test_stores_little_beside_the_texts(spark):
+    rng = random.Random(2)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(1000)) for _ in range(400)]
+    files = lambda: set(Path(shared_folder(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = files()
+    groups = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert groups.where("doc_id = component_id").count() == len(texts)
+    assert sum(f.stat().st_size for f in files() - before) < 0.1 * sum(map(len, texts))
+
+
 def test_search_links_what_the_threshold_admits():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 40, 30).astype(np.uint64)) for _ in range(60)]
