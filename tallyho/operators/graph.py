@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.operators.ranking import top_k_per_group
@@ -122,16 +122,37 @@ def link_suggestions(vertices: DataFrame, edges: DataFrame, k: int = 10) -> Data
     """For every vertex, the ``k`` others it has no link to that most of the vertices it links to do link to.
 
     Returns ``id``, ``rank``, ``suggested_id`` and ``common``, the number of vertices in between; these need not be in
-    ``vertices``. Ties go to the lower id. Parallel edges count once and self-loops not at all. Chains of two links are
-    counted where they are built, so only one row per pair of ends is shuffled from each task.
+    ``vertices``. Ties go to the lower id. Parallel edges count once and self-loops not at all.
+
+    Chains of two links are counted pair by pair, except through hubs: vertices that more chains pass than there are links.
+    All vertices that link to the same hubs share one list of what these link to, best first. Only the vertex
+    itself and what it links to already are passed over, so it needs ``k`` entries more than these of that list.
     """
+    shared_folder(edges.sparkSession)
     known = vertices.select("id").distinct()
-    links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
     start = links.join(known.withColumnRenamed("id", "src"), "src", "left_semi").select(F.col("src").alias("id"), F.col("dst").alias("via"))
     end = links.join(known.withColumnRenamed("id", "dst"), "dst", "left_semi").select(
         F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
-    common = start.join(end, "via").filter(F.col("id") != F.col("suggested_id")).groupBy("id", "suggested_id").agg(
-        F.count(F.lit(1)).alias("common"))
+    count = F.count(F.lit(1))
+    hubs = start.groupBy("via").agg(count.alias("into")).join(end.groupBy("via").agg(count.alias("out")), "via").filter(
+        F.col("into").cast("double") * F.col("out") > links.count()).select("via").checkpoint()
+
+    readers = start.join(hubs, "via", "left_semi").groupBy("id").agg(F.sort_array(F.collect_list("via")).alias("hubs")).join(
+        start.groupBy("id").agg(count.alias("out")), "id").checkpoint()
+    shared = readers.groupBy("hubs").agg(F.max("out").alias("most")).select("hubs", "most", F.explode("hubs").alias("via")).join(
+        end, "via").groupBy("hubs", "suggested_id").agg(count.alias("shared"), F.max("most").alias("most")).checkpoint()
+    best_first = Window.partitionBy("hubs").orderBy(F.desc("shared"), "suggested_id")
+    lists = shared.withColumn("place", F.row_number().over(best_first)).filter(F.col("place") <= F.col("most") + k + 1)
+    through_hubs = readers.select("id", "hubs", F.explode(F.sequence(F.lit(1), (F.col("out") + k + 1).cast("int"))).alias("place")).join(
+        lists, ["hubs", "place"]).select("id", "suggested_id", F.col("shared").alias("common"))
+
+    others = start.join(hubs, "via", "left_anti").join(end, "via").groupBy("id", "suggested_id").agg(count.alias("common"))
+    others = others.join(readers.select("id", "hubs"), "id", "left").join(
+        shared.select("hubs", "suggested_id", "shared"), ["hubs", "suggested_id"], "left").select(
+        "id", "suggested_id", (F.col("common") + F.coalesce("shared", F.lit(0))).alias("common"))
+    common = others.unionByName(through_hubs).filter(F.col("id") != F.col("suggested_id")).groupBy("id", "suggested_id").agg(
+        F.max("common").alias("common"))
     new = common.join(links.toDF("id", "suggested_id"), ["id", "suggested_id"], "left_anti")
     return top_k_per_group(new, ["id"], [F.col("common").desc(), F.col("suggested_id")], k).select(
         "id", "rank", "suggested_id", "common")
