@@ -2,10 +2,12 @@
 
 from collections import Counter, defaultdict
 from math import exp, log, sqrt
+from pathlib import Path
 
 import pytest
 
 from tallyho.plans import matches
+from tallyho.session import shared_folder
 
 
 def _distance_bound(teams, ratings):
@@ -54,3 +56,12 @@ def test_small_matches(spark):
     assert set(got) == {"a", "b", "d"} and got["a"] > 1 > got["b"]
     assert _distance_bound(_teams(table.collect()), got) < 0.006
     assert matches.skill_ratings(table.limit(0)).count() == 0
+
+
+def test_keeps_one_table_of_all_rounds(spark):
+    rows = [(f"m{i}", team, f"p{(i * team) % 7}", team) for i in range(20) for team in (1, 2, 3)]
+    table = spark.createDataFrame(rows, "match_id string, team_id int, player_name string, team_placement int")
+    files = lambda: {f.parent for f in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")}
+    before = files()
+    assert matches.skill_ratings(table).count() == 7
+    assert len(files() - before) == 2  # the teams' members and the last round
