@@ -3,7 +3,9 @@
 1. Equal shingle sets are collapsed to one representative, so copies cost nothing further.
 2. In any one order of all shingles, two linked texts share one of the first few of each. The order starts with the
    rarest shingles, so a passage that many texts hold proposes only texts that consist of little else.
-3. Texts that share such a shingle and are of similar size form a family, built from a star per shingle, never its pairs.
+3. Texts that share such a shingle and are of similar size form a family. Where only a few texts share it, most do so by
+   chance: their pairs are tried on short sketches, which rule out unlike sets and never linked ones. A shingle that more
+   texts share makes a star of them, never its pairs.
 4. Inside each family an inverted index answers a T-occurrence search per text: the rarest lists are merged, the long
    ones are only probed for the candidates found, and the exact similarity decides.
 5. Links are contracted to components, and every copy gets its representative's component.
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import connected_components
@@ -25,6 +27,7 @@ from tallyho.llm.fingerprints import combine, shingle_sets
 from tallyho.llm.scratch import for_join, row_key, stored, text_or_empty
 
 BUCKETS_LOG2, PART = 21, 2**14
+FEW = 6  # texts that share a shingle and are still compared in pairs
 _BUCKET = np.uint64(64 - BUCKETS_LOG2)
 
 
@@ -33,6 +36,21 @@ def size_class(size: int, percent: int) -> int:
     return int(np.log(size) / (np.log(100 / percent) + 1e-9))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of at least as many buckets as the set has shingles, whether an odd number of them falls in there."""
+    size = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def may_link(sizes: tuple[int, int], sketches: tuple[bytes, bytes], percent: int) -> bool:
+    """Whether two sets can be linked. Every bucket that differs holds a shingle of only one set, so no link is ruled out."""
+    short, long = sorted((np.frombuffer(s, np.uint8) for s in sketches), key=len)
+    apart = int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+    both = sum(sizes)
+    return 100 * min(sizes) >= percent * max(sizes) and apart <= both - 2 * -(-percent * both // (100 + percent))
+
+
 def _set_keys(width: int, percent: int):
     columns = ["n_shingles", "size_class", "set_a", "set_b"]
 
@@ -45,9 +63,10 @@ def _set_keys(width: int, percent: int):
                 mixed = combine(shingles, shingles[::-1]) if len(shingles) else shingles
                 rows["set_a"].append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
                 rows["set_b"].append(int(mixed.sum(dtype=np.uint64).view(np.int64)))
+                rows["sketch"].append(sketch(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), *(pa.array(rows[c], pa.int64()) for c in columns)],
-                names=["doc_id", "row", *columns])
+                [batch.column("doc_id"), batch.column("row"), *(pa.array(rows[c], pa.int64()) for c in columns),
+                 pa.array(rows["sketch"], pa.binary())], names=["doc_id", "row", *columns, "sketch"])
     return run
 
 
@@ -110,6 +129,50 @@ def _first_shingles(width: int, percent: int, counts: np.ndarray):
     return run
 
 
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges between the entries that have a key in common; rows come sorted by key and entry.
+
+    Up to ``FEW`` entries give all their pairs. More give a star around the first, whose edges are not ``to_try``: two of
+    its entries may be linked although neither is linked with the first.
+    """
+    keys, entries = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def edges(keys: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+        sizes = np.diff(first, append=len(keys))
+        many, place = np.repeat(sizes > FEW, sizes), np.arange(len(keys)) - np.repeat(first, sizes)
+        found = [np.stack([entries[np.flatnonzero(~many & (place >= back)) - back], entries[~many & (place >= back)],
+                           np.ones((~many & (place >= back)).sum(), np.int64)], 1) for back in range(1, FEW)]
+        star = many & (place > 0)
+        found.append(np.stack([np.repeat(entries[first], sizes)[star], entries[star], np.zeros(star.sum(), np.int64)], 1))
+        low, high, to_try = np.unique(np.concatenate(found), axis=0).T
+        return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array(to_try == 1)], names=["low", "high", "to_try"])
+
+    for batch in batches:
+        keys, entries = (np.concatenate([kept, batch.column(c).to_numpy()]) for kept, c in ((keys, "key"), (entries, "entry")))
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (entries[1:] != entries[:-1])])[:len(keys)]
+        keys, entries = keys[new], entries[new]
+        last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if len(keys) - last > FEW + 1:  # known to be a star: the next rows only need its first entries, and the last one
+            yield edges(keys, entries)
+            kept = np.r_[last:last + FEW, len(keys) - 1]
+            keys, entries = keys[kept], entries[kept]
+        else:
+            yield edges(keys[:last], entries[:last])
+            keys, entries = keys[last:], entries[last:]
+    yield edges(keys, entries)
+
+
+def _tried(percent: int):
+    """Leaves out the edges to try whose sets are too far apart, and those of sets that meet in the class below as well."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("above", "other_above", "n", "other_n", "sketch", "other_sketch")))
+            good = [not (above and other) and may_link((n, m), (a, b), percent) for above, other, n, m, a, b in rows]
+            yield batch.select(["low", "high"]).filter(pa.array(good, pa.bool_()))
+    return run
+
+
 def link_texts(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For sets of fingerprints, the index of the first set each one is connected to by links.
 
@@ -188,20 +251,26 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, part_size
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), row_key(docs).alias("row"),
                         text_or_empty(docs).alias("text"))
     rows = stored(texts.mapInArrow(
-        _set_keys(width, percent), "doc_id long, row long, n_shingles long, size_class long, set_a long, set_b long"), "sets")
+        _set_keys(width, percent), "doc_id long, row long, n_shingles long, size_class long, set_a long, set_b long, sketch binary"), "sets")
     linkable = rows.where("n_shingles > 0 and doc_id is not null")
     sets = ["n_shingles", "set_a", "set_b"]
-    heads = linkable.groupBy(*sets).agg(F.min(F.struct("doc_id", "row", "size_class")).alias("head"))
+    heads = linkable.groupBy(*sets).agg(F.min(F.struct("doc_id", "row", "size_class", "sketch")).alias("head"))
     heads = stored(heads.select(*sets, "head.*"), "heads")
 
     entry = F.xxhash64("set_a", "size_class").alias("entry")
     values = texts.where("doc_id is not null").select("text").mapInArrow(
         _first_shingles(width, percent, bucket_counts(texts, width)), "set_a long, size_class long, keys array<long>").select(
         entry, F.explode("keys").alias("key"))
-    stars = values.withColumn("pivot", F.min("entry").over(Window.partitionBy("key"))).where("entry <> pivot")
-    entries = heads.select("row", "set_a", F.posexplode(F.array("size_class", F.col("size_class") + 1)).alias("above", "size_class"))
-    families = stored(connected_components(stars, "entry", "pivot").join(
-        entries.select("above", "row", entry.alias("node")), "node"), "families")
+    sharing = stored(values.repartition("key").sortWithinPartitions("key", "entry").mapInArrow(
+        _sharing, "low long, high long, to_try boolean").distinct(), "sharing")
+    entries = heads.select("row", "set_a", "n_shingles", "sketch", F.posexplode(
+        F.array("size_class", F.col("size_class") + 1)).alias("above", "size_class")).withColumn("node", entry)
+    side = lambda key, prefix: entries.select(F.col("node").alias(key), F.col("above").alias(f"{prefix}above"), F.col("n_shingles").alias(
+        f"{prefix}n"), F.col("sketch").alias(f"{prefix}sketch"))
+    alike = sharing.where("to_try").join(side("low", ""), "low").join(side("high", "other_"), "high").mapInArrow(
+        _tried(percent), "low long, high long")
+    families = stored(connected_components(alike.union(sharing.where("not to_try").select("low", "high")), "low", "high").join(
+        entries.select("above", "row", "node"), "node"), "families")
 
     # Sets of the same class have met in their own, so a family needs a set of its class.
     parts = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"), F.min("above").alias("above"))

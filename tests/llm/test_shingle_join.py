@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 
 from tallyho.llm.components import connected_components
-from tallyho.llm.shingle_join import link_texts, similar_groups
+from tallyho.llm.shingle_join import link_texts, may_link, similar_groups, sketch
 from tallyho.session import shared_folder
 
 
@@ -77,6 +77,31 @@ def test_stores_little_beside_the_texts(spark):
     assert sum(f.stat().st_size for f in files() - before) < 0.1 * sum(map(len, texts))
 
 
+def test_texts_that_only_share_a_few_words_are_not_compared(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    shared = [prose(5) for _ in range(301)]
+    texts = [f"{a} {prose(100)} {b}" for a, b in zip(shared, shared[1:])]
+    texts.append(texts[7] + " end")
+    places = lambda: set(Path(shared_folder(spark).removeprefix("file:")).glob("tallyho-runs/places-*"))
+    before = places()
+    groups = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {**{i: i for i in range(300)}, 300: 7}
+    assert spark.read.parquet(*map(str, places() - before)).select("row").distinct().count() == 2
+
+
+def test_sketches_rule_out_no_link():
+    rng = np.random.default_rng(6)
+    some = lambda n: rng.integers(0, 2**64, n, np.uint64)
+    for size in (1, 5, 63, 64, 65, 129, 1000):
+        for common in range(size // 2, size + 1, max(1, size // 40)):
+            core = some(common)
+            a, b = (np.unique(np.concatenate([core, some(size - common)])) for _ in range(2))
+            possible = may_link((len(a), len(b)), (sketch(a), sketch(b)), 80)
+            assert possible or 100 * common < 80 * (len(a) + len(b) - common)
+    assert not may_link((500, 500), (sketch(some(500)), sketch(some(500))), 80)
+
+
 def test_search_links_what_the_threshold_admits():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 40, 30).astype(np.uint64)) for _ in range(60)]
