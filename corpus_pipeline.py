@@ -6,10 +6,8 @@ and treats repeated rows alike. The last stage returns one row per piece of text
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tallyho.llm.decontaminate import benchmark_hits
 from tallyho.llm.language import predict_languages
@@ -41,16 +39,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Text from bytes, without the characters that a cut has split."""
-    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
-
 def repeats_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts out passages of 200 bytes or more that occur more than once; a document stays, even if little is left."""
-    text = whole_characters("kept")
-    return without_repeats(docs).select(*(text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
+    return without_repeats(docs, as_text=True).select(
+        *(F.col("kept").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "'<")
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
-_AT_ONCE = 16_000_000
+_AT_ONCE = 4_000_000  # bytes of text; encoding takes many times as much memory
 # Byte-level vocabularies show a byte as its own character if that is visible, and else as the next one from 256 on.
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyho.llm.scratch import text_or_empty
 
@@ -94,24 +93,22 @@ def mixtures(scores: np.ndarray, text_of: np.ndarray, n_texts: int, rounds: int
 
 
 def _predict(langs: list[str], table: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            names, scores = ["und"] * len(texts), [0.0] * len(texts)
-            known = [i for i, t in enumerate(texts) if langs and any(map(str.isalpha, t))]
-            for at in range(0, len(known), 500):
-                some, sums = known[at:at + 500], []
-                for i in some:
-                    grams = table[gram_buckets(texts[i])]
+            names, scores = ["und"] * len(batch), [0.0] * len(batch)
+            for at in range(0, len(batch) if langs else 0, 500):
+                texts = {i: t for i, t in enumerate(batch.slice(at, 500).to_pylist(), at) if any(map(str.isalpha, t))}
+                if not texts:
+                    continue
+                sums = []
+                for text in texts.values():
+                    grams = table[gram_buckets(text)]
                     sums.append(np.add.reduceat(grams, np.arange(0, len(grams), BLOCK)).astype(np.float64))
-                share = mixtures(np.concatenate(sums), np.repeat(np.arange(len(some)), [len(s) for s in sums]), len(some))
-                for i, k, p in zip(some, share.argmax(axis=1), share.max(axis=1)):
+                share = mixtures(np.concatenate(sums), np.repeat(np.arange(len(sums)), [len(s) for s in sums]), len(sums))
+                for i, k, p in zip(texts, share.argmax(axis=1), share.max(axis=1)):
                     names[i], scores[i] = langs[k], min(1.0, float(p))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(names, pa.string()),
-                 pa.array(scores, pa.float64())],
-                names=[*(c for c in batch.schema.names if c != "text"), "lang_pred", "score"])
-    return run
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
+    return F.arrow_udf(run, "lang_pred string, score double")
 
 
 def predict_languages(docs: DataFrame, training: Column) -> DataFrame:
@@ -125,6 +122,5 @@ def predict_languages(docs: DataFrame, training: Column) -> DataFrame:
     texts = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), text_or_empty(docs).alias("text"),
                         docs["lang"].cast("string").alias("lang"), F.coalesce(training, F.lit(False)).alias("training"))
     langs, table = learn_languages(texts.where("training"))
-    rows = texts.select("document", "training", "text")
-    schema = StructType([*rows.drop("text").schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(_predict(langs, table), schema)
+    # Only the texts go to Python: whole rows would be held there, and on the way there and back.
+    return texts.select("document", "training", _predict(langs, table)("text").alias("found")).select("document", "training", "found.*")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tallyho.llm.fingerprints import byte_runs, combine, widen
 from tallyho.llm.scratch import row_key, stored, text_or_empty
@@ -154,7 +154,7 @@ def _spread(length: int):
     return run
 
 
-def _cut_out(length: int):
+def _cut_out(length: int, as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
@@ -170,23 +170,24 @@ def _cut_out(length: int):
                         taken += stop - end
                         end = stop
                 left.append(data[end:])
-                kept.append(b"".join(left))
+                data = b"".join(left)
+                kept.append(data.decode("utf-8", "ignore") if as_text else data)
                 removed.append(taken)
                 spans.append(runs)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
+                [batch.column("document"), pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()),
                  pa.array(spans, pa.int64())], names=["document", "kept", "n_removed", "n_spans"])
     return run
 
 
-def without_repeats(docs: DataFrame, length: int = 200, crowd: int = 50_000) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, crowd: int = 50_000, as_text: bool = False) -> DataFrame:
     """Cuts out every byte covered by a ``length``-byte string that also starts elsewhere in the corpus.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are passed through. Texts are compared as UTF-8, a null
     text as an empty one, and no string spans two texts. All occurrences go, and all are judged on the input. Returns
     one row per input row: ``document`` (its columns other than the text), ``kept`` (the remaining bytes, which may end
-    inside a character), ``n_removed`` and ``n_spans`` (maximal removed runs). Repeated rows count as copies of each
-    other. An empty table gives an empty result. A bucket with more than ``crowd`` different passages is resolved
+    inside a character; with ``as_text``, a string without the characters that a cut has split), ``n_removed``
+    and ``n_spans`` (maximal removed runs). Repeated rows count as copies of each other. An empty table gives an empty result. A bucket with more than ``crowd`` different passages is resolved
     window by window over all tasks instead of in one.
     """
     texts = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("document"),
@@ -217,5 +218,5 @@ def without_repeats(docs: DataFrame, length: int = 200, crowd: int = 50_000) ->
     hits = runs.join(found, key).groupBy("row").agg(
         F.collect_list(F.struct((F.col("start") + F.col("offset")).alias("start"), "count")).alias("hits"))
     return texts.join(hits, "row", "left").select("document", "text", "hits").mapInArrow(
-        _cut_out(length), StructType([texts.schema["document"], StructField("kept", BinaryType()),
+        _cut_out(length, as_text), StructType([texts.schema["document"], StructField("kept", StringType() if as_text else BinaryType()),
                                       StructField("n_removed", LongType()), StructField("n_spans", LongType())]))

@@ -45,6 +45,14 @@ def test_repeats_go_and_genuine_replacement_characters_stay(spark):
     assert kept[1] == "\ufffd one " and kept[2] == "x two \ufffd" and len(kept[3]) > 500 and not kept[4]
 
 
+def test_no_task_needs_two_python_processes(spark):
+    docs = _table(spark, [(1, "some words here")])
+    for stage in (known_language, repeats_removed):
+        plan = stage(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+        last = plan.split("Exchange")[0]
+        assert sum(last.count(step) for step in ("MapInArrow", "EvalPython")) == 1
+
+
 def test_documents_with_a_benchmark_item_go(spark, scratch):
     rng = random.Random(3)
     item = _prose(rng, 60)
