@@ -2,7 +2,8 @@
 
 1. The words that are frequent enough get numbers by falling frequency. Texts are kept as chunks of such numbers.
 2. Two neighbouring numbers are a place in a large square table, which is cut into tiles. The tiles of frequent words are
-   dense and are counted by direct address; in the others, the places are sorted and equal ones added up.
+   dense and are counted by direct address; in the others, the places are sorted and equal ones added up. The places of
+   the busiest tiles are dealt over groups, more of them for larger tables, so that no such tile is one task's work.
 3. The frequent pairs are numbered in turn and take the place of the words. Two neighbouring pairs overlap in a word, so
    a frequent pair of them is a phrase of three words, and one of these, of four.
 """
@@ -10,6 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.scratch import stored, text_or_empty
-from tallyho.operators.joins import broadcast_if_small
 from tallyho.operators.ranking import rank_all, top_k_per_group
 
 CHUNK, AT_ONCE = 8_000_000, 2_000_000  # bytes of text in a chunk and in one step, unless one text alone is longer
-TASK_BYTES = 4_000_000
-# Where tiles begin, in either direction: 16 tiles of 2048 numbers, then 16 of twice that side, and so on.
-_SIDES = np.repeat(2048 * 2 ** np.arange(16, dtype=np.int64), 16)
+TASK_BYTES = 1_500_000  # of packed units
+# Where tiles begin, in either direction: two tiles of 2048 numbers, then two of twice that side, and so on. Their number
+# hardly grows with the vocabulary, so each chunk has few rows.
+_SIDES = np.repeat(2048 * 2 ** np.arange(20, dtype=np.int64), 2)
 _STARTS = np.cumsum(_SIDES) - _SIDES
 DENSE = 2**23
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """``numbers`` compressed: the lowest bytes of all, then their next bytes, and so on, as small numbers compress well like this."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(value: bytes, kind: type = np.int64) -> np.ndarray:
+    """The reverse of ``packed`` for numbers of one ``kind``."""
+    planes = pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def with_neighbours(units: np.ndarray) -> np.ndarray:
+    """``units`` without those that stand alone, which are in no longer phrase, and with one -1 after each run of others."""
+    known = units >= 0
+    beside = known[:-1] & known[1:]
+    kept = np.append(beside, False)[:len(units)]
+    kept[1:] |= beside
+    return np.where(kept, units, np.int32(-1))[kept | np.append(False, kept)[:-1]]
+
+
 def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct words of ``texts``, A to Z lower-cased, and the index among them of each word in order.
 
@@ -68,7 +91,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ends = pa.array([0, len(counts)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([chunk]), pa.array([lang.as_py()]), pa.ListArray.from_arrays(ends, merged.dictionary),
-                     pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())), pa.array([units.tobytes()], pa.binary())],
+                     pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())), pa.array([packed(units)], pa.binary())],
                     names=["chunk", "lang", "words", "counts", "units"])
                 chunk += 1
 
@@ -104,13 +127,9 @@ def _tile_size(tile: int) -> int:
     return int(_SIDES[row] * _SIDES[column])
 
 
-def _numbers(value: bytes) -> np.ndarray:
-    return np.frombuffer(value, np.int64)
-
-
 def _cells(value: bytes) -> np.ndarray:
     """Rising cells, kept as steps from one to the next: these are small and compress well."""
-    return np.cumsum(_numbers(value))
+    return np.cumsum(unpacked(value))
 
 
 def _steps(arrays: list[np.ndarray]) -> pa.Array:
@@ -118,50 +137,62 @@ def _steps(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _binary(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.array([a.astype(np.int64).tobytes() for a in arrays], pa.binary())
+    return pa.array([packed(a.astype(np.int64)) for a in arrays], pa.binary())
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chunk and tile: the cells of neighbouring units and how often they occur."""
-    for batch in batches:
-        for chunk, units in zip(batch.column("chunk").to_pylist(), batch.column("units")):
-            units = np.frombuffer(units.as_py(), np.int32)
-            both = (units[:-1] >= 0) & (units[1:] >= 0)
-            first, second = units[:-1][both], units[1:][both]
-            tiles, cells = np.empty(len(first), np.uint16), np.empty(len(first), np.int64)
-            for some in range(0, len(first), 2**18):
-                some = slice(some, some + 2**18)
-                tiles[some], cells[some] = tiles_of(first[some].astype(np.int64), second[some].astype(np.int64))
-            order = np.argsort(tiles, kind="stable")
-            tiles, cells = tiles[order], cells[order]
-            used, starts = np.unique(tiles, return_index=True)
-            found = [add_up(some, None, _tile_size(int(tile))) for tile, some in zip(used, np.split(cells, starts[1:]))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.array(np.full(len(used), chunk)), _steps([f[0] for f in found][:len(used)]),
-                 _binary([f[1] for f in found][:len(used)])], names=["tile", "chunk", "cells", "counts"])
-
-
-def _merge(least: int):
-    """Adds up the counts of each tile; its rows follow each other. Sums below ``least`` are left out."""
+def _groups_in(tiles: np.ndarray | int, groups: int) -> np.ndarray:
+    """Over how many groups the cells of each tile are dealt: ``groups`` where both numbers are among the most frequent."""
+    return np.where((tiles // len(_SIDES) < 2) & (tiles % len(_SIDES) < 2), groups, 1)
+
+
+def _count_pairs(groups: int):
+    """One row per chunk, tile and group with cells in use: the cells of neighbouring units and how often they occur."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, units in zip(batch.column("chunk").to_pylist(), batch.column("units")):
+                units = unpacked(units.as_py(), np.int32)
+                both = (units[:-1] >= 0) & (units[1:] >= 0)
+                first, second = units[:-1][both], units[1:][both]
+                tiles, cells = np.empty(len(first), np.uint16), np.empty(len(first), np.int64)
+                for some in range(0, len(first), 2**18):
+                    some = slice(some, some + 2**18)
+                    tiles[some], cells[some] = tiles_of(first[some].astype(np.int64), second[some].astype(np.int64))
+                order = np.argsort(tiles, kind="stable")
+                tiles, cells = tiles[order], cells[order]
+                used, starts = np.unique(tiles, return_index=True)
+                found = []
+                for tile, some in zip(used.tolist(), np.split(cells, starts[1:])):
+                    some, counts = add_up(some, None, _tile_size(tile))
+                    dealt = int(_groups_in(tile, groups))
+                    found += [(tile, g, some[ours] // dealt, counts[ours]) for g in range(dealt) if (ours := some % dealt == g).any()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array([f[k] for f in found], pa.int32()) for k in (0, 1)), pa.array([chunk] * len(found), pa.int64()),
+                     _steps([f[2] for f in found]), _binary([f[3] for f in found])], names=["tile", "group", "chunk", "cells", "counts"])
+    return run
+
+
+def _merge(least: int, groups: int):
+    """Adds up the counts of each group of a tile; its rows follow each other. Sums below ``least`` are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, waiting = None, []
 
         def total() -> tuple[np.ndarray, np.ndarray]:
-            return add_up(*(np.concatenate(part) for part in zip(*waiting)), _tile_size(now))
+            return add_up(*(np.concatenate(part) for part in zip(*waiting)), _tile_size(now[0]) // int(_groups_in(now[0], groups)) + 1)
 
         def result() -> pa.RecordBatch:
             cells, counts = total()
             kept = counts >= least
-            return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), _steps([cells[kept]]), _binary([counts[kept]])],
-                                              names=["tile", "cells", "counts"])
+            first, second = pairs_of(now[0], cells[kept] * _groups_in(now[0], groups) + now[1])
+            return pa.RecordBatch.from_arrays([pa.array(first, pa.int32()), pa.array(second, pa.int32()), pa.array(counts[kept])],
+                                              names=["first", "second", "n"])
 
         for batch in batches:
-            for tile, cells, counts in zip(batch.column("tile").to_pylist(), batch.column("cells"), batch.column("counts")):
-                if tile != now and waiting:
+            for *key, cells, counts in zip(*(batch.column(c).to_pylist() for c in ("tile", "group")), batch.column("cells"), batch.column("counts")):
+                if key != now and waiting:
                     yield result()
                     waiting = []
-                now = tile
-                waiting.append((_cells(cells.as_py()), _numbers(counts.as_py())))
+                now = key
+                waiting.append((_cells(cells.as_py()), unpacked(counts.as_py())))
                 if len(waiting) > 1 and sum(len(w[0]) for w in waiting[1:]) > max(2**21, len(waiting[0][0])):
                     waiting = [total()]
         if waiting:
@@ -169,41 +200,41 @@ def _merge(least: int):
     return run
 
 
-def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tile, cells, counts in zip(*(batch.column(c).to_pylist() for c in ("tile", "cells", "counts"))):
-            yield pa.RecordBatch.from_arrays([*(pa.array(p, pa.int32()) for p in pairs_of(tile, _cells(cells))),
-                                              pa.array(_numbers(counts))], names=["first", "second", "n"])
-
-
-def _as_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tiles, cells = tiles_of(*(batch.column(c).to_numpy().astype(np.int64) for c in ("first", "second")))
-        yield pa.RecordBatch.from_arrays([pa.array(tiles, pa.int32()), pa.array(cells), batch.column("id")],
-                                         names=["tile", "cell", "id"])
+def _as_cells(groups: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiles, cells = tiles_of(*(batch.column(c).to_numpy().astype(np.int64) for c in ("first", "second")))
+            dealt = _groups_in(tiles, groups)
+            yield pa.RecordBatch.from_arrays([pa.array(tiles, pa.int32()), pa.array(cells % dealt, pa.int32()), pa.array(cells // dealt), batch.column("id")],
+                                             names=["tile", "group", "cell", "id"])
+    return run
 
 
-def _number_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The numbers that the frequent pairs of each chunk got. A tile's frequent cells come before the rows of its chunks."""
-    now, cells, ids, known = None, [], [], None
-    for batch in batches:
-        new = []
-        for tile, cell, number, chunk, held in zip(*(batch.column(c).to_pylist() for c in ("tile", "cell", "id", "chunk", "cells"))):
-            if tile != now:
-                now, cells, ids, known = tile, [], [], None
-            if held is None:
-                cells.append(cell)
-                ids.append(number)
-                continue
-            if known is None:
-                order = np.argsort(np.array(cells, np.int64))
-                known = np.array(cells, np.int64)[order], np.array(ids, np.int64)[order]
-            _, ours, theirs = np.intersect1d(_cells(held), known[0], assume_unique=True, return_indices=True)
-            if len(theirs):
-                first, second = pairs_of(tile, known[0][theirs])
-                new.append((chunk, (first << 32) + second, known[1][theirs]))
-        yield pa.RecordBatch.from_arrays([pa.array([n[0] for n in new], pa.int64()), *(_binary([n[k] for n in new]) for k in (1, 2))],
-                                         names=["chunk", "keys", "ids"])
+def _number_pairs(groups: int):
+    """The numbers that the frequent pairs of each chunk got. The frequent cells of a tile's group come before the rows of its chunks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, cells, ids, known = None, [], [], None
+        for batch in batches:
+            new = []
+            for *key, cell, number, chunk, held in zip(*(batch.column(c).to_pylist() for c in ("tile", "group", "cell", "id", "chunk", "cells"))):
+                if key != now:
+                    now, cells, ids, known = key, [], [], None
+                if held is None:
+                    cells.append(cell)
+                    ids.append(number)
+                    continue
+                if known is None:
+                    order = np.argsort(np.array(cells, np.int64))
+                    known = np.array(cells, np.int64)[order], np.array(ids, np.int64)[order]
+                held = _cells(held)
+                theirs = np.searchsorted(known[0], held)
+                theirs = theirs[np.append(known[0], -1)[theirs] == held]
+                if len(theirs):
+                    first, second = pairs_of(key[0], known[0][theirs] * _groups_in(key[0], groups) + key[1])
+                    new.append((chunk, (first << 32) + second, known[1][theirs]))
+            yield pa.RecordBatch.from_arrays([pa.array([n[0] for n in new], pa.int64()), *(_binary([n[k] for n in new]) for k in (1, 2))],
+                                             names=["chunk", "keys", "ids"])
+    return run
 
 
 def _renumber(pairs: bool):
@@ -215,10 +246,10 @@ def _renumber(pairs: bool):
                 if chunk.as_py() != now:
                     now, keys, ids = chunk.as_py(), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 if not units.is_valid:
-                    keys.append(_numbers(key.as_py()))
-                    ids.append(_numbers(number.as_py()))
+                    keys.append(unpacked(key.as_py()))
+                    ids.append(unpacked(number.as_py()))
                     continue
-                old = np.frombuffer(units.as_py(), np.int32)
+                old = unpacked(units.as_py(), np.int32)
                 known, order = np.unique(np.concatenate(keys), return_index=True)
                 numbers = np.concatenate(ids)[order].astype(np.int32)
                 new = np.full(max(0, len(old) - pairs), -1, np.int32)
@@ -228,7 +259,7 @@ def _renumber(pairs: bool):
                         some = np.where((some[:-1] >= 0) & (some[1:] >= 0), (some[:-1] << 32) + some[1:], -1)
                     spot = np.minimum(np.searchsorted(known, some), len(known) - 1)
                     new[at:at + 2**18] = np.where(known[spot] == some, numbers[spot], -1)
-                yield pa.RecordBatch.from_arrays([pa.array([now]), pa.array([new.tobytes()], pa.binary())], names=["chunk", "units"])
+                yield pa.RecordBatch.from_arrays([pa.array([now]), pa.array([packed(with_neighbours(new))], pa.binary())], names=["chunk", "units"])
     return run
 
 
@@ -240,15 +271,39 @@ def _with_numbers(units: DataFrame, numbers: DataFrame, pairs: bool) -> DataFram
         _renumber(pairs), "chunk long, units binary"), "units")
 
 
-def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Many rows of a word's index and its number as few rows for each chunk."""
+def _deal_words(buckets: int):
+    """The distinct words of each chunk as one compressed list per bucket, with their indexes in the chunk."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, lang, words in zip(*(batch.column(c).to_pylist() for c in ("chunk", "lang")), batch.column("words")):
+                words = words.values.cast(pa.binary()).to_pylist()
+                bucket = np.array([crc32(w) % buckets for w in words], np.int32)
+                order = np.argsort(bucket, kind="stable")
+                used, starts = np.unique(bucket[order], return_index=True)
+                at = np.split(order, starts[1:])[:len(used)]
+                lists = [packed(np.frombuffer(b" ".join([words[i] for i in some.tolist()]), np.uint8)) for some in at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(used), pa.string()), pa.array(used, pa.int64()), pa.array([chunk] * len(used), pa.int64()),
+                     _steps(at), pa.array(lists, pa.binary())], names=["lang", "bucket", "chunk", "at", "words"])
+    return run
+
+
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers that the frequent words of each chunk got. A bucket's frequent words come before the lists of its chunks."""
+    now, known = None, {}
     for batch in batches:
-        chunks, at, ids = (batch.column(c).to_numpy() for c in ("chunk", "at", "id"))
-        order = np.argsort(chunks, kind="stable")
-        used, starts = np.unique(chunks[order], return_index=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int64()), *(_binary(np.split(a[order], starts[1:])[:len(used)]) for a in (at, ids))],
-            names=["chunk", "keys", "ids"])
+        new = []
+        for *key, phrase, number, chunk, at, words in zip(*(
+                batch.column(c).to_pylist() for c in ("lang", "bucket", "phrase", "id", "chunk", "at", "words"))):
+            if key != now:
+                now, known = key, {}
+            if words is None:
+                known[phrase.encode()] = number
+                continue
+            ids = np.array([known.get(w, -1) for w in unpacked(words, np.uint8).tobytes().split(b" ")], np.int64)
+            new.append((chunk, _cells(at)[ids >= 0], ids[ids >= 0]))
+        yield pa.RecordBatch.from_arrays([pa.array([n[0] for n in new], pa.int64()), *(_binary([n[k] for n in new]) for k in (1, 2))],
+                                         names=["chunk", "keys", "ids"])
 
 
 def _numbered(grams: DataFrame) -> DataFrame:
@@ -264,40 +319,37 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     texts = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"), text_or_empty(docs).alias("text"))
     chunks = stored(texts.mapInArrow(
         _chunks, "chunk long, lang string, words array<string>, counts array<long>, units binary"), "chunks")
-    words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
-        "chunk", "lang", "at", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n"))
+    words = chunks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).select(
+        "lang", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n"))
     counts = words.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     grams = _numbered(counts.where(F.col("n") >= least).withColumn("last", F.col("phrase")))
     totals = chunks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n).alias("words")).groupBy(
         "lang").agg(F.sum("words").alias("words"))
-    known, _ = broadcast_if_small(grams.select("lang", "phrase", "id"))
-    numbers = words.join(known, ["lang", "phrase"]).select("chunk", "at", "id").mapInArrow(
-        _pack_words, "chunk long, keys binary, ids binary")
+    # More groups and buckets for more chunks, so that none is too much for one task.
+    groups = max(1, round(chunks.count() ** 0.5 / 8))
+    buckets = 16 * groups
+    lists = chunks.select("chunk", "lang", "words").mapInArrow(
+        _deal_words(buckets), "lang string, bucket long, chunk long, at binary, words binary")
+    known = grams.select("lang", F.pmod(F.crc32(F.col("phrase").cast("binary")), F.lit(buckets)).alias("bucket"), "phrase", "id")
+    numbers = known.unionByName(lists, allowMissingColumns=True).repartition("lang", "bucket").sortWithinPartitions(
+        "lang", "bucket", F.col("words").isNotNull()).mapInArrow(_number_words, "chunk long, keys binary, ids binary")
     units = _with_numbers(chunks, numbers, False)
     found = [grams.select("lang", "phrase", F.lit(1).alias("size"), "n")]
-    # Every tile's rows are added up in groups of chunks first, so a busy tile is not one task's work.
-    groups = max(1, round(units.count() ** 0.5 / 8))
-    group = F.pmod(F.xxhash64("chunk"), F.lit(groups))
     for size in range(2, longest + 1):
-        parts = stored(units.mapInArrow(_count_pairs, "tile int, chunk long, cells binary, counts binary").withColumn(
-            "group", group), "pairs")
-        merged = parts.repartition("tile", "group").sortWithinPartitions("tile", "group").select("tile", "cells", "counts").mapInArrow(
-            _merge(1 if groups > 1 else least), "tile int, cells binary, counts binary")
-        if groups > 1:
-            merged = merged.repartition("tile").sortWithinPartitions("tile").mapInArrow(
-                _merge(least), "tile int, cells binary, counts binary")
-        pairs = merged.mapInArrow(_as_rows, "first int, second int, n long")
+        parts = stored(units.mapInArrow(
+            _count_pairs(groups), "tile int, group int, chunk long, cells binary, counts binary"), "pairs")
+        pairs = parts.drop("chunk").repartition("tile", "group").sortWithinPartitions("tile", "group").mapInArrow(
+            _merge(least, groups), "first int, second int, n long")
         start = grams.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
         end = grams.select(F.col("id").alias("second"), "last")
         grams = _numbered(pairs.join(start, "first").join(end, "second").select(
             "lang", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "n", "first", "second"))
         found.append(grams.select("lang", "phrase", F.lit(size).alias("size"), "n"))
         if size < longest:
-            frequent = grams.select("first", "second", "id").mapInArrow(_as_cells, "tile int, cell long, id int").withColumn(
-                "group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
+            frequent = grams.select("first", "second", "id").mapInArrow(_as_cells(groups), "tile int, group int, cell long, id int")
             asked = frequent.unionByName(parts.drop("counts"), allowMissingColumns=True)
             numbers = asked.repartition("tile", "group").sortWithinPartitions("tile", "group", F.col("cells").isNotNull()).mapInArrow(
-                _number_pairs, "chunk long, keys binary, ids binary")
+                _number_pairs(groups), "chunk long, keys binary, ids binary")
             units = _with_numbers(units, numbers, True)
     everything = found[0]
     for more in found[1:]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyho.llm import collocations as module
-from tallyho.llm.collocations import add_up, collocations, pairs_of, tiles_of
+from tallyho.llm.collocations import add_up, collocations, packed, pairs_of, tiles_of, unpacked, with_neighbours
 
 
 def _by_hand(rows, longest=4, least=30, covered=80, most=2000):
@@ -72,3 +72,22 @@ def test_tiles_hold_every_pair_once():
     for size in (50, 2**40):
         assert [a.tolist() for a in add_up(few, None, size)] == [a.tolist() for a in np.unique(few, return_counts=True)]
         assert add_up(few, few, size)[1].sum() == few.sum()
+
+
+def test_numbers_are_kept_in_few_bytes():
+    rng = np.random.default_rng(5)
+    for kind in (np.int32, np.int64):
+        numbers = np.concatenate([rng.integers(-1, 300, 20000), [2**31 - 1, -2**31]]).astype(kind)
+        assert unpacked(packed(numbers), kind).tolist() == numbers.tolist() and len(packed(numbers)) < 1.5 * len(numbers)
+        assert unpacked(packed(numbers[:0]), kind).tolist() == []
+
+
+def test_a_chunk_has_few_tiles():
+    first, second = (np.repeat(np.arange(0, 200_000, 500), 400), np.tile(np.arange(0, 200_000, 500), 400))
+    assert len(np.unique(tiles_of(first, second)[0])) < 200
+
+
+@pytest.mark.parametrize("units,left", [
+    ([], []), ([3], []), ([-1, -1], []), ([3, 4], [3, 4]), ([3, -1, 4, 5, -1, -1, 6, 7, 8, -1, 9], [4, 5, -1, 6, 7, 8, -1])])
+def test_units_without_neighbours_are_dropped(units, left):
+    assert with_neighbours(np.array(units, np.int32)).tolist() == left
